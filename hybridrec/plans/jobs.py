@@ -524,3 +524,15 @@ def ncf_train_full_batch(spark: SparkSession, data_dir: str, steps: int = 2, lr:
     labels = store(labels, "labels-known")
     model, _ = ncf_ops.train(model, labels, steps, lr, batch_rows=1 << 62)
     return ncf_ops.parameter_rows(model)
+
+
+# ---------------------------------------------------------------- merges
+
+def upsert_reviews(spark: SparkSession, data_dir: str, table_root: str | None = None,
+                   n_groups: int = 4) -> DataFrame:
+    """Merge the feed, batch group by batch group, into a raw table keyed by review id."""
+    from hybridrec.plans.upsert import upsert_batches
+    from hybridrec.session import work_path
+    inp = Inputs(spark, data_dir)
+    root = table_root or work_path(spark, "raw-reviews")
+    return upsert_batches(spark, inp.feed, root, n_groups)

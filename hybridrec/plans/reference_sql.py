@@ -342,6 +342,80 @@ ranked AS (SELECT *, 0.3 * rating_score AS score,
 SELECT user_id, CAST(rank AS INTEGER) AS rank, product_id, score, rating_score FROM ranked WHERE rank <= 10"""
 
 
+STREAM_PRODUCT_STATS_SQL = _with("clean") + """
+SELECT product_id, count(*) AS n_reviews, avg(rating) AS avg_rating FROM clean GROUP BY product_id"""
+
+STREAM_DAILY_REVIEW_COUNTS_SQL = _with("clean") + """
+SELECT product_id, CAST(review_ts AS DATE) AS day, count(*) AS n_reviews, avg(rating) AS avg_rating
+FROM clean
+WHERE review_ts IS NOT NULL AND ingested_at <= review_ts + INTERVAL 48 HOUR
+GROUP BY product_id, CAST(review_ts AS DATE)"""
+
+UPSERT_REVIEWS_SQL = _with("latest") + "SELECT * FROM latest"
+
+PREPARE_REVIEWS_SQL = _with("split") + """
+SELECT c.review_id, c.user_id, c.product_id, c.rating, s.is_test FROM clean c JOIN split s USING (review_id)"""
+
+HOLDOUT_HIT_RATE_SQL = _with("inter", "catalog", "test") + _CF + """
+, cand AS (SELECT u.user_id, c.product_id, coalesce(s.cf_score, 0.0) AS cf_score
+         FROM cf_users u CROSS JOIN catalog c
+         LEFT JOIN nscore s ON s.user_id = u.user_id AND s.product_id = c.product_id
+         WHERE NOT EXISTS (SELECT 1 FROM inter i WHERE i.user_id = u.user_id AND i.product_id = c.product_id AND i.rating > 0)),
+recs AS (SELECT user_id, product_id FROM (
+           SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY floor(cf_score * 1e6 + 0.5) / 1e6 DESC, product_id) AS rank
+           FROM cand) WHERE rank <= 5),
+tp AS (SELECT DISTINCT user_id, product_id FROM test),
+ev AS (SELECT u.user_id, count(r.product_id) AS hits
+       FROM (SELECT DISTINCT user_id FROM cf_users WHERE user_id IN (SELECT user_id FROM tp)) u
+       LEFT JOIN recs r ON r.user_id = u.user_id AND EXISTS (SELECT 1 FROM tp WHERE tp.user_id = r.user_id AND tp.product_id = r.product_id)
+       GROUP BY u.user_id)
+SELECT count(*) AS n_users, avg(CASE WHEN hits > 0 THEN 1.0 ELSE 0.0 END) AS hit_rate, avg(hits / 5.0) AS precision_at_5
+FROM ev"""
+
+_EXACT = _with("rc", "uvec", "uterm", "pterm", "pool", "catalog") + """
+, sc AS (
+  SELECT rc.*,
+         CASE WHEN a.product_id IS NULL OR NOT a.ok OR NOT b.ok OR rc.anchor_id = rc.product_id THEN 0.0
+              ELSE list_dot_product(a.v, b.v) / (sqrt(list_dot_product(a.v, a.v)) * sqrt(list_dot_product(b.v, b.v))) END AS cb_score,
+         CASE WHEN u.ut IS NULL OR p.pt IS NULL THEN 0.0
+              ELSE 1.0 / (1.0 + exp(-((u.ut + p.pt) + (SELECT bias FROM ncf_head)))) END AS ncf_score,
+         CASE WHEN max(pl.avg_rating) OVER (PARTITION BY rc.request_id) > 0
+              THEN pl.avg_rating / max(pl.avg_rating) OVER (PARTITION BY rc.request_id) ELSE pl.avg_rating END AS rating_score
+  FROM rc LEFT JOIN uvec a ON a.product_id = rc.anchor_id JOIN uvec b ON b.product_id = rc.product_id
+  LEFT JOIN uterm u ON u.user_id = rc.user_id LEFT JOIN pterm p ON p.product_id = rc.product_id
+  JOIN pool pl ON pl.product_id = rc.product_id),
+blended AS (SELECT *, 0.4 * cb_score + 0.3 * ncf_score + 0.3 * rating_score AS score FROM sc),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY floor(score * 1e6 + 0.5) / 1e6 DESC, product_id) AS rank
+           FROM blended)
+SELECT r.request_id, CAST(r.rank AS INTEGER) AS rank, r.user_id, r.anchor_id, r.product_id, c.product_name, c.category,
+       r.score, r.cb_score, r.rating_score, r.ncf_score
+FROM ranked r JOIN catalog c USING (product_id) WHERE r.rank <= r.n"""
+RERANK_EXACT_CONTENT_SQL = _EXACT
+
+
+def _as_user_requests(sql: str, users_sql: str) -> str:
+    """The re-ranking SQL with every user of ``users_sql`` as one request (null anchor, top 10)."""
+    out = sql.replace(
+        "FROM rec_requests WHERE user_id IS NOT NULL",
+        f"FROM (SELECT user_id AS request_id, user_id, CAST(NULL AS VARCHAR) AS anchor_product_id, 10 AS top_n FROM ({users_sql}))")
+    out = out.replace("SELECT DISTINCT user_id FROM rec_requests WHERE user_id IS NOT NULL", users_sql)
+    return out
+
+
+_HYBRID_COLS = """
+SELECT user_id, rank, anchor_id, product_id, score, cb_score, rating_score, ncf_score FROM ("""
+RECOMMEND_HYBRID_GIVEN_SQL = _HYBRID_COLS + _as_user_requests(SCORE_AND_RERANK_SQL, "SELECT DISTINCT user_id FROM train") + ")"
+RECOMMEND_SAMPLED_USERS_SQL = _HYBRID_COLS + _as_user_requests(
+    SCORE_AND_RERANK_SQL,
+    "SELECT user_id FROM (SELECT user_id, row_number() OVER (ORDER BY md5('42|' || user_id)) AS r FROM "
+    "(SELECT DISTINCT user_id FROM train WHERE user_id IN (SELECT user_id FROM ncf_user_emb))) WHERE r <= 5") + ")"
+
+LATEST_RECOMMENDATIONS_PER_USER_SQL = """
+SELECT a.user_id, a.rank, a.request_id, a.product_id, a.score FROM (""" + SCORE_AND_RERANK_SQL + """) a
+JOIN (SELECT user_id, arg_max(request_id, (requested_at, request_id)) AS request_id
+      FROM rec_requests WHERE user_id IS NOT NULL GROUP BY user_id) l USING (request_id)"""
+
+
 def all_queries() -> dict:
     """Query name -> reference SQL, for every job the SQL can state exactly."""
     out = {
@@ -381,5 +455,17 @@ def all_queries() -> dict:
         "recommend_collaborative": RECOMMEND_COLLABORATIVE_SQL,
         "recommend_collaborative_all": RECOMMEND_COLLABORATIVE_ALL_SQL,
         "top_unseen_rated": TOP_UNSEEN_RATED_SQL,
+        "holdout_hit_rate": HOLDOUT_HIT_RATE_SQL,
+        "rerank_exact_content": RERANK_EXACT_CONTENT_SQL,
+        "recommend_hybrid_given": RECOMMEND_HYBRID_GIVEN_SQL,
+        "recommend_sampled_users": RECOMMEND_SAMPLED_USERS_SQL,
+        "latest_recommendations_per_user": LATEST_RECOMMENDATIONS_PER_USER_SQL,
+        "prepare_reviews": PREPARE_REVIEWS_SQL,
+        "ingest_review_files": CLEAN_REVIEWS_SQL,
+        "upsert_reviews": UPSERT_REVIEWS_SQL,
+        "stream_reviews_ingest": CLEAN_REVIEWS_SQL,
+        "stream_product_stats": STREAM_PRODUCT_STATS_SQL,
+        "stream_daily_review_counts": STREAM_DAILY_REVIEW_COUNTS_SQL,
+        "stream_request_scoring": SCORE_AND_RERANK_SQL,
     }
     return out
