@@ -27,6 +27,7 @@ from hybridrec.operators import ncf as ncf_ops
 from hybridrec.operators.catalog import top_rated_products
 from hybridrec.operators.similarity import top_k_cosine, usable_vectors
 from hybridrec.functions.vectors import cosine
+from hybridrec.sources.sinks import stage
 
 POOL_SIZE = 500
 SAMPLE_SIZE = 50
@@ -159,12 +160,15 @@ def score_and_rerank(requests: DataFrame, train: DataFrame, catalog: DataFrame,
     m = cands.groupBy("user_id").agg(F.count(F.lit(1)).alias("m"))
     rows = req.join(cands, "user_id").join(m, "user_id")
     rows = rating_score(rows, pool, key)
-    if content_mode == "none":
-        rows = rows.withColumn("anchor_id", F.lit(None).cast("string")).withColumn("cb_score", F.lit(0.0))
-    else:
+    if content_mode != "none":
         anchors = anchor_product(users, train, pool)
         rows = rows.join(anchors.select("user_id", F.col("anchor_id").alias("_ua")), "user_id", "left")
         rows = rows.withColumn("anchor_id", F.coalesce("anchor_product_id", "_ua")).drop("_ua")
+    # The candidate rows feed several searches and joins: store them once.
+    rows = stage(rows, "rerank-candidates")
+    if content_mode == "none":
+        rows = rows.withColumn("anchor_id", F.lit(None).cast("string")).withColumn("cb_score", F.lit(0.0))
+    else:
         if vectors is None:
             rows = rows.withColumn("cb_score", F.lit(0.0))
         else:

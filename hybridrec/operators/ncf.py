@@ -35,7 +35,9 @@ BETA1, BETA2, EPS = 0.9, 0.999, 1e-8
 
 
 def _lit_vector(values) -> F.Column:
-    return F.array(*[F.lit(float(x)) for x in values])
+    # One array literal (not an array of literals), so plans that differ only
+    # in the weights share generated code.
+    return F.lit([float(x) for x in values])
 
 
 def user_terms(model: NcfModel) -> DataFrame:
@@ -162,26 +164,32 @@ def _adam_numpy(p, g, m, v, lr, t):
     return p, m, v
 
 
-def _sum_scaled_vectors(weights: DataFrame, table: DataFrame, key: str, width: int) -> np.ndarray:
-    """sum over ids of weight[id] * embedding[id] (a width-sized vector)."""
+def _weighted_sums(weights: DataFrame, table: DataFrame, key: str, width: int, extra=()):
+    """sum over ids of g[id] * embedding[id], plus extra sums, in one aggregation.
+
+    The ``width`` components are separate fixed-width sums, so the aggregate
+    stays a hash aggregate with map-side partial sums.
+    """
     j = weights.join(table.select(F.col("id").alias(key), "embedding"), key)
-    parts = j.select(F.posexplode("embedding").alias("pos", "x"), "g").groupBy("pos").agg(
-        F.sum(F.col("g") * F.col("x")).alias("s")).collect()
-    out = np.zeros(width)
-    for r in parts:
-        out[r["pos"]] = r["s"]
-    return out
+    aggs = [F.sum(F.col("g") * F.col("embedding")[i]).alias(f"c{i}") for i in range(width)]
+    aggs += [F.sum(c).alias(c) for c in extra] + [F.sum("g").alias("_g")]
+    row = j.agg(*aggs).collect()[0]
+    vec = np.array([row[f"c{i}"] or 0.0 for i in range(width)], dtype=np.float64)
+    return vec, {c: (row[c] or 0.0) for c in list(extra) + ["_g"]}
 
 
 def adam_step(model: NcfModel, users: DataFrame, products: DataFrame, batch: DataFrame,
-              state: AdamState, lr: float):
+              state: AdamState, lr: float, n_rows: int | None = None):
     """One Adam step on the mean squared error of ``batch`` (user_id, product_id, label).
 
     ``users``/``products`` carry ``(id, embedding, m, v)``.  Returns the new
-    model, tables, state and the batch loss measured before the update.
+    model, tables, state and the batch loss measured before the update.  With
+    ``p`` the prediction and ``y`` the label, a row's gradient factor is
+    ``g = 2 (p - y) p (1 - p) / B``; rows of one (user, product) pair share
+    ``p``, so the batch is first reduced to per-pair counts and label sums.
     """
     width = state.width
-    n_rows = batch.count()
+    n_rows = batch.count() if n_rows is None else n_rows
     if n_rows == 0:
         return model, users, products, state, None
     t = state.step + 1
@@ -197,13 +205,12 @@ def adam_step(model: NcfModel, users: DataFrame, products: DataFrame, batch: Dat
          / F.lit(float(n_rows))).alias("g"),
         (F.col("n") * F.col("p") * F.col("p") - F.lit(2.0) * F.col("p") * F.col("sy") + F.col("syy")).alias("sq"),
     ).checkpoint(eager=True)
-    totals = grads.agg(F.sum("g").alias("gb"), F.sum("sq").alias("sq")).collect()[0]
-    loss = float(totals["sq"]) / n_rows
-    g_user = grads.groupBy("user_id").agg(F.sum("g").alias("g"))
+    g_user = grads.groupBy("user_id").agg(F.sum("g").alias("g"), F.sum("sq").alias("sq"))
     g_prod = grads.groupBy("product_id").agg(F.sum("g").alias("g"))
-    grad_w_user = _sum_scaled_vectors(g_user, cur.users, "user_id", width)
-    grad_w_product = _sum_scaled_vectors(g_prod, cur.products, "product_id", width)
-    grad_bias = float(totals["gb"] or 0.0)
+    grad_w_user, tot = _weighted_sums(g_user, cur.users, "user_id", width, extra=("sq",))
+    grad_w_product, _ = _weighted_sums(g_prod, cur.products, "product_id", width)
+    loss = float(tot["sq"]) / n_rows
+    grad_bias = float(tot["_g"])
 
     def update(table: DataFrame, g: DataFrame, key: str, w: list) -> DataFrame:
         joined = table.join(g.select(F.col(key).alias("id"), "g"), "id", "left")
@@ -245,8 +252,8 @@ def train(model: NcfModel, labels: DataFrame, epochs: int, lr: float, batch_rows
             batches = [tagged.filter(F.col("_batch") == i).drop("_batch") for i in range(n_batches)]
         total, rows = 0.0, 0
         for batch in batches:
-            size = batch.count()
-            model, users, products, state, loss = adam_step(model, users, products, batch, state, lr)
+            size = n if n_batches == 1 else batch.count()
+            model, users, products, state, loss = adam_step(model, users, products, batch, state, lr, size)
             if loss is not None:
                 total += loss * size
                 rows += size

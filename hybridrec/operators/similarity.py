@@ -116,14 +116,35 @@ def block_top_k(anchor_ids, anchor_vecs: np.ndarray, item_ids, item_vecs: np.nda
     return np.concatenate(out_a), np.concatenate(out_i), np.concatenate(out_s)
 
 
+def _arrow_matrix(col, width: int) -> np.ndarray:
+    """Rows of a list<double> Arrow column as a dense matrix; null or short rows are zero."""
+    import pyarrow as pa
+    col = col.combine_chunks() if isinstance(col, pa.ChunkedArray) else col
+    out = np.zeros((len(col), width), dtype=np.float64)
+    if len(col) == 0:
+        return out
+    lengths = col.value_lengths().to_numpy(zero_copy_only=False)
+    valid = np.asarray(col.is_valid().to_numpy(zero_copy_only=False), dtype=bool)
+    lengths = np.where(valid, lengths, 0)
+    if np.all(lengths == width):
+        out[:] = np.asarray(col.flatten().to_numpy(zero_copy_only=False), dtype=np.float64).reshape(-1, width)
+        return out
+    return _matrix(col.to_pylist(), width)
+
+
 def _pair_kernel(k: int, width: int, exclude_same_id: bool):
-    def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if left.empty or right.empty:
-            return pd.DataFrame({"anchor_id": [], "item_id": [], "score": []})
-        a, i, s = block_top_k(left["id"].to_numpy(), _matrix(left["vector"], width),
-                              right["id"].to_numpy(), _matrix(right["vector"], width), k,
-                              exclude_same_id)
-        return pd.DataFrame({"anchor_id": a, "item_id": i, "score": s.astype(np.float64)})
+    import pyarrow as pa
+
+    def run(left, right):
+        if left.num_rows == 0 or right.num_rows == 0:
+            return pa.table({"anchor_id": pa.array([], pa.string()), "item_id": pa.array([], pa.string()),
+                             "score": pa.array([], pa.float64())})
+        a, i, s = block_top_k(np.asarray(left.column("id").to_pylist(), dtype=object),
+                              _arrow_matrix(left.column("vector"), width),
+                              np.asarray(right.column("id").to_pylist(), dtype=object),
+                              _arrow_matrix(right.column("vector"), width), k, exclude_same_id)
+        return pa.table({"anchor_id": pa.array(list(a), pa.string()), "item_id": pa.array(list(i), pa.string()),
+                         "score": pa.array(np.asarray(s, dtype=np.float64), pa.float64())})
     return run
 
 
@@ -145,14 +166,15 @@ def top_k_cosine(anchors: DataFrame, items: DataFrame, k: int, width: int = VECT
     nb_a = max(1, math.ceil(n_anchor / block_rows))
     nb_i = max(1, math.ceil(n_item / block_rows))
     # Fresh column aliases keep the two sides distinct when they share lineage.
+    # Block keys must have the same type on both sides for the groups to meet.
     left = (anchors.select(F.col("id").alias("id"), F.col("vector").alias("vector"),
-                           F.pmod(F.xxhash64("id"), F.lit(nb_a)).alias("_ab"))
+                           F.pmod(F.xxhash64("id"), F.lit(nb_a)).cast("int").alias("_ab"))
             .withColumn("_ib", F.explode(F.sequence(F.lit(0), F.lit(nb_i - 1)))))
     right = (items.select(F.col("id").alias("id"), F.col("vector").alias("vector"),
-                          F.pmod(F.xxhash64("id"), F.lit(nb_i)).alias("_ib"))
+                          F.pmod(F.xxhash64("id"), F.lit(nb_i)).cast("int").alias("_ib"))
              .withColumn("_ab", F.explode(F.sequence(F.lit(0), F.lit(nb_a - 1)))))
     local = (left.groupBy("_ab", "_ib").cogroup(right.groupBy("_ab", "_ib"))
-             .applyInPandas(_pair_kernel(k, width, exclude_same_id), _PAIR_SCHEMA))
+             .applyInArrow(_pair_kernel(k, width, exclude_same_id), _PAIR_SCHEMA))
     # Each anchor has at most k rows per item block: a bounded group.
     w = Window.partitionBy("anchor_id").orderBy(round6("score").desc(), F.col("item_id").asc())
     ranked = local.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
@@ -190,15 +212,15 @@ def _bucket_candidates(anchors: DataFrame, items: DataFrame, k: int, width: int,
     sizes = it.groupBy("_code").agg(
         F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(bucket_rows))).cast("int").alias("_sl"))
     left = (a.join(F.broadcast(sizes), "_code")
-            .withColumn("_as", F.pmod(F.xxhash64("id", F.lit(table)), F.col("_sl")))
+            .withColumn("_as", F.pmod(F.xxhash64("id", F.lit(table)), F.col("_sl")).cast("int"))
             .withColumn("_is", F.explode(F.sequence(F.lit(0), F.col("_sl") - 1))))
     right = (it.join(F.broadcast(sizes), "_code")
-             .withColumn("_is", F.pmod(F.xxhash64(F.lit(table), "id"), F.col("_sl")))
+             .withColumn("_is", F.pmod(F.xxhash64(F.lit(table), "id"), F.col("_sl")).cast("int"))
              .withColumn("_as", F.explode(F.sequence(F.lit(0), F.col("_sl") - 1))))
     keys = ["_code", "_as", "_is"]
     return (left.select(*keys, "id", "vector").groupBy(*keys)
             .cogroup(right.select(*keys, "id", "vector").groupBy(*keys))
-            .applyInPandas(_pair_kernel(k, width, True), _PAIR_SCHEMA))
+            .applyInArrow(_pair_kernel(k, width, True), _PAIR_SCHEMA))
 
 
 def _merge_ranked(cand: DataFrame, k: int) -> DataFrame:

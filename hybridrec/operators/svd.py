@@ -1,9 +1,11 @@
 """Truncated SVD of the sparse user x product rating matrix.
 
 The matrix is never densified: each training user becomes one sparse row of
-its averaged ratings, and MLlib's ``RowMatrix.computeSVD`` finds the leading
-singular values and right singular vectors (dense Gramian eigen-solve for
-narrow catalogues, distributed Lanczos iterations otherwise).  User factors
+its averaged ratings in an MLlib ``RowMatrix``.  For catalogues up to
+``GRAMIAN_LIMIT`` products, one distributed pass computes the Gramian
+``X^T X`` and its eigen-decomposition gives the right singular vectors and the
+singular values; wider catalogues use ``computeSVD`` (distributed Lanczos
+iterations).  User factors
 ``U * S = X * V`` are then computed as a join of the ratings with ``V`` and a
 per-user sum, so no user-sized matrix is gathered on the driver.
 """
@@ -12,12 +14,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hybridrec.operators.catalog import index_ids
 
 DEFAULT_RANK = 20
+GRAMIAN_LIMIT = 4096   # products; the Gramian is at most 128 MiB of doubles
+RCOND = 1e-9
+GRAMIAN_NOISE = 1e-13
 
 
 def svd_rank(n_products: int, requested: int = DEFAULT_RANK) -> int:
@@ -50,9 +57,22 @@ def fit_svd(interactions: DataFrame, requested_rank: int = DEFAULT_RANK) -> SvdM
         return Vectors.sparse(n_products, [c["i"] for c in cells], [float(c["r"]) for c in cells])
 
     matrix = RowMatrix(rows.select("cells").rdd.map(lambda row: to_vector(row["cells"])))
-    svd = matrix.computeSVD(k, computeU=False, rCond=1e-9)
-    values = [float(x) for x in svd.s.toArray()]
-    v = svd.V.toArray()  # products x rank, held by MLlib on the driver
+    if n_products <= GRAMIAN_LIMIT:
+        # One distributed pass builds the products x products Gramian X^T X;
+        # its eigen-decomposition gives V and the squared singular values.
+        gram = matrix.computeGramianMatrix().toArray()
+        evals, evecs = np.linalg.eigh(gram)
+        order = np.argsort(evals)[::-1][:k]
+        evals, v = evals[order], evecs[:, order]
+        # Eigenvalues below this are rounding noise of the Gramian, not rank.
+        keep = evals > max(evals[0], 0.0) * GRAMIAN_NOISE if len(evals) else np.array([], bool)
+        values = [float(np.sqrt(x)) for x in evals[keep]]
+        v = v[:, keep]
+    else:
+        # Wide catalogues: distributed Lanczos iterations (ARPACK) in MLlib.
+        svd = matrix.computeSVD(k, computeU=False, rCond=RCOND)
+        values = [float(x) for x in svd.s.toArray()]
+        v = svd.V.toArray()  # products x rank, held by MLlib on the driver
     r = len(values)
     v_rows = [(int(i), [float(x) for x in v[i, :r]]) for i in range(v.shape[0])]
     v_df = spark.createDataFrame(v_rows, "idx bigint, vector array<double>").join(pidx, "idx").select(

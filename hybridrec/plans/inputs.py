@@ -16,12 +16,24 @@ from pyspark.sql import functions as F
 
 from hybridrec.operators import catalog as cat
 from hybridrec.operators.hybrid import POOL_SIZE, popular_pool
-from hybridrec.plans.prepare import PreparedData, prepare
+from hybridrec.plans.prepare import PreparedData, prepare, store
 from hybridrec.session import ensure_checkpoint_dir, table_path
 from hybridrec.sources import models as src
 from hybridrec.sources.feed import read_review_feed
 
 
+_PREPARED: dict = {}
+
+
+def _file_version(spark: SparkSession, path: str):
+    """(length, modification time) of a file or folder, to notice a changed feed."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(p)
+    return summary.getLength(), fs.getFileStatus(p).getModificationTime()
+
+
 class Inputs:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -37,7 +49,18 @@ class Inputs:
 
     @cached_property
     def prepared(self) -> PreparedData:
-        return prepare(self.feed)
+        """Clean rows and split, built once per session and feed version.
+
+        The stored tables live in the session's shared work area; a later job
+        in the same session over an unchanged feed reads them instead of
+        repeating the preparation.
+        """
+        key = (self.spark.sparkContext.applicationId, self.path("review_feed"), _file_version(self.spark, self.path("review_feed")))
+        cached = _PREPARED.get(key)
+        if cached is None:
+            cached = prepare(self.feed)
+            _PREPARED[key] = cached
+        return cached
 
     @property
     def train(self) -> DataFrame:
@@ -49,7 +72,10 @@ class Inputs:
 
     @cached_property
     def catalog(self) -> DataFrame:
-        return self.prepared.catalog
+        p = self.prepared
+        if "catalog" not in p._cache:
+            p._cache["catalog"] = store(p.catalog, "catalog")
+        return p._cache["catalog"]
 
     @cached_property
     def interactions(self) -> DataFrame:

@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from hybridrec.operators import catalog as cat
 from hybridrec.operators.cleaning import clean_reviews, split_clean_and_rejects
 from hybridrec.operators.splitting import distinct_users, split_random, split_stratified, STRATIFY_MIN_USERS
-from hybridrec.session import work_path
 from hybridrec.sources.feed import require_columns
-from hybridrec.sources.sinks import write_table
+from hybridrec.sources.sinks import stage, write_table
 
 
 @dataclass
@@ -53,7 +52,7 @@ class PreparedData:
 
 def store(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder in the shared work area and read it back."""
-    return write_table(df, work_path(df.sparkSession, name))
+    return stage(df, name)
 
 
 def split_prepared(clean: DataFrame, rule: str = "auto", fraction: float = 0.2) -> PreparedData:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 RULE = "=" * 50
@@ -21,6 +21,12 @@ def write_table(df: DataFrame, path: str, partition_by=None) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Store an intermediate table in a fresh folder of the shared work area and read it back."""
+    from hybridrec.session import work_path
+    return write_table(df, work_path(df.sparkSession, name))
+
+
 def report_lines(recs: DataFrame, anchors: DataFrame) -> DataFrame:
     """Report text as rows ``(user_id, line_no, line)``.
 
