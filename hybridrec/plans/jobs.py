@@ -361,7 +361,9 @@ def latest_recommendations_per_user(spark: SparkSession, data_dir: str, out_dir:
     from hybridrec.plans.serving import merge_latest_answers
     inp = Inputs(spark, data_dir)
     answers = hy.score_and_rerank(inp.requests, inp.train, inp.catalog, inp.pool, inp.vectors, inp.ncf_model)
-    table = out_dir or default_output(spark, "latest_recommendations")
+    from hybridrec.session import work_path
+    # Without a named table, the merge targets a fresh table of this run.
+    table = out_dir or work_path(spark, "latest-recommendations")
     return merge_latest_answers(spark, table, inp.requests, answers)
 
 
