@@ -25,7 +25,7 @@ from hybridrec.functions.hashing import SEED
 from hybridrec.functions.ranking import round6, top_n_within
 from hybridrec.operators import ncf as ncf_ops
 from hybridrec.operators.catalog import top_rated_products
-from hybridrec.operators.similarity import top_k_cosine, usable_vectors
+from hybridrec.operators.similarity import VECTOR_WIDTH, top_k_cosine, usable_vectors
 from hybridrec.functions.vectors import cosine
 from hybridrec.sources.sinks import stage
 
@@ -94,7 +94,7 @@ def anchor_product(users: DataFrame, train: DataFrame, pool: list) -> DataFrame:
 
 
 def content_scores(cands: DataFrame, catalog: DataFrame, vectors: DataFrame,
-                   cutoff: bool = True, key: str = "request_id") -> DataFrame:
+                   cutoff: bool = True, key: str = "request_id", width: int = VECTOR_WIDTH) -> DataFrame:
     """cb_score per candidate row ``(key, anchor_id, product_id, m)``.
 
     With ``cutoff``, a candidate scores its cosine only if it is among the
@@ -104,11 +104,11 @@ def content_scores(cands: DataFrame, catalog: DataFrame, vectors: DataFrame,
     gets its own cosine.  Anchors outside the catalogue, and a candidate equal
     to its anchor, score 0.
     """
-    vecs = usable_vectors(catalog, vectors)
+    vecs = usable_vectors(catalog, vectors, width=width)
     anchors = cands.select(F.col("anchor_id").alias("id")).distinct().join(vecs, "id")
     if cutoff:
         k = cands.agg(F.max("m").alias("k")).collect()[0]["k"] or 0
-        top = top_k_cosine(anchors, vecs, int(k)).select(
+        top = top_k_cosine(anchors, vecs, int(k), width=width).select(
             "anchor_id", F.col("item_id").alias("product_id"), F.col("rank").alias("_r"),
             F.col("score").alias("_cos"))
         j = cands.join(top, ["anchor_id", "product_id"], "left")
@@ -144,7 +144,8 @@ def blend(df: DataFrame, weights=WEIGHTS) -> DataFrame:
 
 def score_and_rerank(requests: DataFrame, train: DataFrame, catalog: DataFrame, pool: list,
                      vectors: DataFrame | None, model, content_mode: str = "top_k",
-                     default_top_n: int = DEFAULT_TOP_N, key: str = "request_id") -> DataFrame:
+                     default_top_n: int = DEFAULT_TOP_N, key: str = "request_id",
+                     width: int = VECTOR_WIDTH) -> DataFrame:
     """Blend the three signals for each request's candidates and keep the top ``n``.
 
     ``requests``: ``(key, user_id, anchor_product_id, top_n)``; requests with a
@@ -172,7 +173,7 @@ def score_and_rerank(requests: DataFrame, train: DataFrame, catalog: DataFrame,
         if vectors is None:
             rows = rows.withColumn("cb_score", F.lit(0.0))
         else:
-            rows = content_scores(rows, catalog, vectors, cutoff=(content_mode == "top_k"), key=key)
+            rows = content_scores(rows, catalog, vectors, cutoff=(content_mode == "top_k"), key=key, width=width)
     rows = neural_scores(rows, model)
     rows = blend(rows)
     ranked = top_n_within(rows, [key], "score", "product_id", "n")

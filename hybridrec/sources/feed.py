@@ -73,4 +73,10 @@ def read_review_files(spark: SparkSession, path: str, fmt: str = "parquet",
         df = df.select(*[F.col(c).try_cast(casts[c]).alias(c) if c in casts else F.col(c) for c in df.columns])
     else:
         raise ValueError(f"unsupported feed format: {fmt}")
-    return require_columns(df)
+    require_columns(df)
+    # Optional declared columns absent from the files are added as typed nulls.
+    declared = schema or RAW_FEED_SCHEMA
+    for f in declared.fields:
+        if f.name not in df.columns:
+            df = df.withColumn(f.name, F.lit(None).cast(f.dataType))
+    return df
