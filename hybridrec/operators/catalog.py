@@ -65,6 +65,16 @@ def interaction_matrix(train: DataFrame) -> DataFrame:
     return train.groupBy("user_id", "product_id").agg(F.avg("rating").alias("rating"))
 
 
+def interaction_pivot(interactions: DataFrame, product_ids: list) -> DataFrame:
+    """Wide users x products view for an explicit, short product list; absent cells are 0.
+
+    Only for display or export of a few columns: the long form is the table
+    every job uses, since a wide row per user cannot hold a large catalogue.
+    """
+    return (interactions.filter(F.col("product_id").isin(product_ids))
+            .groupBy("user_id").pivot("product_id", product_ids).agg(F.first("rating")).fillna(0.0))
+
+
 def user_history(train: DataFrame) -> DataFrame:
     """Each training user's products in review_id order, repeats kept."""
     hist = _ordered_concat(train, "user_id", "product_id", None)

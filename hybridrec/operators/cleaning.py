@@ -72,13 +72,33 @@ def _clean_projection(df: DataFrame) -> DataFrame:
     )
 
 
-def clean_reviews(feed: DataFrame) -> DataFrame:
-    """One clean, typed row per current review that passes the cleaning rules."""
+def clean_reviews(feed: DataFrame, legacy: bool = False) -> DataFrame:
+    """One clean, typed row per current review that passes the cleaning rules.
+
+    ``legacy=True`` reproduces the older text-conversion behaviour: a null id
+    or text becomes the text ``nan`` (so a row without a user survives as user
+    ``nan``), and rating counts use the text-replacement reading.
+    """
     current = latest_records(feed)
+    if legacy:
+        return _legacy_projection(current)
     keep = ~is_missing("user_id") & ~F.col("user_id").contains(",") & parse_rating("rating").isNotNull()
     return _clean_projection(current.filter(keep))
 
 
+def _legacy_projection(current: DataFrame) -> DataFrame:
+    def as_text(c):
+        return F.coalesce(F.col(c), F.lit("nan"))
+    rows = current.withColumn("user_id", as_text("user_id")).withColumn("product_id", as_text("product_id"))
+    rows = rows.filter(~F.col("user_id").contains(",") & parse_rating("rating").isNotNull())
+    return rows.select(
+        "review_id", "user_id", "product_id", parse_rating("rating").alias("rating"),
+        legacy_rating_count("rating_count").alias("rating_count"),
+        as_text("review_content").alias("review_content"), as_text("product_name").alias("product_name"),
+        as_text("category").alias("category"), "review_ts", "ingested_at",
+    )
+
+
 def review_rejects(feed: DataFrame) -> DataFrame:
     """Every record that is not the kept record, with the first reason that removed it."""
     classified = classify_records(feed)

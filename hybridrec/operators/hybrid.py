@@ -60,7 +60,10 @@ def generate_candidates(users: DataFrame, train: DataFrame, pool: list,
                         sample_size: int = SAMPLE_SIZE) -> DataFrame:
     """Sampled pool products minus everything the user reviewed in training."""
     sample = sample_popular(users, pool, sample_size)
-    seen = train.select("user_id", "product_id").distinct()
+    # Only reviews of pool products can remove a candidate: filter by the
+    # bounded pool list first, so the anti-join never shuffles the whole history.
+    seen = (train.filter(F.col("product_id").isin([p for p, _ in pool]))
+            .select("user_id", "product_id").distinct())
     return sample.join(seen, ["user_id", "product_id"], "left_anti")
 
 
@@ -136,16 +139,23 @@ def neural_scores(cands: DataFrame, model) -> DataFrame:
 
 
 def blend(df: DataFrame, weights=WEIGHTS) -> DataFrame:
-    """score = 0.4 cb_score + 0.3 ncf_score + 0.3 rating_score (absent signals are 0)."""
+    """score = 0.4 cb_score + 0.3 ncf_score + 0.3 rating_score (absent signals are 0).
+
+    The weights are not renormalised.  An optional ``collaborative`` weight
+    adds ``weight * cf_score`` when the rows carry a ``cf_score`` column.
+    """
     score = (F.lit(weights["content"]) * F.col("cb_score") + F.lit(weights["neural"]) * F.col("ncf_score")
              + F.lit(weights["rating"]) * F.col("rating_score"))
+    cf_weight = weights.get("collaborative", 0.0)
+    if cf_weight and "cf_score" in df.columns:
+        score = score + F.lit(cf_weight) * F.coalesce(F.col("cf_score"), F.lit(0.0))
     return df.withColumn("score", score)
 
 
 def score_and_rerank(requests: DataFrame, train: DataFrame, catalog: DataFrame, pool: list,
                      vectors: DataFrame | None, model, content_mode: str = "top_k",
                      default_top_n: int = DEFAULT_TOP_N, key: str = "request_id",
-                     width: int = VECTOR_WIDTH) -> DataFrame:
+                     width: int = VECTOR_WIDTH, weights=WEIGHTS, cf_scores: DataFrame | None = None) -> DataFrame:
     """Blend the three signals for each request's candidates and keep the top ``n``.
 
     ``requests``: ``(key, user_id, anchor_product_id, top_n)``; requests with a
@@ -175,7 +185,9 @@ def score_and_rerank(requests: DataFrame, train: DataFrame, catalog: DataFrame,
         else:
             rows = content_scores(rows, catalog, vectors, cutoff=(content_mode == "top_k"), key=key, width=width)
     rows = neural_scores(rows, model)
-    rows = blend(rows)
+    if cf_scores is not None and weights.get("collaborative", 0.0):
+        rows = rows.join(cf_scores.select("user_id", "product_id", "cf_score"), ["user_id", "product_id"], "left")
+    rows = blend(rows, weights)
     ranked = top_n_within(rows, [key], "score", "product_id", "n")
     details = F.broadcast(catalog.join(
         F.broadcast(pool_frame(catalog.sparkSession, pool).select("product_id")), "product_id", "left_semi")

@@ -241,3 +241,19 @@ def test_normal_initialisation(spark):
     assert abs(values.mean()) < 0.02 and abs(values.std() - 1) < 0.02
     bound = 1 / math.sqrt(32)
     assert all(abs(w) <= bound for w in model.w_user + model.w_product)
+
+
+def test_legacy_cleaning(spark, scratch):
+    path = f"{scratch}/feed_legacy.csv"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write(CSV)
+    feed = read_review_files(spark, path, fmt="csv")
+    clean = {r["review_id"]: r for r in cleaning.clean_reviews(feed, legacy=True).collect()}
+    assert set(clean) == {"r1", "r5", "r6", "r7"}
+    assert clean["r5"]["review_content"] == "nan" and clean["r5"]["category"] == "nan"
+    assert clean["r6"]["rating_count"] == 1.5 and clean["r7"]["user_id"] == "nan"
+
+
+def test_pivot_for_a_short_product_list(train):
+    wide = {r["user_id"]: r for r in cat.interaction_pivot(cat.interaction_matrix(train), ["p1", "p4"]).collect()}
+    assert wide["u2"]["p1"] == 4.0 and wide["u2"]["p4"] == 0.0 and wide["u4"]["p4"] == 0.0
