@@ -16,10 +16,15 @@ def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip_space(c) -> Column:
+    """The text without leading and trailing white space (spaces, tabs, line breaks)."""
+    return F.regexp_replace(_c(c), r"^\s+|\s+$", "")
+
+
 def is_missing(c) -> Column:
     """True when the value is null, blank, or a missing-value token."""
     c = _c(c)
-    return c.isNull() | F.lower(F.trim(c)).isin(MISSING_TOKENS)
+    return c.isNull() | F.lower(strip_space(c)).isin(MISSING_TOKENS)
 
 
 def clean_text(c) -> Column:
@@ -40,7 +45,7 @@ def parse_decimal(c) -> Column:
 
 def parse_rating(c) -> Column:
     """The rating as a finite double, or null when missing or unreadable."""
-    t = F.trim(_c(c))
+    t = strip_space(c)
     v = parse_decimal(t)
     return F.when(~is_missing(c) & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
 
@@ -66,5 +71,5 @@ def legacy_rating_count(c) -> Column:
     Junk gives null.
     """
     raw = _c(c)
-    t = F.trim(F.regexp_replace(F.regexp_replace(raw, ",", ""), "K", "000"))
+    t = strip_space(F.regexp_replace(F.regexp_replace(raw, ",", ""), "K", "000"))
     return parse_decimal(t)

@@ -18,6 +18,8 @@ on that user's row, with no join against the pool.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +32,7 @@ from hybridrec.functions.vectors import cosine
 from hybridrec.sources.sinks import stage
 
 POOL_SIZE = 500
+EXPANDED_ROWS_PER_TASK = 2_000_000
 SAMPLE_SIZE = 50
 DEFAULT_TOP_N = 10
 WEIGHTS = {"content": 0.4, "neural": 0.3, "rating": 0.3}
@@ -46,14 +49,26 @@ def sample_popular(users: DataFrame, pool: list, sample_size: int = SAMPLE_SIZE,
     """Per user: the pool products with the smallest md5('seed|user|product').
 
     ``users`` has a ``user_id`` column; ``pool`` is the bounded pool list.
+    Each user's row is expanded over the pool (a literal array of at most
+    ``pool_size`` ids), hashed, and cut to the ``sample_size`` smallest hashes
+    by a per-user window with a group limit; the work per user is bounded by
+    the pool size.
     """
     if not pool:
         return users.select("user_id").limit(0).withColumn("product_id", F.lit(None).cast("string"))
-    pool_ids = F.array(*[F.lit(p) for p, _ in pool])
-    keyed = F.transform(pool_ids, lambda p: F.struct(
-        F.md5(F.concat_ws("|", F.lit(str(seed)), F.col("user_id"), p)).alias("h"), p.alias("p")))
-    picked = F.slice(F.array_sort(keyed), 1, min(sample_size, len(pool)))
-    return users.select("user_id", F.explode(F.transform(picked, lambda x: x["p"])).alias("product_id"))
+    # The expansion multiplies rows by the pool size, so spread the users over
+    # enough tasks for the expanded rows (an explicit count is never coalesced).
+    spark = users.sparkSession
+    n_users = users.count()
+    parts = max(spark.sparkContext.defaultParallelism,
+                math.ceil(n_users * len(pool) / EXPANDED_ROWS_PER_TASK))
+    # One array literal keeps the plan small however long the pool is.
+    expanded = users.select("user_id").repartition(parts, "user_id").select(
+        "user_id", F.explode(F.lit([p for p, _ in pool])).alias("product_id"))
+    h = F.md5(F.concat_ws("|", F.lit(str(seed)), F.col("user_id"), F.col("product_id")))
+    w = Window.partitionBy("user_id").orderBy(h)
+    return (expanded.withColumn("_r", F.row_number().over(w))
+            .filter(F.col("_r") <= min(sample_size, len(pool))).drop("_r"))
 
 
 def generate_candidates(users: DataFrame, train: DataFrame, pool: list,

@@ -15,8 +15,12 @@ import re
 _DEC = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
 
 
+def _strip(c: str) -> str:
+    return f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+
+
 def _missing(c: str) -> str:
-    return f"({c} IS NULL OR lower(trim({c})) IN ('', 'nan', 'na', 'n/a', 'null', 'none'))"
+    return f"({c} IS NULL OR lower({_strip(c)}) IN ('', 'nan', 'na', 'n/a', 'null', 'none'))"
 
 
 def _num(c: str) -> str:
@@ -44,13 +48,13 @@ SELECT * EXCLUDE (_rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY ingested_at DESC, batch_id DESC) AS _rn
   FROM review_feed) WHERE _rn = 1""",
     "clean": f"""
-SELECT review_id, user_id, product_id, {_num('trim(rating)')} AS rating,
+SELECT review_id, user_id, product_id, {_num(_strip('rating'))} AS rating,
        {_rating_count('rating_count')} AS rating_count,
        {_text('review_content')} AS review_content, {_text('product_name')} AS product_name,
        {_text('category')} AS category, review_ts, ingested_at
 FROM latest
 WHERE NOT {_missing('user_id')} AND NOT contains(user_id, ',')
-  AND NOT {_missing('rating')} AND {_num('trim(rating)')} IS NOT NULL AND isfinite({_num('trim(rating)')})""",
+  AND NOT {_missing('rating')} AND {_num(_strip('rating'))} IS NOT NULL AND isfinite({_num(_strip('rating'))})""",
     "hashed": "SELECT *, md5('42|' || review_id) AS h FROM clean",
     "strat": """
 SELECT review_id, user_id,
@@ -168,7 +172,7 @@ FROM ranked WHERE rn > 1 OR review_id NOT IN (SELECT review_id FROM clean)"""
 
 PARSE_RATING_COUNT_SQL = _with("latest") + f"""
 SELECT review_id, rating_count AS raw, {_rating_count('rating_count')} AS value,
-       {_num("trim(replace(replace(rating_count, ',', ''), 'K', '000'))")} AS legacy_value
+       {_num(_strip("replace(replace(rating_count, ',', ''), 'K', '000')"))} AS legacy_value
 FROM latest"""
 
 SPLIT_RANDOM_SQL = _with("rnd") + "SELECT * FROM rnd"
