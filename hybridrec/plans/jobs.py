@@ -600,3 +600,21 @@ def recommend_hybrid(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def _embed(inp: Inputs) -> DataFrame:
     from hybridrec.operators import encoder
     return encoder.hashed_product_vectors(inp.train, inp.catalog)
+
+
+# ---------------------------------------------------------------- evaluation
+
+def hybrid_holdout_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hit rate and precision at ten of the hybrid top ten of every training user on test rows."""
+    from hybridrec.operators.evaluation import holdout_hits
+    inp = Inputs(spark, data_dir)
+    users = inp.train.select("user_id").distinct()
+    recs = store(_hybrid_for_users(inp, users), "hybrid-all")
+    return holdout_hits(recs, users, inp.test, hy.DEFAULT_TOP_N)
+
+
+def ncf_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the given neural model on the scaled ratings of the test rows."""
+    from hybridrec.operators.evaluation import model_rmse
+    inp = Inputs(spark, data_dir)
+    return model_rmse(inp.test, inp.ncf_model, cat.rating_bounds(inp.train))

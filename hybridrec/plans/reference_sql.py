@@ -420,6 +420,30 @@ JOIN (SELECT user_id, arg_max(request_id, (requested_at, request_id)) AS request
       FROM rec_requests WHERE user_id IS NOT NULL GROUP BY user_id) l USING (request_id)"""
 
 
+NCF_HOLDOUT_RMSE_SQL = _with("train", "test", "uterm", "pterm") + """
+, b AS (SELECT min(rating) AS lo, max(rating) AS hi FROM train),
+l AS (SELECT t.user_id, t.product_id,
+             CASE WHEN b.hi = b.lo THEN 0.5 ELSE (t.rating - b.lo) / (b.hi - b.lo) END AS label
+      FROM test t CROSS JOIN b),
+s AS (SELECT 1.0 / (1.0 + exp(-((u.ut + p.pt) + (SELECT bias FROM ncf_head)))) - l.label AS err
+      FROM l JOIN uterm u USING (user_id) JOIN pterm p USING (product_id))
+SELECT count(*) AS n_rows, sqrt(avg(err * err)) AS rmse, avg(abs(err)) AS mae FROM s"""
+
+
+_TEST_PAIRS = _with("test") + "SELECT DISTINCT user_id, product_id FROM test"
+_TRAIN_USERS = _with("train") + "SELECT DISTINCT user_id FROM train"
+HYBRID_HOLDOUT_HIT_RATE_SQL = f"""
+SELECT count(*) AS n_users, avg(CASE WHEN hits > 0 THEN 1.0 ELSE 0.0 END) AS hit_rate,
+       avg(hits / 10.0) AS precision_at_10
+FROM (
+  SELECT u.user_id, count(h.product_id) AS hits
+  FROM ({_TRAIN_USERS}) u
+  JOIN (SELECT DISTINCT user_id FROM ({_TEST_PAIRS})) tu USING (user_id)
+  LEFT JOIN (SELECT r.user_id, r.product_id FROM ({RECOMMEND_HYBRID_GIVEN_SQL}) r
+             JOIN ({_TEST_PAIRS}) t USING (user_id, product_id)) h USING (user_id)
+  GROUP BY u.user_id)"""
+
+
 def all_queries() -> dict:
     """Query name -> reference SQL, for every job the SQL can state exactly."""
     out = {
@@ -471,5 +495,7 @@ def all_queries() -> dict:
         "stream_product_stats": STREAM_PRODUCT_STATS_SQL,
         "stream_daily_review_counts": STREAM_DAILY_REVIEW_COUNTS_SQL,
         "stream_request_scoring": SCORE_AND_RERANK_SQL,
+        "ncf_holdout_rmse": NCF_HOLDOUT_RMSE_SQL,
+        "hybrid_holdout_hit_rate": HYBRID_HOLDOUT_HIT_RATE_SQL,
     }
     return out
