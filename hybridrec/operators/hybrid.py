@@ -18,8 +18,6 @@ on that user's row, with no join against the pool.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,7 +30,6 @@ from hybridrec.functions.vectors import cosine
 from hybridrec.sources.sinks import stage
 
 POOL_SIZE = 500
-EXPANDED_ROWS_PER_TASK = 2_000_000
 SAMPLE_SIZE = 50
 DEFAULT_TOP_N = 10
 WEIGHTS = {"content": 0.4, "neural": 0.3, "rating": 0.3}
@@ -56,12 +53,12 @@ def sample_popular(users: DataFrame, pool: list, sample_size: int = SAMPLE_SIZE,
     """
     if not pool:
         return users.select("user_id").limit(0).withColumn("product_id", F.lit(None).cast("string"))
-    # The expansion multiplies rows by the pool size, so spread the users over
-    # enough tasks for the expanded rows (an explicit count is never coalesced).
+    # The expansion multiplies rows by the pool size, so the users are spread
+    # over the full shuffle width first; an explicit partition count is not
+    # coalesced away by adaptive execution, which only sees the small input.
     spark = users.sparkSession
-    n_users = users.count()
     parts = max(spark.sparkContext.defaultParallelism,
-                math.ceil(n_users * len(pool) / EXPANDED_ROWS_PER_TASK))
+                int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
     # One array literal keeps the plan small however long the pool is.
     expanded = users.select("user_id").repartition(parts, "user_id").select(
         "user_id", F.explode(F.lit([p for p, _ in pool])).alias("product_id"))

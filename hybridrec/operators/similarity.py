@@ -150,6 +150,14 @@ def _pair_kernel(k: int, width: int, exclude_same_id: bool):
 
 # ---------------------------------------------------------------- exact search
 
+def _sizes(anchors: DataFrame, items: DataFrame):
+    """Row counts of both sides in one job."""
+    both = (anchors.select(F.lit(0).alias("_side")).unionByName(items.select(F.lit(1).alias("_side")))
+            .groupBy("_side").count().collect())
+    got = {r["_side"]: r["count"] for r in both}
+    return got.get(0, 0), got.get(1, 0)
+
+
 def top_k_cosine(anchors: DataFrame, items: DataFrame, k: int, width: int = VECTOR_WIDTH,
                  block_rows: int = DEFAULT_BLOCK_ROWS, exclude_same_id: bool = True) -> DataFrame:
     """Exact top-k items by cosine for every anchor.
@@ -159,8 +167,7 @@ def top_k_cosine(anchors: DataFrame, items: DataFrame, k: int, width: int = VECT
     1..k by rounded cosine descending, then item id ascending.  An item with
     the anchor's own id is excluded when ``exclude_same_id``.
     """
-    n_anchor = anchors.count()
-    n_item = items.count()
+    n_anchor, n_item = _sizes(anchors, items)
     if n_anchor == 0 or n_item == 0 or k < 1:
         return anchors.sparkSession.createDataFrame([], "anchor_id string, rank int, item_id string, score double")
     nb_a = max(1, math.ceil(n_anchor / block_rows))
