@@ -23,6 +23,7 @@ from hybridrec.sources.feed import read_review_feed
 
 
 _PREPARED: dict = {}
+_DERIVED: dict = {}
 
 
 def _file_version(spark: SparkSession, path: str):
@@ -70,25 +71,60 @@ class Inputs:
     def test(self) -> DataFrame:
         return self.prepared.test
 
+    def _memo(self, name: str, build, *tables: str):
+        """Build a derived table once per session and version of its source tables."""
+        versions = tuple(_file_version(self.spark, self.path(t)) for t in tables)
+        key = (self.spark.sparkContext.applicationId, self.data_dir, name, versions)
+        if key not in _DERIVED:
+            _DERIVED[key] = build()
+        return _DERIVED[key]
+
     @cached_property
     def catalog(self) -> DataFrame:
-        p = self.prepared
-        if "catalog" not in p._cache:
-            p._cache["catalog"] = store(p.catalog, "catalog")
-        return p._cache["catalog"]
+        return self._memo("catalog", lambda: store(self.prepared.catalog, "catalog"), "review_feed")
 
     @cached_property
     def interactions(self) -> DataFrame:
-        return self.prepared.interactions
+        return self._memo("interactions", lambda: store(self.prepared.interactions, "interactions"),
+                          "review_feed")
 
     @cached_property
     def catalog_index(self) -> DataFrame:
-        return cat.index_ids(self.catalog.select(F.col("product_id").alias("id"))).withColumnRenamed(
-            "id", "product_id")
+        def build():
+            codes = cat.index_ids(self.catalog.select(F.col("product_id").alias("id")))
+            return store(codes.withColumnRenamed("id", "product_id"), "catalog-index")
+        return self._memo("catalog_index", build, "review_feed")
 
     @cached_property
     def pool(self) -> list:
-        return popular_pool(self.catalog, POOL_SIZE)
+        return self._memo("pool", lambda: popular_pool(self.catalog, POOL_SIZE), "review_feed")
+
+    @cached_property
+    def product_vectors(self) -> DataFrame:
+        """(id, vector) for every catalogue product; unusable vectors are null."""
+        from hybridrec.operators.similarity import usable_vectors
+        return self._memo("usable_vectors", lambda: store(usable_vectors(self.catalog, self.vectors),
+                                                          "product-vectors"),
+                          "review_feed", "product_vectors")
+
+    @cached_property
+    def cf_users(self) -> DataFrame:
+        from hybridrec.operators import collaborative as cf
+        return self._memo("cf_users", lambda: store(cf.collaborative_users(self.train, self.factors), "cf-users"),
+                          "review_feed", "user_factors")
+
+    @cached_property
+    def neighbours(self) -> DataFrame:
+        from hybridrec.operators import collaborative as cf
+        return self._memo("neighbours", lambda: store(cf.similar_users(self.cf_users), "neighbours"),
+                          "review_feed", "user_factors")
+
+    @cached_property
+    def cf_scores(self) -> DataFrame:
+        from hybridrec.operators import collaborative as cf
+        return self._memo("cf_scores", lambda: store(cf.neighbour_scores(self.neighbours, self.interactions),
+                                                     "cf-scores"),
+                          "review_feed", "user_factors")
 
     @cached_property
     def requests(self) -> DataFrame:

@@ -148,7 +148,7 @@ def vector_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_products(spark: SparkSession, data_dir: str, k: int = CONTENT_TOP_N) -> DataFrame:
     """Five most similar other catalogue products of every catalogue product."""
     inp = Inputs(spark, data_dir)
-    vecs = store(sim.usable_vectors(inp.catalog, inp.vectors), "product-vectors")
+    vecs = inp.product_vectors
     top = sim.top_k_cosine(vecs, vecs, k)
     return top.select("anchor_id", "rank", F.col("item_id").alias("product_id"), F.col("score").alias("cb_score"))
 
@@ -156,7 +156,7 @@ def similar_products(spark: SparkSession, data_dir: str, k: int = CONTENT_TOP_N)
 def similar_products_approx(spark: SparkSession, data_dir: str, k: int = CONTENT_TOP_N) -> DataFrame:
     """Approximate five nearest catalogue products by text vector."""
     inp = Inputs(spark, data_dir)
-    vecs = store(sim.usable_vectors(inp.catalog, inp.vectors), "product-vectors")
+    vecs = inp.product_vectors
     top = sim.approx_top_k_cosine(vecs, vecs, k)
     return top.select("anchor_id", "rank", F.col("item_id").alias("product_id"), F.col("score").alias("cb_score"))
 
@@ -164,7 +164,7 @@ def similar_products_approx(spark: SparkSession, data_dir: str, k: int = CONTENT
 def recommend_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most similar catalogue products for each request that names a catalogue anchor."""
     inp = Inputs(spark, data_dir)
-    vecs = store(sim.usable_vectors(inp.catalog, inp.vectors), "product-vectors")
+    vecs = inp.product_vectors
     req = (inp.requests.filter(F.col("anchor_product_id").isNotNull())
            .select("request_id", F.col("anchor_product_id").alias("anchor_id"),
                    F.coalesce("top_n", F.lit(CONTENT_TOP_N)).alias("n"))
@@ -370,9 +370,7 @@ def latest_recommendations_per_user(spark: SparkSession, data_dir: str, out_dir:
 # ---------------------------------------------------------------- collaborative
 
 def _cf_inputs(inp: Inputs):
-    users = store(cf.collaborative_users(inp.train, inp.factors), "cf-users")
-    neighbours = store(cf.similar_users(users), "neighbours")
-    return users, neighbours
+    return inp.cf_users, inp.neighbours
 
 
 def similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -393,12 +391,13 @@ def similar_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def neighbour_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Neighbours' mean rating of each product, unrated counting as 0."""
     inp = Inputs(spark, data_dir)
-    _, neighbours = _cf_inputs(inp)
-    return cf.neighbour_scores(neighbours, inp.interactions)
+    return inp.cf_scores
 
 
-def _cf_answer(inp: Inputs, requests: DataFrame, neighbours: DataFrame, key: str) -> DataFrame:
-    scores = store(cf.neighbour_scores(neighbours, inp.interactions), "cf-scores")
+def _cf_answer(inp: Inputs, requests: DataFrame, neighbours: DataFrame, key: str,
+               scores: DataFrame | None = None) -> DataFrame:
+    if scores is None:
+        scores = store(cf.neighbour_scores(neighbours, inp.interactions), "cf-scores")
     return cf.rank_unrated(requests, scores, inp.interactions, inp.catalog_index, key=key)
 
 
@@ -409,7 +408,7 @@ def recommend_collaborative(spark: SparkSession, data_dir: str) -> DataFrame:
     req = (inp.requests.filter(F.col("user_id").isNotNull())
            .join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
            .select("request_id", "user_id", F.coalesce("top_n", F.lit(CF_TOP_N)).alias("n")))
-    ranked = _cf_answer(inp, req, neighbours, "request_id")
+    ranked = _cf_answer(inp, req, neighbours, "request_id", inp.cf_scores)
     return ranked.join(inp.catalog.select("product_id", "product_name", "category"), "product_id").select(
         "request_id", "rank", "user_id", "product_id", "cf_score", "product_name", "category")
 
@@ -418,7 +417,7 @@ def _cf_all(inp: Inputs):
     users, neighbours = _cf_inputs(inp)
     req = users.select(F.col("id").alias("user_id")).withColumn("_key", F.col("user_id")).withColumn(
         "n", F.lit(CF_TOP_N))
-    ranked = _cf_answer(inp, req, neighbours, "_key")
+    ranked = _cf_answer(inp, req, neighbours, "_key", inp.cf_scores)
     return users, ranked.select("user_id", "rank", "product_id", "cf_score")
 
 
