@@ -18,7 +18,9 @@ def write_table(df: DataFrame, path: str, partition_by=None) -> DataFrame:
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # The schema is known: reading it back needs no footer scan.
+    reader = df.sparkSession.read
+    return (reader.parquet(path) if partition_by else reader.schema(df.schema).parquet(path))
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
