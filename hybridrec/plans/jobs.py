@@ -541,6 +541,16 @@ def upsert_reviews(spark: SparkSession, data_dir: str, table_root: str | None =
 
 # ---------------------------------------------------------------- encoder and the whole job
 
+def _encode(inp: Inputs) -> DataFrame:
+    """Product vectors from the configured ONNX encoder, else the offline hashed encoder."""
+    from hybridrec.operators import encoder
+    model_path = inp.spark.conf.get("hybridrec.encoder.onnx.model", None)
+    tok_path = inp.spark.conf.get("hybridrec.encoder.onnx.tokenizer", None)
+    if model_path and tok_path:
+        return encoder.onnx_product_vectors(cat.product_text(inp.train, inp.catalog), model_path, tok_path)
+    return encoder.hashed_product_vectors(inp.train, inp.catalog)
+
+
 def embed_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text vectors of every catalogue product.
 
@@ -548,14 +558,7 @@ def embed_products(spark: SparkSession, data_dir: str) -> DataFrame:
     ``hybridrec.encoder.onnx.model`` and ``hybridrec.encoder.onnx.tokenizer``
     when both are set, else the offline hashed encoder.
     """
-    from hybridrec.operators import encoder
-    inp = Inputs(spark, data_dir)
-    model_path = spark.conf.get("hybridrec.encoder.onnx.model", None)
-    tok_path = spark.conf.get("hybridrec.encoder.onnx.tokenizer", None)
-    if model_path and tok_path:
-        texts = cat.product_text(inp.train, inp.catalog)
-        return encoder.onnx_product_vectors(texts, model_path, tok_path)
-    return encoder.hashed_product_vectors(inp.train, inp.catalog)
+    return _encode(Inputs(spark, data_dir))
 
 
 def recommend_hybrid(spark: SparkSession, data_dir: str, out_dir: str | None = None, epochs: int = 15,
@@ -563,32 +566,29 @@ def recommend_hybrid(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """The whole job: prepare, encode product texts, train the neural model,
     sample users, then anchor, candidates, blend, and write the report.
 
-    The neural model is skipped when the training rows hold no rating.
+    The neural model is skipped when the training rows hold no rating; the
+    demo users then come from the test rows.
     """
-    from hybridrec.sources.models import NcfModel
+    from hybridrec.functions.hashing import seeded_md5
     from hybridrec.sources.sinks import write_report
     inp = Inputs(spark, data_dir)
     out = (out_dir or default_output(spark, "recommend_hybrid")).rstrip("/")
-    vectors = store(_embed(inp), "embedded")
+    vectors = store(_encode(inp), "embedded")
     labels = _labels(inp)
-    has_ratings = labels.limit(1).count() > 0
     model = None
-    if has_ratings:
-        model0 = ncf_ops.init_model(inp.train, width=width)
-        model, history = ncf_ops.train(model0, labels, epochs, lr, batch_rows)
+    if labels.limit(1).count() > 0:
+        model, history = ncf_ops.train(ncf_ops.init_model(inp.train, width=width), labels, epochs, lr, batch_rows)
         spark.createDataFrame(history, "epoch int, loss double").write.mode("overwrite").parquet(f"{out}/loss")
         write_table(ncf_ops.parameter_rows(model), f"{out}/ncf_model")
         users = model.users.select(F.col("id").alias("user_id"))
     else:
         users = inp.test.select("user_id").distinct()
-    from hybridrec.functions.hashing import seeded_md5
-    sampled = users.withColumn("_h", seeded_md5("user_id")).orderBy("_h").limit(5).select("user_id")
-    sampled = sampled.checkpoint(eager=True)
+    sampled = (users.withColumn("_h", seeded_md5("user_id")).orderBy("_h").limit(5).select("user_id")
+               .checkpoint(eager=True))
     req = sampled.select(F.col("user_id").alias("_key"), "user_id",
                          F.lit(None).cast("string").alias("anchor_product_id"),
                          F.lit(hy.DEFAULT_TOP_N).alias("top_n"))
-    ranked = hy.score_and_rerank(req, inp.train, inp.catalog, inp.pool, vectors,
-                                 model if isinstance(model, NcfModel) else None, key="_key")
+    ranked = hy.score_and_rerank(req, inp.train, inp.catalog, inp.pool, vectors, model, key="_key")
     result = ranked.select("user_id", "rank", "anchor_id", "product_id", "product_name", "category", "score",
                            "cb_score", "rating_score", "ncf_score").checkpoint(eager=True)
     anchors = sampled.join(result.select("user_id", "anchor_id").distinct(), "user_id", "left")
@@ -596,11 +596,6 @@ def recommend_hybrid(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return result
 
 
-def _embed(inp: Inputs) -> DataFrame:
-    from hybridrec.operators import encoder
-    return encoder.hashed_product_vectors(inp.train, inp.catalog)
-
-
 # ---------------------------------------------------------------- evaluation
 
 def hybrid_holdout_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,5 @@
 """Jobs without fixed output, checked by brute force, round trips or stated laws."""
 
-import os
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F

@@ -1,9 +1,6 @@
 """Training on the test tables, checked against a direct NumPy computation."""
 
-import os
-
 import numpy as np
-import pytest
 
 from hybridrec.plans import jobs, reference_sql
 from tests.oracle import duck
