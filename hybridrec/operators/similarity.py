@@ -189,17 +189,29 @@ def top_k_cosine(anchors: DataFrame, items: DataFrame, k: int, width: int = VECT
 
 # ---------------------------------------------------------------- approximate search
 
-def _projection_code(width: int, bits: int, table: int, seed: int = 42):
-    """Sign pattern of ``bits`` seeded random hyperplanes, as one integer."""
+def _hyperplanes(width: int, bits: int, table: int, seed: int = 42) -> np.ndarray:
     rng = np.random.default_rng(seed * 1000 + table)
-    planes = rng.standard_normal((bits, width))
-    v = F.coalesce(F.col("vector"), F.array_repeat(F.lit(0.0), width))
-    code = F.lit(0).cast("bigint")
-    for b in range(bits):
-        plane = F.array(*[F.lit(float(x)) for x in planes[b]])
-        proj = F.aggregate(F.zip_with(v, plane, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
-        code = code + F.when(proj >= 0, F.lit(1 << b)).otherwise(F.lit(0)).cast("bigint")
-    return code
+    return rng.standard_normal((bits, width))
+
+
+def _with_codes(df: DataFrame, width: int, bits: int, table: int) -> DataFrame:
+    """``df`` (id, vector) plus ``_code``: the sign pattern of seeded random hyperplanes.
+
+    Computed per Arrow batch with one matrix product, so the cost is a
+    vectorised pass over the vectors rather than a per-row expression.
+    """
+    import pyarrow as pa
+    planes = _hyperplanes(width, bits, table)
+    weights = (1 << np.arange(bits)).astype(np.int64)
+    schema = T.StructType(df.schema.fields + [T.StructField("_code", T.LongType())])
+
+    def run(batches):
+        for batch in batches:
+            m = _arrow_matrix(batch.column("vector"), width)
+            codes = ((m @ planes.T) >= 0).astype(np.int64) @ weights
+            yield batch.append_column("_code", pa.array(codes, pa.int64()))
+
+    return df.mapInArrow(run, schema)
 
 
 def _bucket_candidates(anchors: DataFrame, items: DataFrame, k: int, width: int, bits: int,
@@ -211,9 +223,8 @@ def _bucket_candidates(anchors: DataFrame, items: DataFrame, k: int, width: int,
     bucket meets in one task, so no task holds more than about
     ``bucket_rows`` vectors per side however uneven the buckets are.
     """
-    code = _projection_code(width, bits, table)
-    a = anchors.select(F.col("id").alias("id"), F.col("vector").alias("vector"), code.alias("_code"))
-    it = items.select(F.col("id").alias("id"), F.col("vector").alias("vector"), code.alias("_code"))
+    a = _with_codes(anchors.select(F.col("id").alias("id"), F.col("vector").alias("vector")), width, bits, table)
+    it = _with_codes(items.select(F.col("id").alias("id"), F.col("vector").alias("vector")), width, bits, table)
     # One row per bucket: at most 2**bits rows.
     sizes = it.groupBy("_code").agg(
         F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(bucket_rows))).cast("int").alias("_sl"))
