@@ -178,8 +178,14 @@ def _weighted_sums(weights: DataFrame, table: DataFrame, key: str, width: int, e
     return vec, {c: (row[c] or 0.0) for c in list(extra) + ["_g"]}
 
 
+def batch_pairs(batch: DataFrame) -> DataFrame:
+    """Reduce a batch to (user_id, product_id, n, sy, syy): rows, label sum, label square sum."""
+    return batch.groupBy("user_id", "product_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("label").alias("sy"), F.sum(F.col("label") * F.col("label")).alias("syy"))
+
+
 def adam_step(model: NcfModel, users: DataFrame, products: DataFrame, batch: DataFrame,
-              state: AdamState, lr: float, n_rows: int | None = None):
+              state: AdamState, lr: float, n_rows: int | None = None, pairs: DataFrame | None = None):
     """One Adam step on the mean squared error of ``batch`` (user_id, product_id, label).
 
     ``users``/``products`` carry ``(id, embedding, m, v)``.  Returns the new
@@ -195,8 +201,8 @@ def adam_step(model: NcfModel, users: DataFrame, products: DataFrame, batch: Dat
     t = state.step + 1
     cur = NcfModel(users.select("id", "embedding"), products.select("id", "embedding"),
                    model.w_user, model.w_product, model.bias)
-    pairs = batch.groupBy("user_id", "product_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("label").alias("sy"), F.sum(F.col("label") * F.col("label")).alias("syy"))
+    if pairs is None:
+        pairs = batch_pairs(batch)
     scored = (pairs.join(user_terms(cur), "user_id").join(product_terms(cur), "product_id")
               .withColumn("p", sigmoid_score(cur)))
     grads = scored.select(
@@ -243,6 +249,8 @@ def train(model: NcfModel, labels: DataFrame, epochs: int, lr: float, batch_rows
     n_batches = max(1, math.ceil(n / batch_rows))
     state = AdamState(width)
     history = []
+    # With one batch per epoch the batch is the same every step: reduce it once.
+    whole = batch_pairs(labels).checkpoint(eager=True) if n_batches == 1 else None
     for epoch in range(1, epochs + 1):
         if n_batches == 1:
             batches = [labels]
@@ -253,7 +261,8 @@ def train(model: NcfModel, labels: DataFrame, epochs: int, lr: float, batch_rows
         total, rows = 0.0, 0
         for batch in batches:
             size = n if n_batches == 1 else batch.count()
-            model, users, products, state, loss = adam_step(model, users, products, batch, state, lr, size)
+            model, users, products, state, loss = adam_step(model, users, products, batch, state, lr, size,
+                                                            pairs=whole)
             if loss is not None:
                 total += loss * size
                 rows += size
