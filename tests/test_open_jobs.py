@@ -98,3 +98,33 @@ def test_whole_job_runs_and_writes_a_report(spark, small_dir, scratch):
     loss = spark.read.parquet(f"{out}/loss").orderBy("epoch").collect()
     assert len(loss) == 3 and loss[-1]["loss"] < loss[0]["loss"]
     assert spark.read.text(f"{out}/report").count() > 0
+
+
+class _StubSession:
+    """A stand-in encoder: the hidden state of token t at position i is (id, i, mask)."""
+
+    class _Input:
+        def __init__(self, name):
+            self.name = name
+
+    def get_inputs(self):
+        return [self._Input("input_ids"), self._Input("attention_mask")]
+
+    def run(self, _outputs, feeds):
+        ids, mask = feeds["input_ids"], feeds["attention_mask"]
+        pos = np.broadcast_to(np.arange(ids.shape[1]), ids.shape)
+        return [np.stack([ids, pos, mask], axis=-1).astype(np.float32)]
+
+
+def test_encoder_keeps_the_first_token_of_each_text():
+    from tokenizers import Tokenizer, models, pre_tokenizers, processors
+    vocab = {"[UNK]": 0, "[CLS]": 1, "[PAD]": 2, "red": 3, "shoe": 4, "blue": 5}
+    tok = Tokenizer(models.WordLevel(vocab, unk_token="[UNK]"))
+    tok.pre_tokenizer = pre_tokenizers.Whitespace()
+    tok.post_processor = processors.TemplateProcessing(single="[CLS] $A", special_tokens=[("[CLS]", 1)])
+    tok.enable_padding(pad_id=2, pad_token="[PAD]")
+    tok.enable_truncation(4)
+    out = encoder.encode_batch(["red shoe", "blue", "red red red red red"], tok, _StubSession())
+    # One vector per text, taken at position 0 (the CLS token), unmasked.
+    assert out.shape == (3, 3)
+    assert out[:, 0].tolist() == [1, 1, 1] and out[:, 1].tolist() == [0, 0, 0] and out[:, 2].tolist() == [1, 1, 1]
