@@ -109,7 +109,8 @@ def anchor_product(users: DataFrame, train: DataFrame, pool: list) -> DataFrame:
 
 
 def content_scores(cands: DataFrame, catalog: DataFrame, vectors: DataFrame,
-                   cutoff: bool = True, key: str = "request_id", width: int = VECTOR_WIDTH) -> DataFrame:
+                   cutoff: bool = True, key: str = "request_id", width: int = VECTOR_WIDTH,
+                   usable: DataFrame | None = None) -> DataFrame:
     """cb_score per candidate row ``(key, anchor_id, product_id, m)``.
 
     With ``cutoff``, a candidate scores its cosine only if it is among the
@@ -119,7 +120,8 @@ def content_scores(cands: DataFrame, catalog: DataFrame, vectors: DataFrame,
     gets its own cosine.  Anchors outside the catalogue, and a candidate equal
     to its anchor, score 0.
     """
-    vecs = usable_vectors(catalog, vectors, width=width)
+    # ``usable``: already checked (id, vector) rows for the catalogue, if the caller has them.
+    vecs = usable if usable is not None else usable_vectors(catalog, vectors, width=width)
     anchors = cands.select(F.col("anchor_id").alias("id")).distinct().join(vecs, "id")
     if cutoff:
         k = cands.agg(F.max("m").alias("k")).collect()[0]["k"] or 0
@@ -167,7 +169,8 @@ def blend(df: DataFrame, weights=WEIGHTS) -> DataFrame:
 def score_and_rerank(requests: DataFrame, train: DataFrame, catalog: DataFrame, pool: list,
                      vectors: DataFrame | None, model, content_mode: str = "top_k",
                      default_top_n: int = DEFAULT_TOP_N, key: str = "request_id",
-                     width: int = VECTOR_WIDTH, weights=WEIGHTS, cf_scores: DataFrame | None = None) -> DataFrame:
+                     width: int = VECTOR_WIDTH, weights=WEIGHTS, cf_scores: DataFrame | None = None,
+                     usable: DataFrame | None = None) -> DataFrame:
     """Blend the three signals for each request's candidates and keep the top ``n``.
 
     ``requests``: ``(key, user_id, anchor_product_id, top_n)``; requests with a
@@ -195,7 +198,8 @@ def score_and_rerank(requests: DataFrame, train: DataFrame, catalog: DataFrame,
         if vectors is None:
             rows = rows.withColumn("cb_score", F.lit(0.0))
         else:
-            rows = content_scores(rows, catalog, vectors, cutoff=(content_mode == "top_k"), key=key, width=width)
+            rows = content_scores(rows, catalog, vectors, cutoff=(content_mode == "top_k"), key=key, width=width,
+                                  usable=usable)
     rows = neural_scores(rows, model)
     if cf_scores is not None and weights.get("collaborative", 0.0):
         rows = rows.join(cf_scores.select("user_id", "product_id", "cf_score"), ["user_id", "product_id"], "left")

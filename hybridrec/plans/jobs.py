@@ -185,7 +185,7 @@ def candidate_content_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     anchors = hy.anchor_product(rows.select("user_id").distinct(), inp.train, inp.pool)
     rows = rows.join(anchors.select("user_id", F.col("anchor_id").alias("_ua")), "user_id", "left")
     rows = rows.withColumn("anchor_id", F.coalesce("anchor_product_id", "_ua"))
-    return hy.content_scores(rows, inp.catalog, inp.vectors, cutoff=True).select(
+    return hy.content_scores(rows, inp.catalog, inp.vectors, cutoff=True, usable=inp.product_vectors).select(
         "request_id", "product_id", "cb_score")
 
 
@@ -235,7 +235,8 @@ def _rerank(spark, data_dir, content_mode: str, neural: bool) -> DataFrame:
     inp = Inputs(spark, data_dir)
     return hy.score_and_rerank(inp.requests, inp.train, inp.catalog, inp.pool,
                                inp.vectors if content_mode != "none" else None,
-                               inp.ncf_model if neural else None, content_mode=content_mode)
+                               inp.ncf_model if neural else None, content_mode=content_mode,
+                               usable=inp.product_vectors if content_mode != "none" else None)
 
 
 def score_and_rerank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,7 +279,7 @@ def _hybrid_for_users(inp: Inputs, users: DataFrame) -> DataFrame:
                        F.lit(None).cast("string").alias("anchor_product_id"),
                        F.lit(hy.DEFAULT_TOP_N).alias("top_n"))
     ranked = hy.score_and_rerank(req, inp.train, inp.catalog, inp.pool, inp.vectors, inp.ncf_model,
-                                 key="_key")
+                                 key="_key", usable=inp.product_vectors)
     return ranked.select("user_id", "rank", "anchor_id", "product_id", "score", "cb_score",
                          "rating_score", "ncf_score")
 
@@ -360,7 +361,8 @@ def latest_recommendations_per_user(spark: SparkSession, data_dir: str, out_dir:
     """Serving table: every user's answer to their most recent request, merged by user."""
     from hybridrec.plans.serving import merge_latest_answers
     inp = Inputs(spark, data_dir)
-    answers = hy.score_and_rerank(inp.requests, inp.train, inp.catalog, inp.pool, inp.vectors, inp.ncf_model)
+    answers = hy.score_and_rerank(inp.requests, inp.train, inp.catalog, inp.pool, inp.vectors, inp.ncf_model,
+                                  usable=inp.product_vectors)
     from hybridrec.session import work_path
     # Without a named table, the merge targets a fresh table of this run.
     table = out_dir or work_path(spark, "latest-recommendations")
