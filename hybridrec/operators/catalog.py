@@ -81,26 +81,31 @@ def user_history(train: DataFrame) -> DataFrame:
     return hist.select("user_id", F.col("product_id").alias("products"), "n_rows")
 
 
-def index_ids(ids: DataFrame, id_col: str = "id") -> DataFrame:
-    """Dense 0-based codes for distinct ids in ascending (code point) order.
+def global_positions(df: DataFrame, order, pos_col: str = "pos") -> DataFrame:
+    """``df`` plus its 0-based position in the total order ``order`` (a list of columns).
 
-    Distributed rank: the distinct ids are range-sorted and stored, each stored
+    Distributed rank: the rows are range-sorted and stored, each stored
     partition is counted (a table with one row per partition), running offsets
-    are derived from those counts, and each id's code is its partition offset
-    plus its position in the partition.  No global window is used.
+    are derived from those counts, and each row's position is its partition
+    offset plus its place in the partition.  No global window is used.
     """
-    distinct = ids.select(F.col(id_col).alias("id")).filter(F.col("id").isNotNull()).distinct()
-    stored = distinct.orderBy("id").checkpoint(eager=True)
+    stored = df.orderBy(*order).checkpoint(eager=True)
     mid = F.monotonically_increasing_id()
-    positioned = stored.select("id", F.shiftright(mid, 33).alias("_part"),
+    positioned = stored.select("*", F.shiftright(mid, 33).alias("_part"),
                                mid.bitwiseAND(F.lit((1 << 33) - 1)).alias("_pos"))
     counts = positioned.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_off", F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
     offsets = offsets.select("_part", F.coalesce("_off", F.lit(0)).alias("_off"))
     # One row per stored partition: a bounded table, safe to broadcast.
-    return positioned.join(F.broadcast(offsets), "_part").select(
-        "id", (F.col("_off") + F.col("_pos")).cast("bigint").alias("idx"))
+    return positioned.join(F.broadcast(offsets), "_part").withColumn(
+        pos_col, (F.col("_off") + F.col("_pos")).cast("bigint")).drop("_part", "_pos", "_off")
+
+
+def index_ids(ids: DataFrame, id_col: str = "id") -> DataFrame:
+    """Dense 0-based codes for distinct ids in ascending (code point) order."""
+    distinct = ids.select(F.col(id_col).alias("id")).filter(F.col("id").isNotNull()).distinct()
+    return global_positions(distinct, [F.col("id").asc()], "idx").select("id", "idx")
 
 
 def training_index(train: DataFrame) -> DataFrame:

@@ -67,13 +67,12 @@ def product_order(model: NcfModel) -> DataFrame:
     """Each product's own term and its rank (rounded term desc, id asc).
 
     Users share the bias and add only their own term, so every user's score
-    order follows this rank.  A global order over the product table.
+    order follows this rank.  The rank is a distributed global position.
     """
-    terms = product_terms(model)
-    ranked = terms.orderBy(round6("product_term").desc(), F.col("product_id").asc())
-    from pyspark.sql import Window
-    w = Window.orderBy(round6("product_term").desc(), F.col("product_id").asc())
-    return ranked.select("product_id", "product_term", F.row_number().over(w).cast("int").alias("rank"))
+    from hybridrec.operators.catalog import global_positions
+    terms = product_terms(model).withColumn("_key", round6("product_term"))
+    ranked = global_positions(terms, [F.col("_key").desc(), F.col("product_id").asc()], "_order")
+    return ranked.select("product_id", "product_term", (F.col("_order") + 1).cast("int").alias("rank"))
 
 
 # ---------------------------------------------------------------- initialisation
