@@ -275,14 +275,16 @@ def approx_top_k_cosine(anchors: DataFrame, items: DataFrame, k: int, width: int
     truth = truth.checkpoint(eager=True)
     n_truth = truth.count()
 
-    tables, parts, ranked = 0, [], None
+    tables, ranked = 0, None
     step = 4
     while True:
-        for t in range(tables, tables + step):
-            parts.append(_bucket_candidates(anchors, items, k, width, bits, t, bucket_rows))
+        # New tables' candidates merge with the running top-k: the top-k of a
+        # union is the top-k of the parts' top-k lists.
+        parts = [_bucket_candidates(anchors, items, k, width, bits, t, bucket_rows)
+                 for t in range(tables, tables + step)]
         tables += step
-        cand = parts[0]
-        for p in parts[1:]:
+        cand = parts[0] if ranked is None else ranked.select("anchor_id", "item_id", "score")
+        for p in (parts[1:] if ranked is None else parts):
             cand = cand.unionByName(p)
         ranked = _merge_ranked(cand, k).checkpoint(eager=True)
         found = ranked.join(truth, ["anchor_id", "item_id"], "left_semi").count()
