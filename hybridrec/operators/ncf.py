@@ -163,16 +163,24 @@ def _adam_numpy(p, g, m, v, lr, t):
     return p, m, v
 
 
-def _weighted_sums(weights: DataFrame, table: DataFrame, key: str, width: int, extra=()):
+def _with_gradients(table: DataFrame, g: DataFrame, key: str) -> DataFrame:
+    """The parameter table with each id's gradient factor ``g`` (0 when absent) and
+    summed squared error ``sq``, stored once for the head sums and the update."""
+    extra = [c for c in ("sq",) if c in g.columns]
+    joined = table.join(g.select(F.col(key).alias("id"), "g", *extra), "id", "left")
+    return joined.select("id", "embedding", "m", "v", F.coalesce("g", F.lit(0.0)).alias("g"),
+                         *[F.coalesce(c, F.lit(0.0)).alias(c) for c in extra]).checkpoint(eager=True)
+
+
+def _weighted_sums(table: DataFrame, width: int, extra=()):
     """sum over ids of g[id] * embedding[id], plus extra sums, in one aggregation.
 
     The ``width`` components are separate fixed-width sums, so the aggregate
     stays a hash aggregate with map-side partial sums.
     """
-    j = weights.join(table.select(F.col("id").alias(key), "embedding"), key)
     aggs = [F.sum(F.col("g") * F.col("embedding")[i]).alias(f"c{i}") for i in range(width)]
     aggs += [F.sum(c).alias(c) for c in extra] + [F.sum("g").alias("_g")]
-    row = j.agg(*aggs).collect()[0]
+    row = table.agg(*aggs).collect()[0]
     vec = np.array([row[f"c{i}"] or 0.0 for i in range(width)], dtype=np.float64)
     return vec, {c: (row[c] or 0.0) for c in list(extra) + ["_g"]}
 
@@ -212,19 +220,21 @@ def adam_step(model: NcfModel, users: DataFrame, products: DataFrame, batch: Dat
     ).checkpoint(eager=True)
     g_user = grads.groupBy("user_id").agg(F.sum("g").alias("g"), F.sum("sq").alias("sq"))
     g_prod = grads.groupBy("product_id").agg(F.sum("g").alias("g"))
-    grad_w_user, tot = _weighted_sums(g_user, cur.users, "user_id", width, extra=("sq",))
-    grad_w_product, _ = _weighted_sums(g_prod, cur.products, "product_id", width)
+    ju = _with_gradients(users, g_user, "user_id")
+    jp = _with_gradients(products, g_prod, "product_id")
+    grad_w_user, tot = _weighted_sums(ju, width, extra=("sq",))
+    grad_w_product, _ = _weighted_sums(jp, width)
     loss = float(tot["sq"]) / n_rows
     grad_bias = float(tot["_g"])
 
-    def update(table: DataFrame, g: DataFrame, key: str, w: list) -> DataFrame:
-        joined = table.join(g.select(F.col(key).alias("id"), "g"), "id", "left")
-        grad = F.transform(_lit_vector(w), lambda x: x * F.coalesce(F.col("g"), F.lit(0.0)))
+    def update(joined: DataFrame, w: list) -> DataFrame:
+        # A narrow projection of the stored join: lineage stays one step long.
+        grad = F.transform(_lit_vector(w), lambda x: x * F.col("g"))
         p, m, v = _adam_vector(F.col("embedding"), grad, F.col("m"), F.col("v"), lr, t)
-        return joined.select("id", p.alias("embedding"), m.alias("m"), v.alias("v")).checkpoint(eager=True)
+        return joined.select("id", p.alias("embedding"), m.alias("m"), v.alias("v"))
 
-    new_users = update(users, g_user, "user_id", model.w_user)
-    new_products = update(products, g_prod, "product_id", model.w_product)
+    new_users = update(ju, model.w_user)
+    new_products = update(jp, model.w_product)
     head = np.concatenate([np.asarray(model.w_user), np.asarray(model.w_product), [model.bias]])
     grad_head = np.concatenate([grad_w_user, grad_w_product, [grad_bias]])
     head, hm, hv = _adam_numpy(head, grad_head, state.m, state.v, lr, t)
