@@ -89,3 +89,17 @@ def test_feed_filters_reach_the_scan(spark, small_dir):
     req = Inputs(spark, small_dir).requests.filter(F.col("anchor_product_id").isNotNull())
     plan = req._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(anchor_product_id)]" in plan
+
+
+def test_dedup_limits_before_the_shuffle(spark, small_dir):
+    plan = jobs.clean_reviews(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    # A group limit runs on each side of the exchange, so copies are dropped map-side.
+    before, _, after = plan.partition("Exchange")
+    assert "WindowGroupLimit" in before and "WindowGroupLimit" in after
+
+
+def test_feed_scan_reads_only_needed_columns(spark, small_dir):
+    plan = jobs.clean_reviews(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    scan = plan[plan.index("FileScan parquet"):].split("]")[0]
+    assert "review_id" in scan and "rating_count" in scan
+    assert "review_title" not in scan and "price" not in scan and "user_name" not in scan
