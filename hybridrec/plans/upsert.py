@@ -33,7 +33,7 @@ def batch_groups(feed: DataFrame, n_groups: int):
 def upsert_batches(spark: SparkSession, feed: DataFrame, table_root: str, n_groups: int = 4,
                    order=None) -> DataFrame:
     """Merge the feed group by group into the table at ``table_root``; returns the table."""
-    store = ReviewStore(spark, table_root)
+    store = ReviewStore(spark, table_root, derived=False)
     groups = batch_groups(feed, n_groups)
     if order is not None:
         groups = [groups[i] for i in order]

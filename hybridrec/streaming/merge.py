@@ -76,6 +76,7 @@ class ReviewStore:
 
     spark: SparkSession
     root: str
+    derived: bool = True   # also keep the clean table, statistics and quarantine
 
     def current(self):
         return latest_version(self.spark, self.root)
@@ -106,6 +107,13 @@ class ReviewStore:
         ranked = ranked.checkpoint(eager=True)
         # Reviews whose current record now comes from this batch.
         changed = ranked.filter((F.col("_rn") == 1) & (F.col("_src") == 1)).drop("_rn", "_src")
+        if not self.derived:
+            latest = changed if old_latest is None else old_latest.join(
+                changed.select("review_id"), "review_id", "left_anti").unionByName(changed)
+            target = next_version_path(spark, self.root)
+            latest.write.mode("overwrite").parquet(f"{target}/latest")
+            self._write_batches(target, key)
+            return True
         losers = ranked.filter(F.col("_rn") > 1).select(
             "review_id", "ingested_at", F.col("batch_id").cast("bigint"), F.lit("superseded").alias("reason"))
         changed_ids = changed.select("review_id")
@@ -140,7 +148,11 @@ class ReviewStore:
         stats.write.mode("overwrite").parquet(f"{target}/product_stats")
         daily.write.mode("overwrite").parquet(f"{target}/daily_counts")
         rejects.write.mode("overwrite").parquet(f"{target}/rejects")
-        done = [(b,) for b in sorted(self.merged_batches() | {key})]
-        spark.createDataFrame(done, "batch string").write.mode("overwrite").parquet(f"{target}/batches")
-        mark_complete(spark, target)
+        self._write_batches(target, key)
         return True
+
+    def _write_batches(self, target: str, key: str) -> None:
+        """Record the merged batch keys with the version, then mark it complete."""
+        done = [(b,) for b in sorted(self.merged_batches() | {key})]
+        self.spark.createDataFrame(done, "batch string").write.mode("overwrite").parquet(f"{target}/batches")
+        mark_complete(self.spark, target)

@@ -87,3 +87,16 @@ def test_request_stream_answers_each_request_once(spark, scratch):
     spark.createDataFrame([(3, "A", None, None, T0)], schema).write.mode("append").parquet(src)
     result = sj.score_request_stream(spark, src, out, ckpt, answer)
     assert sorted(r["request_id"] for r in result.collect()) == [1, 2, 3]
+
+
+def test_upsert_in_any_batch_order(spark, scratch):
+    from hybridrec.plans.upsert import upsert_batches
+    feed = _df(spark, BATCH_1 + BATCH_2)
+
+    def table(order, name):
+        return sorted(tuple(r) for r in upsert_batches(spark, feed, f"{scratch}/{name}", 2, order).collect())
+    forward, backward = table(None, "fwd"), table([1, 0], "bwd")
+    assert forward == backward
+    assert sorted((r[0], r[6]) for r in forward) == [("r1", "five"), ("r2", "2"), ("r3", "3"), ("r4", "1")]
+    # Merging everything again changes nothing.
+    assert table(None, "fwd") == forward
