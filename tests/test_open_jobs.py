@@ -74,6 +74,7 @@ def test_report_round_trip(spark, small_dir, scratch):
 
 
 def test_serving_merge_is_idempotent_and_keeps_newer(spark, scratch):
+    # Made-up requests and answers for the test.
     reqs = spark.createDataFrame(
         [(1, "A", "2026-01-01"), (2, "A", "2026-01-02"), (3, "B", "2026-01-01")],
         "request_id bigint, user_id string, requested_at string").withColumn("requested_at", F.to_timestamp("requested_at"))
@@ -128,3 +129,23 @@ def test_encoder_keeps_the_first_token_of_each_text():
     # One vector per text, taken at position 0 (the CLS token), unmasked.
     assert out.shape == (3, 3)
     assert out[:, 0].tolist() == [1, 1, 1] and out[:, 1].tolist() == [0, 0, 0] and out[:, 2].tolist() == [1, 1, 1]
+
+
+def test_rating_signal_alone(spark, small_dir):
+    """With neither content nor neural signal the blend is 0.3 x the rating signal."""
+    from hybridrec.operators import hybrid as hy
+    from hybridrec.plans.inputs import Inputs
+    inp = Inputs(spark, small_dir)
+    out = hy.score_and_rerank(inp.requests, inp.train, inp.catalog, inp.pool, None, None,
+                              content_mode="none").collect()
+    assert out
+    for r in out:
+        assert r["cb_score"] == 0 and r["ncf_score"] == 0 and r["anchor_id"] is None
+        assert r["score"] == pytest.approx(0.3 * r["rating_score"])
+    by_request = {}
+    for r in out:
+        by_request.setdefault(r["request_id"], []).append((r["rank"], round(r["score"], 6), r["product_id"]))
+    for rows in by_request.values():
+        rows.sort()
+        assert [k for k, _, _ in rows] == list(range(1, len(rows) + 1))
+        assert [(-s, p) for _, s, p in rows] == sorted((-s, p) for _, s, p in rows)
