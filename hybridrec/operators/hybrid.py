@@ -141,12 +141,20 @@ def content_scores(cands: DataFrame, catalog: DataFrame, vectors: DataFrame,
     return j.withColumn("cb_score", cb).drop("_av", "_cv")
 
 
-def neural_scores(cands: DataFrame, model) -> DataFrame:
-    """ncf_score per candidate row (0 when the user or the product is unknown)."""
+def neural_scores(cands: DataFrame, model, pool: list | None = None) -> DataFrame:
+    """ncf_score per candidate row (0 when the user or the product is unknown).
+
+    With ``pool`` (candidates are pool products), only the pool's product
+    terms are needed: at most ``pool_size`` rows, broadcast, so the candidate
+    rows are never shuffled by product.
+    """
     if model is None:
         return cands.withColumn("ncf_score", F.lit(0.0))
+    terms = ncf_ops.product_terms(model)
+    if pool is not None:
+        terms = F.broadcast(terms.filter(F.col("product_id").isin([p for p, _ in pool])))
     j = (cands.join(ncf_ops.user_terms(model), "user_id", "left")
-         .join(ncf_ops.product_terms(model), "product_id", "left"))
+         .join(terms, "product_id", "left"))
     score = F.when(F.col("user_term").isNull() | F.col("product_term").isNull(), F.lit(0.0)).otherwise(
         ncf_ops.sigmoid_score(model))
     return j.withColumn("ncf_score", score).drop("user_term", "product_term")
@@ -200,7 +208,7 @@ def score_and_rerank(requests: DataFrame, train: DataFrame, catalog: DataFrame,
         else:
             rows = content_scores(rows, catalog, vectors, cutoff=(content_mode == "top_k"), key=key, width=width,
                                   usable=usable)
-    rows = neural_scores(rows, model)
+    rows = neural_scores(rows, model, pool)
     if cf_scores is not None and weights.get("collaborative", 0.0):
         rows = rows.join(cf_scores.select("user_id", "product_id", "cf_score"), ["user_id", "product_id"], "left")
     rows = blend(rows, weights)

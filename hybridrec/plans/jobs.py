@@ -228,7 +228,7 @@ def candidate_ncf_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Neural signal of each request's candidates (0 for unknown ids)."""
     inp = Inputs(spark, data_dir)
     rows = _request_candidates(inp).select("request_id", "user_id", "product_id")
-    return hy.neural_scores(rows, inp.ncf_model).select("request_id", "product_id", "ncf_score")
+    return hy.neural_scores(rows, inp.ncf_model, inp.pool).select("request_id", "product_id", "ncf_score")
 
 
 def _rerank(spark, data_dir, content_mode: str, neural: bool) -> DataFrame:
