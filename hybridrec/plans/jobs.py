@@ -614,3 +614,21 @@ def ncf_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     from hybridrec.operators.evaluation import model_rmse
     inp = Inputs(spark, data_dir)
     return model_rmse(inp.test, inp.ncf_model, cat.rating_bounds(inp.train))
+
+
+def content_holdout_hit_rate(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Hit rate and precision at ten of each training user's anchor neighbours on test rows.
+
+    Every training user's anchor (their highest-rated training product) is
+    answered with its ten most similar catalogue products; a hit is one of
+    those that the user reviewed in the test rows.
+    """
+    from hybridrec.operators.evaluation import holdout_hits
+    inp = Inputs(spark, data_dir)
+    users = inp.train.select("user_id").distinct()
+    anchors = hy.anchor_product(users, inp.train, inp.pool)
+    vecs = inp.product_vectors
+    top = sim.top_k_cosine(vecs.join(anchors.select(F.col("anchor_id").alias("id")).distinct(), "id", "left_semi"),
+                           vecs, n)
+    recs = anchors.join(top, "anchor_id").select("user_id", F.col("item_id").alias("product_id"))
+    return holdout_hits(recs, users, inp.test, n)

@@ -444,6 +444,17 @@ FROM (
   GROUP BY u.user_id)"""
 
 
+CONTENT_HOLDOUT_HIT_RATE_SQL = _with("pranked", "best_row", "test") + """
+, tp AS (SELECT DISTINCT user_id, product_id FROM test),
+recs AS (SELECT b.user_id, p.product_id FROM best_row b JOIN pranked p ON p.anchor_id = b.product_id WHERE p.rank <= 10),
+ev AS (SELECT u.user_id, count(h.product_id) AS hits
+       FROM (SELECT DISTINCT user_id FROM train WHERE user_id IN (SELECT user_id FROM tp)) u
+       LEFT JOIN (SELECT r.user_id, r.product_id FROM recs r JOIN tp USING (user_id, product_id)) h USING (user_id)
+       GROUP BY u.user_id)
+SELECT count(*) AS n_users, avg(CASE WHEN hits > 0 THEN 1.0 ELSE 0.0 END) AS hit_rate, avg(hits / 10.0) AS precision_at_10
+FROM ev"""
+
+
 def all_queries() -> dict:
     """Query name -> reference SQL, for every job the SQL can state exactly."""
     out = {
@@ -497,5 +508,6 @@ def all_queries() -> dict:
         "stream_request_scoring": SCORE_AND_RERANK_SQL,
         "ncf_holdout_rmse": NCF_HOLDOUT_RMSE_SQL,
         "hybrid_holdout_hit_rate": HYBRID_HOLDOUT_HIT_RATE_SQL,
+        "content_holdout_hit_rate": CONTENT_HOLDOUT_HIT_RATE_SQL,
     }
     return out
