@@ -15,14 +15,15 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hybridrec.llm.common import SpanHashes, documents, text_slices
 
-BLOCK_BYTES = 8 << 20
-KEPT_WORDS = 400_000
+BLOCK_BYTES = 4 << 20
+KEPT_WORDS = 300_000
 OTHER, LETTER, NUMBER, SPACE = 0, 1, 2, 3
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
@@ -74,35 +75,38 @@ class WordTableTokenizer:
     """Encodes and decodes blocks of texts with the byte-level BPE of a ``tokenizers`` JSON file."""
 
     def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         with open(path, encoding="utf-8") as file:
             text = file.read()
         split = json.loads(text).get("pre_tokenizer") or {}
         if split.get("type") != "ByteLevel" or split.get("add_prefix_space") or not split.get("use_regex", True):
             raise ValueError(f"{path} does not hold a byte-level BPE without prefix space")
-        self.tokenizer = Tokenizer.from_str(text)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        tokenizer = Tokenizer.from_str(text)
         self.known: dict[bytes, list[int]] = {}
-        added = self.tokenizer.get_added_tokens_decoder()
+        added = tokenizer.get_added_tokens_decoder()
         self.added = regex.compile(b"|".join(regex.escape(t.content.encode()) for t in added.values())) if added else None
         # byte-level vocabularies write each byte as one printable character: itself, or the next free one from 256
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in printable]
         as_byte = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(hidden)}
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        vocabulary = tokenizer.get_vocab(with_added_tokens=True)
         pieces = [b""] * (max(vocabulary.values(), default=-1) + 1)
         for piece, i in vocabulary.items():
             pieces[i] = piece.encode() if i in added else bytes(as_byte[c] for c in piece)
         self.pieces = pa.array(pieces, pa.large_binary())
+        self.added_ids = {t.content.encode(): [i] for i, t in added.items()}
+        merged = ["".join(m) if isinstance(m, list) else m.replace(" ", "") for m in json.loads(text)["model"]["merges"]]
+        order = [vocabulary[m] for m in merged]
+        if order != sorted(order):
+            raise ValueError(f"{path} has merges in another order than their ids")
+        ranks = {piece: i for i, piece in enumerate(pieces) if piece and i not in added}
+        self.merges = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
 
     def _ids(self, words: list[bytes]) -> list[list[int]]:
         new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > KEPT_WORDS:
             self.known.clear()
             new = words
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update(zip(new, (e.ids for e in encoded)))
+        self.known.update((w, self.added_ids.get(w) or self.merges.encode_ordinary(w.decode())) for w in new)
         return [self.known[w] for w in words]
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
