@@ -94,15 +94,17 @@ def train(texts: list[str], toxic: np.ndarray, odds: float, steps: int = 150, sm
     return NgramClassifier((weight * ratio / norm).astype(np.float32), bias + np.log(max(odds, 1e-6)))
 
 
-def fit(labelled: DataFrame, rows_per_class: int = ROWS_PER_CLASS) -> NgramClassifier:
-    """Train on about ``rows_per_class`` rows of each class of ``labelled(doc_id, text, toxic)``.
+def fit(docs: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_PER_CLASS) -> NgramClassifier:
+    """Train on the texts of about ``rows_per_class`` rows of each class of ``labels(doc_id, toxic)``.
 
-    Only this sample reaches the driver, with texts of up to 30,000 characters.  Without rows of
-    both classes, every text scores one half.
+    Labels are drawn before they meet ``docs(doc_id, text)``, so the drawn side is small enough
+    to broadcast.  Texts of up to 30,000 characters reach the driver.  Without rows of both
+    classes, every text scores one half.
     """
-    labelled = labelled.where("toxic is not null and text is not null").select("doc_id", "text", (F.col("toxic") > 0).alias("toxic"))
-    n = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
-    some = hash_sample(labelled, rows_per_class, "doc_id", "text", by="toxic").where(F.length("text") <= LONGEST_EXAMPLE).toPandas()
+    labels = labels.where("toxic is not null").select("doc_id", (F.col("toxic") > 0).alias("toxic"))
+    n = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
+    drawn = hash_sample(labels, rows_per_class, "doc_id", by="toxic")
+    some = docs.where(F.length("text") <= LONGEST_EXAMPLE).join(F.broadcast(drawn), "doc_id").select("text", "toxic").toPandas()
     if some["toxic"].nunique() < 2:
         return NgramClassifier(np.zeros(1 << BUCKET_BITS, np.float32), 0.0)
     return train(some["text"].tolist(), some["toxic"].to_numpy(), n[True] / n[False])
@@ -119,8 +121,8 @@ def toxicity(text: Column, model: NgramClassifier) -> Column:
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document by a model that never saw the labels of the held-out quarter."""
-    docs = documents(spark, data_dir, "doc_id", "text").withColumn("held_out", F.coalesce(fold("doc_id", 4) == 2, F.lit(False)))
-    labels = spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", "toxic")
-    model = fit(docs.where("not held_out").join(labels, "doc_id"))
-    return docs.select("doc_id", "held_out", toxicity(F.col("text"), model).alias("score")).withColumn(
+    held_out = F.coalesce(fold("doc_id", 4) == 2, F.lit(False)).alias("held_out")
+    docs = documents(spark, data_dir, "doc_id", "text")
+    model = fit(docs, spark.read.parquet(table_path(data_dir, "labels")).where(~held_out))
+    return docs.select("doc_id", held_out, toxicity(F.col("text"), model).alias("score")).withColumn(
         "predicted", (F.col("score") >= THRESHOLD).cast("int"))
