@@ -1,8 +1,8 @@
 """Merging feed batches into a raw review table keyed by review id.
 
-Batches are groups of arrival batches (``batch_id``).  Each merge is
-recorded with the table version it produced; re-applying a merged batch is a
-no-op, and a restarted job skips straight to the first unmerged batch.  The
+The feed is merged in a few ranges of arrival batches (``batch_id``).  The
+numbers of the batches merged are stored with the table version they produced,
+so a restarted job merges exactly those that are missing, also late ones.  The
 latest arrival of each review wins whatever order the batches come in.
 """
 
@@ -17,7 +17,7 @@ from hybridrec.streaming.merge import RAW_COLUMNS, ReviewStore
 def batch_groups(feed: DataFrame, n_groups: int):
     """Split the feed into ``n_groups`` contiguous ranges of batch_id (by value).
 
-    Returns a list of (group key, DataFrame); only min and max reach the driver.
+    Only the smallest and largest number reach the driver.
     """
     bounds = feed.agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")).collect()[0]
     lo, hi = bounds["lo"], bounds["hi"]
@@ -26,8 +26,7 @@ def batch_groups(feed: DataFrame, n_groups: int):
     span = hi - lo + 1
     group = F.floor((F.col("batch_id") - F.lit(lo)) * F.lit(n_groups) / F.lit(span)).cast("int")
     tagged = feed.withColumn("_group", group)
-    return [(f"batches-{lo + (span * g) // n_groups}-{lo + (span * (g + 1)) // n_groups - 1}",
-             tagged.filter(F.col("_group") == g).drop("_group")) for g in range(n_groups)]
+    return [tagged.filter(F.col("_group") == g).drop("_group") for g in range(n_groups)]
 
 
 def upsert_batches(spark: SparkSession, feed: DataFrame, table_root: str, n_groups: int = 4,
@@ -37,6 +36,6 @@ def upsert_batches(spark: SparkSession, feed: DataFrame, table_root: str, n_grou
     groups = batch_groups(feed, n_groups)
     if order is not None:
         groups = [groups[i] for i in order]
-    for key, batch in groups:
-        store.merge(batch, key)
+    for batch in groups:
+        store.merge(batch)
     return store.table("latest").select(*RAW_COLUMNS)

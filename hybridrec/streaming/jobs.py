@@ -55,7 +55,9 @@ def ingest_review_stream(spark: SparkSession, source_dir: str, store_root: str,
     store = ReviewStore(spark, store_root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        store.merge(batch, f"stream-{batch_id}")
+        # numbers start anew with each checkpoint, whose own id tells them apart
+        query = spark.read.text(f"{checkpoint_dir.rstrip('/')}/metadata").first()[0]
+        store.merge(batch, f"{query}-{batch_id}")
 
     _run(review_stream(spark, source_dir, files_per_batch), apply, checkpoint_dir)
     return store

@@ -85,14 +85,25 @@ class ReviewStore:
         v = self.current()
         return None if v is None else self.spark.read.parquet(f"{v}/{name}")
 
-    def merged_batches(self) -> set:
-        t = self.table("batches")
-        return set() if t is None else {r["batch"] for r in t.collect()}
-
-    def merge(self, records: DataFrame, batch_key) -> bool:
-        """Merge ``records`` (raw feed rows) as batch ``batch_key``; False if already merged."""
-        key = str(batch_key)
-        if key in self.merged_batches():
+    def _unmerged(self, records: DataFrame, batch_key: str | None) -> tuple[DataFrame, DataFrame]:
+        """The records of batches not merged before, and the keys of those batches."""
+        merged = self.table("batches")
+        if batch_key is None:
+            records = records.withColumn("_batch", F.col("batch_id").cast("string"))
+            if merged is not None:
+                records = records.join(merged.withColumnRenamed("batch", "_batch"), "_batch", "left_anti")
+            return records, records.select(F.col("_batch").alias("batch")).distinct()
+        keys = self.spark.createDataFrame([(str(batch_key),)], "batch string")
+        return records, keys if merged is None else keys.join(merged, "batch", "left_anti")
+
+    def merge(self, records: DataFrame, batch_key=None) -> bool:
+        """Merge ``records`` (raw feed rows); False if all of it was merged before.
+
+        Without ``batch_key``, each row belongs to the batch of its ``batch_id``, and rows of
+        batches that were merged before are left out.  With a key, all rows are that batch.
+        """
+        records, keys = self._unmerged(records, batch_key)
+        if keys.isEmpty():
             return False
         spark = self.spark
         prev = self.current()
@@ -112,7 +123,7 @@ class ReviewStore:
                 changed.select("review_id"), "review_id", "left_anti").unionByName(changed)
             target = next_version_path(spark, self.root)
             latest.write.mode("overwrite").parquet(f"{target}/latest")
-            self._write_batches(target, key)
+            self._write_batches(target, prev, keys)
             return True
         losers = ranked.filter(F.col("_rn") > 1).select(
             "review_id", "ingested_at", F.col("batch_id").cast("bigint"), F.lit("superseded").alias("reason"))
@@ -148,11 +159,12 @@ class ReviewStore:
         stats.write.mode("overwrite").parquet(f"{target}/product_stats")
         daily.write.mode("overwrite").parquet(f"{target}/daily_counts")
         rejects.write.mode("overwrite").parquet(f"{target}/rejects")
-        self._write_batches(target, key)
+        self._write_batches(target, prev, keys)
         return True
 
-    def _write_batches(self, target: str, key: str) -> None:
-        """Record the merged batch keys with the version, then mark it complete."""
-        done = [(b,) for b in sorted(self.merged_batches() | {key})]
-        self.spark.createDataFrame(done, "batch string").write.mode("overwrite").parquet(f"{target}/batches")
+    def _write_batches(self, target: str, prev: str | None, keys: DataFrame) -> None:
+        """Record the merged batches with the version, then mark it complete."""
+        if prev is not None:
+            keys = keys.unionByName(self.spark.read.parquet(f"{prev}/batches"))
+        keys.write.mode("overwrite").parquet(f"{target}/batches")
         mark_complete(self.spark, target)

@@ -100,3 +100,24 @@ def test_upsert_in_any_batch_order(spark, scratch):
     assert sorted((r[0], r[6]) for r in forward) == [("r1", "five"), ("r2", "2"), ("r3", "3"), ("r4", "1")]
     # Merging everything again changes nothing.
     assert table(None, "fwd") == forward
+
+
+def test_late_and_next_batches_reach_a_kept_table(spark, scratch):
+    from hybridrec.plans.upsert import upsert_batches
+    feed = _df(spark, BATCH_1).unionByName(_df(spark, BATCH_2)).withColumn("batch_id", F.col("batch_id") * 0)
+    numbered = [feed.withColumn("batch_id", F.lit(n).cast("bigint")).withColumn("review_id", F.concat(F.lit(f"{n}-"), "review_id"))
+                for n in (1, 2, 3, 4)]
+    for numbers in ((0, 3), (0, 1, 3), (0, 1, 2, 3), (0, 1, 2, 3)):
+        arrived = numbered[0]
+        for n in numbers[1:]:
+            arrived = arrived.unionByName(numbered[n])
+        got = upsert_batches(spark, arrived, f"{scratch}/kept", 2)
+        assert got.count() == arrived.select("review_id").distinct().count()
+
+
+def test_a_new_checkpoint_merges_its_own_batches(spark, scratch):
+    from hybridrec.streaming.jobs import ingest_review_stream
+    for k, rows in enumerate((BATCH_1, BATCH_2)):
+        _df(spark, rows).withColumn("review_id", F.concat(F.lit(f"{k}-"), "review_id")).write.parquet(f"{scratch}/in{k}")
+        store = ingest_review_stream(spark, f"{scratch}/in{k}", f"{scratch}/store", f"{scratch}/checkpoint{k}")
+    assert {r.review_id[0] for r in store.table("latest").select("review_id").collect()} == {"0", "1"}
