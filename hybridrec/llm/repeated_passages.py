@@ -1,8 +1,8 @@
 """Exact removal of passages that also stand in an earlier document, by a family of suffix indexes.
 
-Every string of 50 bytes has an anchor: the place in it whose next 24 bytes hash lowest.  Equal
+Every string of 50 bytes has an anchor: the place in it whose next 20 bytes hash lowest.  Equal
 strings have equal anchors at any offset, so only suffixes that start at anchors are indexed,
-about one in fourteen.  Each batch of texts becomes a sorted run of such suffixes.  Runs are
+about one in sixteen.  Each batch of texts becomes a sorted run of such suffixes.  Runs are
 dealt out by ranges of anchors; within a range they enter a family of levels whose sizes grow
 geometrically, equal-sized levels being merged, and are then scanned against the levels for the
 earliest document that holds the same passage.
@@ -22,11 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hybridrec.llm.common import BYTE_CODES, SpanHashes, documents, stored, text_slices
+from hybridrec.llm.common import BYTE_CODES, SpanHashes, documents, mix, text_slices
 
 LENGTH = 50
-ANCHOR = 24
+ANCHOR = 20
 BYTES_PER_RANGE = 32_000_000
+BYTES_PER_BUCKET = 16_000_000
 _PLACE = np.uint64((1 << 28) - 1)
 _HIGH = np.uint64(0xFFFFFFFF00000000)
 LAST = (1 << 63) - 1
@@ -39,22 +40,28 @@ class IndexFamily:
         self.levels: list[tuple[np.ndarray, np.ndarray]] = []
 
     @staticmethod
-    def _merge(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        order = np.lexsort((docs, keys))
-        keys, docs = keys[order], docs[order]
+    def _first(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct keys with their first document, from sorted keys."""
         new = np.ones(len(keys), bool)
         new[1:] = keys[1:] != keys[:-1]
-        return keys[new], docs[new]
+        new = np.flatnonzero(new)
+        return keys[new], np.minimum.reduceat(docs, new)
+
+    def _merge(self, one: tuple, two: tuple) -> tuple[np.ndarray, np.ndarray]:
+        keys, docs = map(np.concatenate, zip(one, two))
+        order = np.argsort(keys, kind="stable")  # merges two sorted runs in linear time
+        return self._first(keys[order], docs[order])
 
     def add(self, keys: np.ndarray, docs: np.ndarray) -> None:
-        run = self._merge(keys, docs)
+        """Take in a run of sorted keys and merge it with levels up to twice its size."""
+        run = self._first(keys, docs)
         while self.levels and len(self.levels[-1][0]) <= 2 * len(run[0]):
-            run = self._merge(*map(np.concatenate, zip(self.levels.pop(), run)))
+            run = self._merge(self.levels.pop(), run)
         self.levels.append(run)
 
     def merged(self) -> tuple[np.ndarray, np.ndarray]:
         while len(self.levels) > 1:
-            self.levels.append(self._merge(*map(np.concatenate, zip(self.levels.pop(), self.levels.pop()))))
+            self.levels.append(self._merge(self.levels.pop(), self.levels.pop()))
         return self.levels[0]
 
 
@@ -87,11 +94,8 @@ def _passages(data: np.ndarray, offsets: np.ndarray):
 
 def _runs(keys: np.ndarray, ranges: np.ndarray, owner: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
     """One row for each range of keys: the keys, whose they are, and the documents' ids."""
-    order = np.lexsort((owner, keys, ranges))
-    keys, ranges, owner = keys[order], ranges[order], owner[order]
-    new = np.ones(len(keys), bool)
-    new[1:] = (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1]) | (ranges[1:] != ranges[:-1])
-    keys, ranges, owner = keys[new], ranges[new], owner[new].astype(np.uint16 if len(ids) < 65536 else np.uint32)
+    order = np.lexsort((keys, ranges))
+    keys, ranges, owner = keys[order], ranges[order], owner[order].astype(np.uint16 if len(ids) < 65536 else np.uint32)
     present, first = np.unique(ranges, return_index=True)
     cuts = [*first.tolist(), len(keys)]
     pieces = list(zip(cuts[:-1], cuts[1:]))
@@ -101,15 +105,21 @@ def _runs(keys: np.ndarray, ranges: np.ndarray, owner: np.ndarray, ids: np.ndarr
         ["range", "keys", "owner", "ids"])
 
 
+RUNS = pa.schema([("range", pa.int32()), ("keys", pa.binary()), ("owner", pa.binary()), ("ids", pa.binary())])
 RUN_COLUMNS = "range int, keys binary, owner binary, ids binary"
-FOUND_COLUMNS = "order long, settled binary, open binary"
+FOUND_COLUMNS = "bucket int, ids binary, keys binary, settled binary"
+
+
+def bucket_of(ids: np.ndarray, buckets: int) -> np.ndarray:
+    """Bucket of each document, so that what ranges find meets its text again."""
+    return (mix(ids.astype(np.uint64)) % np.uint64(buckets)).astype(np.int32)
 
 
-def _scan(whole: bool):
+def _scan(whole: bool, buckets: int):
     """Scan the runs of one range against their family: which keys of each document stand in an earlier one.
 
     With ``whole``, keys are passages, and the first document of a passage whose anchor has other
-    passages too gets the key as open.
+    passages too gets the key as not settled.  Findings are packed by bucket of documents.
     """
     def scan(runs: pa.Table) -> pa.Table:
         family, read = IndexFamily(), []
@@ -125,29 +135,36 @@ def _scan(whole: bool):
             anchors = np.flatnonzero(np.diff(keys >> np.uint64(32), prepend=np.uint64(1 << 40)))
             low, high = np.minimum.reduceat(first, anchors), np.maximum.reduceat(first, anchors)
             several = np.repeat(low < high, np.diff(np.append(anchors, len(keys))))
-        out: dict[str, list] = {"order": [], "settled": [], "open": []}
+        found = []
         for own, docs in read:
             at = np.searchsorted(keys, own)
             settled = docs > first[at]
-            kept = np.flatnonzero(settled | several[at])
-            kept = kept[np.argsort(docs[kept], kind="stable")]
-            cuts = np.append(np.flatnonzero(np.diff(docs[kept], prepend=-1 - LAST)), len(kept))
-            for a, b in zip(cuts[:-1], cuts[1:]):
-                part = kept[a:b]
-                out["order"].append(int(docs[part[0]]))
-                out["settled"].append(own[part[settled[part]]].tobytes())
-                out["open"].append(own[part[~settled[part]]].tobytes())
-        return pa.table([pa.array(out["order"], pa.int64()), pa.array(out["settled"], pa.binary()), pa.array(out["open"], pa.binary())], list(out))
+            kept = settled | several[at]
+            found.append((docs[kept], own[kept], settled[kept]))
+        docs, own, settled = map(np.concatenate, zip(*found))
+        bucket = bucket_of(docs, buckets)
+        order = np.lexsort((docs, bucket))
+        docs, own, settled, bucket = docs[order], own[order], settled[order], bucket[order]
+        present, cuts = np.unique(bucket, return_index=True)
+        pieces = list(zip(cuts.tolist(), [*cuts[1:].tolist(), len(docs)]))
+        return pa.table([pa.array(present, pa.int32())] + [pa.array([x[a:b].tobytes() for a, b in pieces], pa.binary()) for x in (docs, own, settled)],
+                        ["bucket", "ids", "keys", "settled"])
 
     return scan
 
 
-def _by_document(found: DataFrame, *columns: str) -> DataFrame:
-    return found.groupBy("order").agg(*[F.collect_list(c).alias(c) for c in columns])
+class _Findings:
+    """What the ranges found for the documents of one bucket."""
 
+    def __init__(self, found: pa.Table):
+        ids, keys, settled = (np.frombuffer(b"".join(found[c].to_pylist()), kind) for c, kind in (("ids", np.int64), ("keys", np.uint64), ("settled", bool)))
+        order = np.argsort(ids, kind="stable")
+        self.ids, self.keys, self.settled = ids[order], keys[order], settled[order]
 
-def _joined(lists: list[bytes] | None) -> np.ndarray:
-    return np.frombuffer(b"".join(lists or []), np.uint64)
+    def of(self, doc: int) -> tuple[np.ndarray, np.ndarray]:
+        """Keys of a document that an earlier one holds, and keys that are to be looked at closer."""
+        own = slice(np.searchsorted(self.ids, doc, "left"), np.searchsorted(self.ids, doc, "right"))
+        return self.keys[own][self.settled[own]], self.keys[own][~self.settled[own]]
 
 
 def _spread(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -171,15 +188,11 @@ def _finish(text: bytes, starts: np.ndarray) -> tuple[int, int, int, str, list[d
     return len(text), sum(b - a for a, b in spans), len(spans), digest.hexdigest(), [{"start": a, "end": b} for a, b in spans]
 
 
-RESULT = {"n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept_sha256": pa.string(),
+RESULT = {"doc_id": pa.int64(), "n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept_sha256": pa.string(),
           "spans": pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))}
 RESULT_COLUMNS = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, spans array<struct<start int, end int>>"
 
 
-def _results(rows: list[tuple]) -> list[pa.Array]:
-    return [pa.array(column, kind) for column, kind in zip(zip(*rows) if rows else [[]] * len(RESULT), RESULT.values())]
-
-
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Bytes of each text of ``docs(doc_id, text)`` that an earlier document holds too.
 
@@ -188,9 +201,14 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     don't count as earlier.  Null texts are empty.  ``spans`` are byte positions, ends exclusive.
     Passages are compared by 64-bit hashes.
     """
-    docs = docs.select("doc_id", F.coalesce("doc_id", F.lit(LAST)).alias("order"), F.coalesce("text", F.lit("")).alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ranges = np.uint64(max(1, -(-size // BYTES_PER_RANGE)))
+    ranges, buckets = np.uint64(max(1, -(-size // BYTES_PER_RANGE))), max(1, -(-size // BYTES_PER_BUCKET))
+
+    @F.arrow_udf("int")
+    def bucket(ids: pa.Array) -> pa.Array:
+        return pa.array(bucket_of(ids.to_numpy(), buckets))
+
+    docs = docs.select("doc_id", F.coalesce("doc_id", F.lit(LAST)).alias("order"), F.coalesce("text", F.lit("")).alias("text"))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -201,63 +219,44 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                     owner = np.searchsorted(offsets, starts, "right") - 1
                     yield _runs(keys, (anchors & np.uint64(0xFFFFFFFF)) % ranges, owner, ids[row:end])
 
-    found = docs.select("order", "text").mapInArrow(index, RUN_COLUMNS).groupBy("range").applyInArrow(_scan(True), FOUND_COLUMNS)
-
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            settled, opened = batch["settled"].to_pylist(), batch["open"].to_pylist()
-            for row, end, data, offsets in text_slices(batch["text"]):
-                starts, ends, _, keys, _ = _passages(data, offsets)
-                cuts = np.searchsorted(starts, offsets)
-                rows, done, ask = [], [], []
-                for i in range(end - row):
-                    own = slice(cuts[i], cuts[i + 1])
-                    known, unsure = (np.isin(keys[own], _joined(x[row + i])) for x in (settled, opened))
-                    removed = _spread(starts[own][known], ends[own][known]) - offsets[i]
-                    asked = _spread(starts[own][unsure], ends[own][unsure]) - offsets[i]
-                    rows.append(_finish(data[offsets[i]:offsets[i + 1]].tobytes(), removed) if not len(asked) else (None,) * len(RESULT))
-                    done.append(removed.astype(np.int32).tobytes() if len(asked) else None)
-                    ask.append(asked.astype(np.int32).tobytes() if len(asked) else None)
-                texts = batch["text"].slice(row, end - row)
-                texts = pa.array([t.as_py() if a else None for t, a in zip(texts, ask)], pa.string())
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(row, end - row), *_results(rows), batch["order"].slice(row, end - row), texts, pa.array(done, pa.binary()), pa.array(ask, pa.binary())],
-                    ["doc_id", *RESULT, "order", "text", "done", "ask"])
-
-    joined = docs.join(_by_document(found, "settled", "open"), "order", "left")
-    first = stored(joined.mapInArrow(settle, f"{RESULT_COLUMNS}, order long, text string, done binary, ask binary"), "passages")
-    asking = first.where("ask is not null").select("doc_id", "order", "text", "done", "ask")
-
-    def windows(data: np.ndarray, offsets: np.ndarray, ask: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        places = [np.frombuffer(a, np.int32) for a in ask]
-        owner = np.repeat(np.arange(len(places)), [len(p) for p in places])
-        starts = np.concatenate(places) + offsets[owner]
-        return SpanHashes(BYTE_CODES[data]).of(starts, starts + LENGTH), owner, starts
-
-    def index_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, ask = batch["order"].to_numpy(), batch["ask"].to_pylist()
-            for row, end, data, offsets in text_slices(batch["text"]):
-                keys, owner, _ = windows(data, offsets, ask[row:end])
-                yield _runs(keys, keys % ranges, owner, ids[row:end])
-
-    strings = asking.select("order", "text", "ask").mapInArrow(index_strings, RUN_COLUMNS).groupBy("range").applyInArrow(_scan(False), FOUND_COLUMNS)
-
-    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            settled, done, ask = (batch[c].to_pylist() for c in ("settled", "done", "ask"))
-            for row, end, data, offsets in text_slices(batch["text"]):
-                keys, owner, starts = windows(data, offsets, ask[row:end])
-                cuts = np.searchsorted(owner, np.arange(end - row + 1))
-                rows = []
-                for i in range(end - row):
-                    own = slice(cuts[i], cuts[i + 1])
-                    more = starts[own][np.isin(keys[own], _joined(settled[row + i]))] - offsets[i]
-                    rows.append(_finish(data[offsets[i]:offsets[i + 1]].tobytes(), np.concatenate([np.frombuffer(done[row + i], np.int32), more])))
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(row, end - row), *_results(rows)], ["doc_id", *RESULT])
-
-    last = asking.join(_by_document(strings, "settled"), "order", "left").mapInArrow(close, RESULT_COLUMNS)
-    return first.where("ask is null").select(*last.columns).unionByName(last)
+    found = docs.select("order", "text").mapInArrow(index, RUN_COLUMNS).groupBy("range").applyInArrow(_scan(True, buckets), FOUND_COLUMNS)
+
+    def look_closer(texts: pa.Table, found: pa.Table) -> pa.Table:
+        """Runs of the single strings of passages that aren't settled."""
+        found, out = _Findings(found), [RUNS.empty_table()]
+        ids = texts["order"].to_numpy()
+        for row, end, data, offsets in text_slices(texts["text"]):
+            starts, ends, hashes, keys, _ = _passages(data, offsets)
+            cuts = np.searchsorted(starts, offsets)
+            unsure = [np.isin(keys[a:b], found.of(int(doc))[1]) for a, b, doc in zip(cuts[:-1], cuts[1:], ids[row:end])]
+            unsure = np.concatenate([np.zeros(0, bool), *unsure])
+            strings = _spread(starts[unsure], ends[unsure])
+            if len(strings):
+                names = hashes.of(strings, strings + LENGTH)
+                out.append(pa.Table.from_batches([_runs(names, names % ranges, np.searchsorted(offsets, strings, "right") - 1, ids[row:end])]))
+        return pa.concat_tables(out)
+
+    def cut(texts: pa.Table, found: pa.Table) -> pa.Table:
+        """Take out all strings that an earlier document holds."""
+        found, rows = _Findings(found), []
+        ids, names = texts["order"].to_numpy(), texts["doc_id"].to_pylist()
+        for row, end, data, offsets in text_slices(texts["text"]):
+            starts, ends, hashes, keys, _ = _passages(data, offsets)
+            cuts = np.searchsorted(starts, offsets)
+            for i in range(end - row):
+                own = slice(cuts[i], cuts[i + 1])
+                settled, unsure = found.of(int(ids[row + i]))
+                known, asked = np.isin(keys[own], settled), np.isin(keys[own], unsure)
+                strings = _spread(starts[own][asked], ends[own][asked])
+                strings = strings[np.isin(hashes.of(strings, strings + LENGTH), settled)]
+                gone = np.concatenate([_spread(starts[own][known], ends[own][known]), strings]) - offsets[i]
+                rows.append((names[row + i], *_finish(data[offsets[i]:offsets[i + 1]].tobytes(), gone)))
+        return pa.table([pa.array(column, kind) for column, kind in zip(zip(*rows) if rows else [[]] * len(RESULT), RESULT.values())], list(RESULT))
+
+    # both steps read the texts from the same exchange
+    texts = docs.withColumn("bucket", bucket("order")).groupBy("bucket")
+    strings = texts.cogroup(found.groupBy("bucket")).applyInArrow(look_closer, RUN_COLUMNS).groupBy("range").applyInArrow(_scan(False, buckets), FOUND_COLUMNS)
+    return texts.cogroup(found.unionByName(strings).groupBy("bucket")).applyInArrow(cut, RESULT_COLUMNS)
 
 
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

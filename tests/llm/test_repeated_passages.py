@@ -51,7 +51,8 @@ def test_levels_grow_geometrically_and_keep_the_first_document():
     random_keys, family, first = np.random.default_rng(1), IndexFamily(), {}
     for _ in range(40):
         keys, docs = random_keys.integers(0, 3000, 100).astype(np.uint64), random_keys.integers(0, 50, 100)
-        family.add(keys, docs)
+        order = np.argsort(keys, kind="stable")
+        family.add(keys[order], docs[order])
         for k, d in zip(keys.tolist(), docs.tolist()):
             first[k] = min(d, first.get(k, d))
         sizes = [len(k) for k, _ in family.levels]
