@@ -22,8 +22,8 @@ from tokenizers import Tokenizer
 
 from hybridrec.llm.common import SpanHashes, documents, text_slices
 
-BLOCK_BYTES = 4 << 20
-KEPT_WORDS = 300_000
+BLOCK_BYTES = 2 << 20
+KEPT_WORDS = 150_000
 OTHER, LETTER, NUMBER, SPACE = 0, 1, 2, 3
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 

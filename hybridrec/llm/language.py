@@ -17,7 +17,7 @@ from hybridrec.llm.common import BYTE_CODES, SpanHashes, documents, fold, hash_s
 
 HIDDEN = 8
 LONGEST_WORD = 24
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 2 << 20
 DOCUMENTS_PER_LANGUAGE = 300
 WORDS_PER_LANGUAGE = 20_000
 LOWER = np.array([c + 32 if 65 <= c <= 90 else c for c in range(256)], np.uint8)
