@@ -544,30 +544,30 @@ def upsert_reviews(spark: SparkSession, data_dir: str, table_root: str | None =
 # ---------------------------------------------------------------- encoder and the whole job
 
 def _encode(inp: Inputs) -> DataFrame:
-    """Product vectors from the configured ONNX encoder, else the offline hashed encoder."""
     from hybridrec.operators import encoder
-    model_path = inp.spark.conf.get("hybridrec.encoder.onnx.model", None)
-    tok_path = inp.spark.conf.get("hybridrec.encoder.onnx.tokenizer", None)
-    if model_path and tok_path:
-        return encoder.onnx_product_vectors(cat.product_text(inp.train, inp.catalog), model_path, tok_path)
     return encoder.hashed_product_vectors(inp.train, inp.catalog)
 
 
 def embed_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Text vectors of every catalogue product.
-
-    Uses the ONNX encoder named by the session settings
-    ``hybridrec.encoder.onnx.model`` and ``hybridrec.encoder.onnx.tokenizer``
-    when both are set, else the offline hashed encoder.
-    """
+    """Text vectors of every catalogue product, from a hashed bag of the words of all its reviews."""
     return _encode(Inputs(spark, data_dir))
 
 
+def vector_width(vectors: DataFrame) -> int:
+    """The one width of all vectors that aren't null; an error if there are several."""
+    sizes = vectors.where("vector is not null").agg(F.min(F.size("vector")), F.max(F.size("vector"))).first()
+    if sizes[0] != sizes[1]:
+        raise ValueError(f"vectors have widths from {sizes[0]} to {sizes[1]}")
+    return sizes[0] or hy.VECTOR_WIDTH
+
+
 def recommend_hybrid(spark: SparkSession, data_dir: str, out_dir: str | None = None, epochs: int = 15,
-                     lr: float = 0.01, width: int = 64, batch_rows: int = 1_000_000) -> DataFrame:
+                     lr: float = 0.01, width: int = 64, batch_rows: int = 1_000_000,
+                     vectors: DataFrame | None = None) -> DataFrame:
     """The whole job: prepare, encode product texts, train the neural model,
     sample users, then anchor, candidates, blend, and write the report.
 
+    ``vectors(product_id, vector)`` of any one width replace the encoder's.
     The neural model is skipped when the training rows hold no rating; the
     demo users then come from the test rows.
     """
@@ -575,7 +575,7 @@ def recommend_hybrid(spark: SparkSession, data_dir: str, out_dir: str | None = N
     from hybridrec.sources.sinks import write_report
     inp = Inputs(spark, data_dir)
     out = (out_dir or default_output(spark, "recommend_hybrid")).rstrip("/")
-    vectors = store(_encode(inp), "embedded")
+    vectors = store(_encode(inp), "embedded") if vectors is None else vectors
     labels = _labels(inp)
     model = None
     if labels.limit(1).count() > 0:
@@ -590,7 +590,8 @@ def recommend_hybrid(spark: SparkSession, data_dir: str, out_dir: str | None = N
     req = sampled.select(F.col("user_id").alias("_key"), "user_id",
                          F.lit(None).cast("string").alias("anchor_product_id"),
                          F.lit(hy.DEFAULT_TOP_N).alias("top_n"))
-    ranked = hy.score_and_rerank(req, inp.train, inp.catalog, inp.pool, vectors, model, key="_key")
+    ranked = hy.score_and_rerank(req, inp.train, inp.catalog, inp.pool, vectors, model, key="_key",
+                                 width=vector_width(vectors))
     result = ranked.select("user_id", "rank", "anchor_id", "product_id", "product_name", "category", "score",
                            "cb_score", "rating_score", "ncf_score").checkpoint(eager=True)
     anchors = sampled.join(result.select("user_id", "anchor_id").distinct(), "user_id", "left")

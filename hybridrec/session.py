@@ -2,7 +2,7 @@
 
 Jobs that cut lineage or write intermediate tables use the shared folder named
 by ``spark.checkpoint.dir``.  On a cluster that setting points at shared
-storage; when it is unset (a laptop or a test), a private folder is created
+storage; when it is unset in local mode, a private folder is created
 and registered as the checkpoint folder of this session.
 """
 
@@ -48,6 +48,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="hybridrec-ckpt-")
         spark.conf.set(CHECKPOINT_CONF, configured)
     sc.setCheckpointDir(configured)

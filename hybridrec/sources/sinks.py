@@ -2,25 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RULE = "=" * 50
 
 
-def write_table(df: DataFrame, path: str, partition_by=None) -> DataFrame:
-    """Overwrite the Parquet table at ``path`` and return it read back.
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the newest version of the table at ``path`` and return it read back.
 
-    Reading back cuts the lineage: later stages start from the stored files,
-    so a lost executor never forces a rerun of the upstream job.
+    Versions are subfolders that count once complete, so a failed write leaves the table as it
+    was and results of earlier runs stay readable.  ``read_table`` gives the newest one.
     """
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-    # The schema is known: reading it back needs no footer scan.
-    reader = df.sparkSession.read
-    return (reader.parquet(path) if partition_by else reader.schema(df.schema).parquet(path))
+    from hybridrec.plans.versions import mark_complete, next_version_path
+    spark = df.sparkSession
+    target = next_version_path(spark, path)
+    df.write.mode("overwrite").parquet(target)
+    mark_complete(spark, target)
+    return spark.read.schema(df.schema).parquet(target)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of a table written by ``write_table``."""
+    from hybridrec.plans.versions import latest_version
+    newest = latest_version(spark, path)
+    if newest is None:
+        raise FileNotFoundError(path)
+    return spark.read.parquet(newest)
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:

@@ -101,36 +101,6 @@ def test_whole_job_runs_and_writes_a_report(spark, small_dir, scratch):
     assert spark.read.text(f"{out}/report").count() > 0
 
 
-class _StubSession:
-    """A stand-in encoder: the hidden state of token t at position i is (id, i, mask)."""
-
-    class _Input:
-        def __init__(self, name):
-            self.name = name
-
-    def get_inputs(self):
-        return [self._Input("input_ids"), self._Input("attention_mask")]
-
-    def run(self, _outputs, feeds):
-        ids, mask = feeds["input_ids"], feeds["attention_mask"]
-        pos = np.broadcast_to(np.arange(ids.shape[1]), ids.shape)
-        return [np.stack([ids, pos, mask], axis=-1).astype(np.float32)]
-
-
-def test_encoder_keeps_the_first_token_of_each_text():
-    from tokenizers import Tokenizer, models, pre_tokenizers, processors
-    vocab = {"[UNK]": 0, "[CLS]": 1, "[PAD]": 2, "red": 3, "shoe": 4, "blue": 5}
-    tok = Tokenizer(models.WordLevel(vocab, unk_token="[UNK]"))
-    tok.pre_tokenizer = pre_tokenizers.Whitespace()
-    tok.post_processor = processors.TemplateProcessing(single="[CLS] $A", special_tokens=[("[CLS]", 1)])
-    tok.enable_padding(pad_id=2, pad_token="[PAD]")
-    tok.enable_truncation(4)
-    out = encoder.encode_batch(["red shoe", "blue", "red red red red red"], tok, _StubSession())
-    # One vector per text, taken at position 0 (the CLS token), unmasked.
-    assert out.shape == (3, 3)
-    assert out[:, 0].tolist() == [1, 1, 1] and out[:, 1].tolist() == [0, 0, 0] and out[:, 2].tolist() == [1, 1, 1]
-
-
 def test_rating_signal_alone(spark, small_dir):
     """With neither content nor neural signal the blend is 0.3 x the rating signal."""
     from hybridrec.operators import hybrid as hy
@@ -149,3 +119,19 @@ def test_rating_signal_alone(spark, small_dir):
         rows.sort()
         assert [k for k, _, _ in rows] == list(range(1, len(rows) + 1))
         assert [(-s, p) for _, s, p in rows] == sorted((-s, p) for _, s, p in rows)
+
+
+def test_content_signal_works_for_wide_vectors(spark, small_dir, scratch):
+    products = jobs.product_catalog(spark, small_dir).select("product_id")
+    wide = products.select("product_id", F.transform(F.sequence(F.lit(1), F.lit(768)), lambda i: (
+        1 + F.pmod(F.xxhash64("product_id", i), F.lit(100)) / 100).cast("float")).alias("vector"))
+    recs = jobs.recommend_hybrid(spark, small_dir, out_dir=scratch, epochs=1, vectors=wide).collect()
+    assert any(r.cb_score > 0 for r in recs)
+    with pytest.raises(ValueError):
+        jobs.vector_width(wide.unionByName(wide.withColumn("vector", F.slice("vector", 1, 64))))
+
+
+def test_a_second_run_leaves_the_first_result_readable(spark, small_dir, scratch):
+    first = jobs.top_unseen_rated(spark, small_dir, out_dir=scratch)
+    second = jobs.top_unseen_rated(spark, small_dir, out_dir=scratch)
+    assert first.count() == second.count() > 0
