@@ -31,6 +31,7 @@ from hybridrec.functions.ranking import round6
 from hybridrec.functions.vectors import dot
 from hybridrec.sources.models import NcfModel
 
+BATCHES = 2  # steps an epoch
 BETA1, BETA2, EPS = 0.9, 0.999, 1e-8
 
 
@@ -192,7 +193,7 @@ def batch_pairs(batch: DataFrame) -> DataFrame:
 
 
 def adam_step(model: NcfModel, users: DataFrame, products: DataFrame, batch: DataFrame,
-              state: AdamState, lr: float, n_rows: int | None = None, pairs: DataFrame | None = None):
+              state: AdamState, lr: float, n_rows: int | None = None):
     """One Adam step on the mean squared error of ``batch`` (user_id, product_id, label).
 
     ``users``/``products`` carry ``(id, embedding, m, v)``.  Returns the new
@@ -208,9 +209,7 @@ def adam_step(model: NcfModel, users: DataFrame, products: DataFrame, batch: Dat
     t = state.step + 1
     cur = NcfModel(users.select("id", "embedding"), products.select("id", "embedding"),
                    model.w_user, model.w_product, model.bias)
-    if pairs is None:
-        pairs = batch_pairs(batch)
-    scored = (pairs.join(user_terms(cur), "user_id").join(product_terms(cur), "product_id")
+    scored = (batch_pairs(batch).join(user_terms(cur), "user_id").join(product_terms(cur), "product_id")
               .withColumn("p", sigmoid_score(cur)))
     grads = scored.select(
         "user_id", "product_id",
@@ -243,39 +242,31 @@ def adam_step(model: NcfModel, users: DataFrame, products: DataFrame, batch: Dat
     return new_model, new_users, new_products, AdamState(width, t, hm, hv), loss
 
 
-def train(model: NcfModel, labels: DataFrame, epochs: int, lr: float, batch_rows: int,
-          seed: int = 42):
-    """Mini-batch Adam over ``epochs``; returns (model, [(epoch, mean loss)]).
+def batch_number(epoch: int, batches: int, seed: int = 42):
+    """The batch of each ``review_id`` in an epoch, by a seeded hash."""
+    return F.pmod(F.xxhash64(F.lit(seed), F.lit(epoch), F.col("review_id")), F.lit(batches))
 
-    Batches are reshuffled each epoch by a seeded hash of (epoch, review_id);
-    the epoch loss is the row-weighted mean of batch losses taken before each
-    update.  ``labels``: review_id, user_id, product_id, label.
+
+def train(model: NcfModel, labels: DataFrame, epochs: int, lr: float, batches: int = BATCHES, seed: int = 42):
+    """Adam over ``epochs`` of ``batches`` steps each; returns (model, [(epoch, mean loss)]).
+
+    Batches are reshuffled each epoch.  Their number does not depend on the data, so larger data
+    make larger steps, not more of them.  The epoch loss is the row-weighted mean of batch losses
+    taken before each update.  ``labels``: review_id, user_id, product_id, label.
     """
     width = len(model.w_user)
     users = _with_moments(model.users, width).checkpoint(eager=True)
     products = _with_moments(model.products, width).checkpoint(eager=True)
-    n = labels.count()
-    n_batches = max(1, math.ceil(n / batch_rows))
     state = AdamState(width)
     history = []
-    # With one batch per epoch the batch is the same every step: reduce it once.
-    whole = batch_pairs(labels).checkpoint(eager=True) if n_batches == 1 else None
     for epoch in range(1, epochs + 1):
-        if n_batches == 1:
-            batches = [labels]
-        else:
-            b = F.pmod(F.xxhash64(F.lit(seed), F.lit(epoch), F.col("review_id")), F.lit(n_batches))
-            tagged = labels.withColumn("_batch", b)
-            batches = [tagged.filter(F.col("_batch") == i).drop("_batch") for i in range(n_batches)]
-        total, rows = 0.0, 0
-        for batch in batches:
-            size = n if n_batches == 1 else batch.count()
-            model, users, products, state, loss = adam_step(model, users, products, batch, state, lr, size,
-                                                            pairs=whole)
-            if loss is not None:
-                total += loss * size
-                rows += size
-        history.append((epoch, total / rows if rows else None))
+        number = batch_number(epoch, batches, seed)
+        sizes = dict(labels.groupBy(number).count().collect())
+        total = 0.0
+        for i, size in sorted(sizes.items()):
+            model, users, products, state, loss = adam_step(model, users, products, labels.where(number == i), state, lr, size)
+            total += loss * size
+        history.append((epoch, total / sum(sizes.values()) if sizes else None))
     return model, history
 
 

@@ -248,7 +248,7 @@ def _merge_ranked(cand: DataFrame, k: int) -> DataFrame:
 
 def approx_top_k_cosine(anchors: DataFrame, items: DataFrame, k: int, width: int = VECTOR_WIDTH,
                         target_recall: float = 0.95, bucket_rows: int = 1024,
-                        max_tables: int = 32, sample_anchors: int = 256,
+                        sample_anchors: int = 256,
                         block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Approximate top-k by cosine: random-hyperplane buckets with a recall check.
 
@@ -256,17 +256,14 @@ def approx_top_k_cosine(anchors: DataFrame, items: DataFrame, k: int, width: int
     independent tables; each anchor is compared exactly with the items of its
     bucket in every table, and the candidates are merged.  The number of
     tables is doubled until the recall measured on a seeded sample of anchors
-    (against the exact search for that sample) reaches ``target_recall``.
+    (against the exact search for that sample) reaches ``target_recall``; each
+    doubling uses one hyperplane less, so its buckets are wider.
     Anchors with zero vectors, and anchors left with fewer than ``k``
     neighbours, are answered by the exact search, so every anchor with at
-    least ``k`` other items gets ``k`` rows.  Scores are exact cosines.  When
-    buckets would hold most of the items anyway, the exact search is used.
+    least ``k`` other items gets ``k`` rows.  Scores are exact cosines.
     """
     n_items = items.count()
-    bits = int(math.floor(math.log2(max(1, n_items) / bucket_rows))) if n_items > bucket_rows else 0
-    if bits < 1:
-        return top_k_cosine(anchors, items, k, width, block_rows)
-    bits = min(bits, 20)
+    bits = min(max(int(math.log2(max(1, n_items) / bucket_rows)), 1), 20)
 
     from hybridrec.functions.hashing import seeded_md5
     sample = anchors.withColumn("_h", seeded_md5("id")).orderBy("_h").limit(sample_anchors).drop("_h")
@@ -291,9 +288,7 @@ def approx_top_k_cosine(anchors: DataFrame, items: DataFrame, k: int, width: int
         recall = found / n_truth if n_truth else 1.0
         if recall >= target_recall:
             break
-        if tables * 2 > max_tables:
-            return top_k_cosine(anchors, items, k, width, block_rows)
-        step = tables
+        step, bits = tables, max(bits - 1, 1)
 
     need = min(k, max(0, n_items - 1))
     got = ranked.groupBy("anchor_id").agg(F.count(F.lit(1)).alias("_got"))

@@ -15,26 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hybridrec.operators import catalog as cat
+from hybridrec.operators import collaborative as cf
 from hybridrec.operators.hybrid import POOL_SIZE, popular_pool
+from hybridrec.operators.similarity import usable_vectors
 from hybridrec.plans.prepare import PreparedData, prepare, store
 from hybridrec.session import ensure_checkpoint_dir, table_path
 from hybridrec.sources import models as src
 from hybridrec.sources.feed import read_review_feed
 
 
-_PREPARED: dict = {}
-_DERIVED: dict = {}
-
-
-def _file_version(spark: SparkSession, path: str):
-    """(length, modification time) of a file or folder, to notice a changed feed."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    summary = fs.getContentSummary(p)
-    return summary.getLength(), fs.getFileStatus(p).getModificationTime()
-
-
 class Inputs:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -50,18 +39,8 @@ class Inputs:
 
     @cached_property
     def prepared(self) -> PreparedData:
-        """Clean rows and split, built once per session and feed version.
-
-        The stored tables live in the session's shared work area; a later job
-        in the same session over an unchanged feed reads them instead of
-        repeating the preparation.
-        """
-        key = (self.spark.sparkContext.applicationId, self.path("review_feed"), _file_version(self.spark, self.path("review_feed")))
-        cached = _PREPARED.get(key)
-        if cached is None:
-            cached = prepare(self.feed)
-            _PREPARED[key] = cached
-        return cached
+        """Clean rows and split."""
+        return prepare(self.feed)
 
     @property
     def train(self) -> DataFrame:
@@ -71,60 +50,39 @@ class Inputs:
     def test(self) -> DataFrame:
         return self.prepared.test
 
-    def _memo(self, name: str, build, *tables: str):
-        """Build a derived table once per session and version of its source tables."""
-        versions = tuple(_file_version(self.spark, self.path(t)) for t in tables)
-        key = (self.spark.sparkContext.applicationId, self.data_dir, name, versions)
-        if key not in _DERIVED:
-            _DERIVED[key] = build()
-        return _DERIVED[key]
-
     @cached_property
     def catalog(self) -> DataFrame:
-        return self._memo("catalog", lambda: store(self.prepared.catalog, "catalog"), "review_feed")
+        return store(self.prepared.catalog, "catalog")
 
     @cached_property
     def interactions(self) -> DataFrame:
-        return self._memo("interactions", lambda: store(self.prepared.interactions, "interactions"),
-                          "review_feed")
+        return store(self.prepared.interactions, "interactions")
 
     @cached_property
     def catalog_index(self) -> DataFrame:
-        def build():
-            codes = cat.index_ids(self.catalog.select(F.col("product_id").alias("id")))
-            return store(codes.withColumnRenamed("id", "product_id"), "catalog-index")
-        return self._memo("catalog_index", build, "review_feed")
+        codes = cat.index_ids(self.catalog.select(F.col("product_id").alias("id")))
+        return store(codes.withColumnRenamed("id", "product_id"), "catalog-index")
 
     @cached_property
     def pool(self) -> list:
-        return self._memo("pool", lambda: popular_pool(self.catalog, POOL_SIZE), "review_feed")
+        return popular_pool(self.catalog, POOL_SIZE)
 
     @cached_property
     def product_vectors(self) -> DataFrame:
         """(id, vector) for every catalogue product; unusable vectors are null."""
-        from hybridrec.operators.similarity import usable_vectors
-        return self._memo("usable_vectors", lambda: store(usable_vectors(self.catalog, self.vectors),
-                                                          "product-vectors"),
-                          "review_feed", "product_vectors")
+        return store(usable_vectors(self.catalog, self.vectors), "product-vectors")
 
     @cached_property
     def cf_users(self) -> DataFrame:
-        from hybridrec.operators import collaborative as cf
-        return self._memo("cf_users", lambda: store(cf.collaborative_users(self.train, self.factors), "cf-users"),
-                          "review_feed", "user_factors")
+        return store(cf.collaborative_users(self.train, self.factors), "cf-users")
 
     @cached_property
     def neighbours(self) -> DataFrame:
-        from hybridrec.operators import collaborative as cf
-        return self._memo("neighbours", lambda: store(cf.similar_users(self.cf_users), "neighbours"),
-                          "review_feed", "user_factors")
+        return store(cf.similar_users(self.cf_users), "neighbours")
 
     @cached_property
     def cf_scores(self) -> DataFrame:
-        from hybridrec.operators import collaborative as cf
-        return self._memo("cf_scores", lambda: store(cf.neighbour_scores(self.neighbours, self.interactions),
-                                                     "cf-scores"),
-                          "review_feed", "user_factors")
+        return store(cf.neighbour_scores(self.neighbours, self.interactions), "cf-scores")
 
     @cached_property
     def requests(self) -> DataFrame:

@@ -499,21 +499,21 @@ def _labels(inp: Inputs) -> DataFrame:
 
 
 def ncf_train(spark: SparkSession, data_dir: str, epochs: int = 15, lr: float = 0.01,
-              batch_rows: int = 1_000_000) -> DataFrame:
+              batches: int = ncf_ops.BATCHES) -> DataFrame:
     """Train the neural model with mini-batch Adam and return its parameter rows."""
     inp = Inputs(spark, data_dir)
     model = ncf_ops.init_model(inp.train, width=64)
-    model, _ = ncf_ops.train(model, _labels(inp), epochs, lr, batch_rows)
+    model, _ = ncf_ops.train(model, _labels(inp), epochs, lr, batches)
     out = default_output(spark, "ncf_model")
     return write_table(ncf_ops.parameter_rows(model), out)
 
 
 def ncf_loss_history(spark: SparkSession, data_dir: str, epochs: int = 15, lr: float = 0.01,
-                     batch_rows: int = 1_000_000) -> DataFrame:
+                     batches: int = ncf_ops.BATCHES) -> DataFrame:
     """Mean training loss per epoch from a random start."""
     inp = Inputs(spark, data_dir)
     model = ncf_ops.init_model(inp.train, width=64)
-    _, history = ncf_ops.train(model, _labels(inp), epochs, lr, batch_rows)
+    _, history = ncf_ops.train(model, _labels(inp), epochs, lr, batches)
     return spark.createDataFrame(history, "epoch int, loss double")
 
 
@@ -525,7 +525,7 @@ def ncf_train_full_batch(spark: SparkSession, data_dir: str, steps: int = 2, lr:
               .join(model.users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
               .join(model.products.select(F.col("id").alias("product_id")), "product_id", "left_semi"))
     labels = store(labels, "labels-known")
-    model, _ = ncf_ops.train(model, labels, steps, lr, batch_rows=1 << 62)
+    model, _ = ncf_ops.train(model, labels, steps, lr, batches=1)
     return ncf_ops.parameter_rows(model)
 
 
@@ -562,7 +562,7 @@ def vector_width(vectors: DataFrame) -> int:
 
 
 def recommend_hybrid(spark: SparkSession, data_dir: str, out_dir: str | None = None, epochs: int = 15,
-                     lr: float = 0.01, width: int = 64, batch_rows: int = 1_000_000,
+                     lr: float = 0.01, width: int = 64, batches: int = ncf_ops.BATCHES,
                      vectors: DataFrame | None = None) -> DataFrame:
     """The whole job: prepare, encode product texts, train the neural model,
     sample users, then anchor, candidates, blend, and write the report.
@@ -579,7 +579,7 @@ def recommend_hybrid(spark: SparkSession, data_dir: str, out_dir: str | None = N
     labels = _labels(inp)
     model = None
     if labels.limit(1).count() > 0:
-        model, history = ncf_ops.train(ncf_ops.init_model(inp.train, width=width), labels, epochs, lr, batch_rows)
+        model, history = ncf_ops.train(ncf_ops.init_model(inp.train, width=width), labels, epochs, lr, batches)
         spark.createDataFrame(history, "epoch int, loss double").write.mode("overwrite").parquet(f"{out}/loss")
         write_table(ncf_ops.parameter_rows(model), f"{out}/ncf_model")
         users = model.users.select(F.col("id").alias("user_id"))

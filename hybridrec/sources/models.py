@@ -57,3 +57,13 @@ def read_ncf_model(spark: SparkSession, user_path: str, product_path: str, head_
     h = head_rows[0]
     return NcfModel(users, products, [float(x) for x in h["w_user"]],
                     [float(x) for x in h["w_product"]], float(h["bias"]))
+
+
+def model_from_parameters(parameters: DataFrame) -> NcfModel:
+    """The model held in a table of ``(kind, id, value)`` rows, as training stores it."""
+    def side(kind: str) -> DataFrame:
+        return parameters.where(F.col("kind") == kind).select("id", F.col("value").alias("embedding"))
+    head = {r["id"]: list(r["value"]) for r in parameters.where("kind = 'head'").limit(4).collect()}
+    if set(head) != {"w_user", "w_product", "bias"}:
+        raise ValueError(f"the output layer must have w_user, w_product and bias, found {sorted(head)}")
+    return NcfModel(side("user"), side("product"), head["w_user"], head["w_product"], head["bias"][0])

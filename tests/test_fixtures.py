@@ -207,7 +207,7 @@ def test_adam_matches_numpy_model(spark):
     labels = spark.createDataFrame([(r, f"u{u}", f"i{i}", y) for r, u, i, y in pairs],
                                    "review_id string, user_id string, product_id string, label double")
     model = NcfModel(users, items, wu.tolist(), wi.tolist(), b)
-    trained, _ = ncf_ops.train(model, labels, epochs=2, lr=0.05, batch_rows=1 << 30)
+    trained, _ = ncf_ops.train(model, labels, epochs=2, lr=0.05, batches=1)
 
     params = [U.copy(), V.copy(), wu.copy(), wi.copy(), np.array([b])]
     m = [np.zeros_like(x) for x in params]

@@ -2,45 +2,75 @@
 
 import numpy as np
 
+from hybridrec.operators import ncf
 from hybridrec.plans import jobs, reference_sql
+from hybridrec.sources.models import model_from_parameters
+from hybridrec.sources.sinks import read_table, write_table
 from tests.oracle import duck
 
 
-def test_two_full_batch_adam_steps(spark, small_dir):
-    con = duck(small_dir)
-    labels = con.execute(reference_sql.SCALE_RATINGS_SQL).df()
-    U = {r.user_id: np.array(r.embedding, float) for r in con.execute("SELECT * FROM ncf_user_emb").df().itertuples()}
-    V = {r.product_id: np.array(r.embedding, float) for r in con.execute("SELECT * FROM ncf_product_emb").df().itertuples()}
-    head = con.execute("SELECT * FROM ncf_head").df().iloc[0]
-    wu, wi, b = np.array(head.w_user, float), np.array(head.w_product, float), np.array([float(head.bias)])
-    rows = [(r.user_id, r.product_id, r.label) for r in labels.itertuples() if r.user_id in U and r.product_id in V]
-    params = {("user", k): v.copy() for k, v in U.items()}
-    params.update({("product", k): v.copy() for k, v in V.items()})
-    params.update({("head", "w_user"): wu, ("head", "w_product"): wi, ("head", "bias"): b})
+def adam(params, steps, lr):
+    """Parameters after one Adam step for each list of (user, product, label) rows."""
+    params = {k: np.array(v, float) for k, v in params.items()}
     m = {k: np.zeros_like(v) for k, v in params.items()}
     s = {k: np.zeros_like(v) for k, v in params.items()}
-    for t in (1, 2):
+    wu, wi, bias = (("head", name) for name in ("w_user", "w_product", "bias"))
+    for t, rows in enumerate(steps, 1):
         g = {k: np.zeros_like(v) for k, v in params.items()}
         for u, i, y in rows:
-            z = params[("head", "w_user")] @ params[("user", u)] + params[("head", "w_product")] @ params[("product", i)] \
-                + params[("head", "bias")][0]
-            p = 1 / (1 + np.exp(-z))
+            p = 1 / (1 + np.exp(-(params[wu] @ params[("user", u)] + params[wi] @ params[("product", i)] + params[bias][0])))
             c = 2 * (p - y) * p * (1 - p) / len(rows)
-            g[("user", u)] += c * params[("head", "w_user")]
-            g[("product", i)] += c * params[("head", "w_product")]
-            g[("head", "w_user")] += c * params[("user", u)]
-            g[("head", "w_product")] += c * params[("product", i)]
-            g[("head", "bias")] += c
+            g[("user", u)] += c * params[wu]
+            g[("product", i)] += c * params[wi]
+            g[wu] += c * params[("user", u)]
+            g[wi] += c * params[("product", i)]
+            g[bias] += c
         for k in params:
             m[k] = 0.9 * m[k] + 0.1 * g[k]
             s[k] = 0.999 * s[k] + 0.001 * g[k] ** 2
-            params[k] = params[k] - 5e-4 * (m[k] / (1 - 0.9 ** t)) / (np.sqrt(s[k] / (1 - 0.999 ** t)) + 1e-8)
-    got = {(r["kind"], r["id"]): np.array(r["value"]) for r in jobs.ncf_train_full_batch(spark, small_dir).collect()}
-    assert set(got) == set(params)
-    for k, v in params.items():
+            params[k] = params[k] - lr * (m[k] / (1 - 0.9 ** t)) / (np.sqrt(s[k] / (1 - 0.999 ** t)) + 1e-8)
+    return params
+
+
+def assert_parameters(rows, want):
+    got = {(r["kind"], r["id"]): np.array(r["value"]) for r in rows}
+    assert set(got) == set(want)
+    for k, v in want.items():
         np.testing.assert_allclose(got[k], v, rtol=1e-9, atol=1e-12)
 
 
+def test_two_full_batch_adam_steps(spark, small_dir):
+    con = duck(small_dir)
+    labels = con.execute(reference_sql.SCALE_RATINGS_SQL).df()
+    params = {("user", r.user_id): r.embedding for r in con.execute("SELECT * FROM ncf_user_emb").df().itertuples()}
+    params |= {("product", r.product_id): r.embedding for r in con.execute("SELECT * FROM ncf_product_emb").df().itertuples()}
+    rows = [(r.user_id, r.product_id, r.label) for r in labels.itertuples() if ("user", r.user_id) in params and ("product", r.product_id) in params]
+    head = con.execute("SELECT * FROM ncf_head").df().iloc[0]
+    params |= {("head", "w_user"): head.w_user, ("head", "w_product"): head.w_product, ("head", "bias"): [head.bias]}
+    assert_parameters(jobs.ncf_train_full_batch(spark, small_dir).collect(), adam(params, [rows, rows], 5e-4))
+
+
+def test_several_batches_then_store_load_and_score(spark, tmp_path):
+    rows = [(f"r{i}", f"u{i % 5}", f"p{i % 7}", i % 3 / 2) for i in range(60)]
+    labels = spark.createDataFrame(rows, "review_id string, user_id string, product_id string, label double")
+    start = ncf.init_model(labels, width=4)
+    params = {(r["kind"], r["id"]): r["value"] for r in ncf.parameter_rows(start).collect()}
+    steps = []
+    for epoch in (1, 2):
+        tagged = labels.withColumn("batch", ncf.batch_number(epoch, 3)).collect()
+        steps += [[(r.user_id, r.product_id, r.label) for r in tagged if r.batch == b] for b in range(3)]
+    assert all(steps)
+    want = adam(params, steps, 0.01)
+    trained, history = ncf.train(start, labels, 2, 0.01, batches=3)
+    assert [epoch for epoch, _ in history] == [1, 2]
+    write_table(ncf.parameter_rows(trained), str(tmp_path / "model"))
+    stored = read_table(spark, str(tmp_path / "model"))
+    assert_parameters(stored.collect(), want)
+    for r in ncf.score_pairs(labels.select("user_id", "product_id").distinct(), model_from_parameters(stored)).collect():
+        z = want["head", "w_user"] @ want["user", r.user_id] + want["head", "w_product"] @ want["product", r.product_id] + want["head", "bias"][0]
+        assert abs(r.ncf_score - 1 / (1 + np.exp(-z))) < 1e-9
+
+
 def test_svd_spectrum_matches_dense_svd(spark, small_dir):
     inter = duck(small_dir).execute(reference_sql.INTERACTION_MATRIX_SQL).df()
     users = {u: i for i, u in enumerate(sorted(inter.user_id.unique()))}
