@@ -31,7 +31,7 @@ from hybridrec.functions.ranking import round6
 from hybridrec.functions.vectors import dot
 from hybridrec.sources.models import NcfModel
 
-BATCHES = 2  # steps an epoch
+BATCHES = 1  # steps an epoch
 BETA1, BETA2, EPS = 0.9, 0.999, 1e-8
 
 
