@@ -27,9 +27,11 @@ def collaborative_users(train: DataFrame, factors: DataFrame) -> DataFrame:
                                                  F.col("factors").cast("array<double>").alias("vector"))
 
 
-def similar_users(cf_users: DataFrame, k: int = NEIGHBOURS, width: int = FACTOR_WIDTH) -> DataFrame:
-    """The ``k`` most similar other users of every collaborative user."""
-    top = top_k_cosine(cf_users, cf_users, k, width=width)
+def similar_users(cf_users: DataFrame, k: int = NEIGHBOURS, width: int = FACTOR_WIDTH,
+                  asking: DataFrame | None = None) -> DataFrame:
+    """The ``k`` most similar other users of every collaborative user, or of those in ``asking(user_id)``."""
+    anchors = cf_users if asking is None else cf_users.join(asking, cf_users["id"] == asking["user_id"], "left_semi")
+    top = top_k_cosine(anchors, cf_users, k, width=width)
     return top.select(F.col("anchor_id").alias("user_id"), "rank",
                       F.col("item_id").alias("neighbour_id"), F.col("score").alias("similarity"))
 

@@ -79,6 +79,12 @@ def generate_candidates(users: DataFrame, train: DataFrame, pool: list,
     return sample.join(seen, ["user_id", "product_id"], "left_anti")
 
 
+def counted_candidates(users: DataFrame, train: DataFrame, pool: list) -> DataFrame:
+    """Candidates with ``m``, the number of the user's candidates."""
+    each = Window.partitionBy("user_id")
+    return generate_candidates(users, train, pool).withColumn("m", F.count(F.lit(1)).over(each))
+
+
 def pool_frame(spark, pool: list) -> DataFrame:
     """The bounded pool as a small DataFrame (product_id, avg_rating)."""
     return spark.createDataFrame(pool, "product_id string, avg_rating double")
@@ -190,10 +196,7 @@ def score_and_rerank(requests: DataFrame, train: DataFrame, catalog: DataFrame,
         key, "user_id", "anchor_product_id",
         F.coalesce(F.col("top_n"), F.lit(default_top_n)).alias("n"))
     users = req.select("user_id").distinct()
-    cands = generate_candidates(users, train, pool)
-    m = cands.groupBy("user_id").agg(F.count(F.lit(1)).alias("m"))
-    rows = req.join(cands, "user_id").join(m, "user_id")
-    rows = rating_score(rows, pool, key)
+    rows = rating_score(req.join(counted_candidates(users, train, pool), "user_id"), pool, key)
     if content_mode != "none":
         anchors = anchor_product(users, train, pool)
         rows = rows.join(anchors.select("user_id", F.col("anchor_id").alias("_ua")), "user_id", "left")

@@ -11,9 +11,8 @@ addition.  The output layer (``2 * width + 1`` numbers) is the only part that
 is held on the driver.
 
 Training keeps the embedding tables as DataFrames ``(id, embedding, m, v)``
-with Adam's moment estimates beside each vector.  One step reduces the batch
-to per-(user, product) sums, joins the scalar terms, aggregates the gradient
-per id, and updates every vector with ``zip_with``; the new tables are
+with Adam's moment estimates beside each vector.  One step joins the batch
+with the scalar terms, aggregates the gradient per id, and updates every vector with ``zip_with``; the new tables are
 checkpointed, so lineage never grows with the number of steps.
 """
 
@@ -31,14 +30,17 @@ from hybridrec.functions.ranking import round6
 from hybridrec.functions.vectors import dot
 from hybridrec.sources.models import NcfModel
 
-BATCHES = 1  # steps an epoch
+BATCHES = 2  # steps an epoch
 BETA1, BETA2, EPS = 0.9, 0.999, 1e-8
 
 
+def _sql_vector(values) -> str:
+    # Folded into one array literal, so plans that differ only in the weights share generated code.
+    return "array(" + ", ".join(f"double('{float(x)!r}')" for x in values) + ")"
+
+
 def _lit_vector(values) -> F.Column:
-    # One array literal (not an array of literals), so plans that differ only
-    # in the weights share generated code.
-    return F.lit([float(x) for x in values])
+    return F.expr(_sql_vector(values))
 
 
 def user_terms(model: NcfModel) -> DataFrame:
@@ -127,6 +129,7 @@ class AdamState:
     step: int = 0
     m: np.ndarray = field(default=None)
     v: np.ndarray = field(default=None)
+    rows: int = 0  # of the latest batch
 
     def __post_init__(self):
         n = 2 * self.width + 1
@@ -145,16 +148,15 @@ def _with_moments(table: DataFrame, width: int) -> DataFrame:
     return out.select("id", "embedding", "m", "v")
 
 
-def _adam_vector(param, grad, m, v, lr: float, t: int):
-    """Element-wise Adam update of array columns; returns (param, m, v) columns."""
-    c1, c2 = 1.0 - BETA1 ** t, 1.0 - BETA2 ** t
-    z = F.arrays_zip(param.alias("p"), grad.alias("g"), m.alias("m"), v.alias("v"))
-    new_m = F.transform(z, lambda e: F.lit(BETA1) * e["m"] + F.lit(1 - BETA1) * e["g"])
-    new_v = F.transform(z, lambda e: F.lit(BETA2) * e["v"] + F.lit(1 - BETA2) * e["g"] * e["g"])
-    new_p = F.transform(z, lambda e: e["p"] - F.lit(lr) * (
-        (F.lit(BETA1) * e["m"] + F.lit(1 - BETA1) * e["g"]) / F.lit(c1)) / (
-        F.sqrt((F.lit(BETA2) * e["v"] + F.lit(1 - BETA2) * e["g"] * e["g"]) / F.lit(c2)) + F.lit(EPS)))
-    return new_p, new_m, new_v
+def _adam_update(table: DataFrame, w: list, rows: int, lr: float, t: int) -> DataFrame:
+    """Adam's update of every ``(id, embedding, m, v)`` whose gradient is ``w * g / rows``."""
+    slope = f"(x * g / {rows})"
+    w = _sql_vector(w)
+    moments = table.selectExpr(
+        "id", "embedding", f"zip_with(m, {w}, (a, x) -> {BETA1}D * a + {1 - BETA1}D * {slope}) as m",
+        f"zip_with(v, {w}, (a, x) -> {BETA2}D * a + {1 - BETA2}D * {slope} * {slope}) as v")
+    change = f"zip_with(m, v, (a, b) -> {lr}D * (a / {1 - BETA1 ** t}D) / (sqrt(b / {1 - BETA2 ** t}D) + {EPS}D))"
+    return moments.selectExpr("id", f"zip_with(embedding, {change}, (p, c) -> p - c) as embedding", "m", "v")
 
 
 def _adam_numpy(p, g, m, v, lr, t):
@@ -164,82 +166,46 @@ def _adam_numpy(p, g, m, v, lr, t):
     return p, m, v
 
 
-def _with_gradients(table: DataFrame, g: DataFrame, key: str) -> DataFrame:
-    """The parameter table with each id's gradient factor ``g`` (0 when absent) and
-    summed squared error ``sq``, stored once for the head sums and the update."""
-    extra = [c for c in ("sq",) if c in g.columns]
-    joined = table.join(g.select(F.col(key).alias("id"), "g", *extra), "id", "left")
-    return joined.select("id", "embedding", "m", "v", F.coalesce("g", F.lit(0.0)).alias("g"),
-                         *[F.coalesce(c, F.lit(0.0)).alias(c) for c in extra]).checkpoint(eager=True)
-
-
-def _weighted_sums(table: DataFrame, width: int, extra=()):
-    """sum over ids of g[id] * embedding[id], plus extra sums, in one aggregation.
-
-    The ``width`` components are separate fixed-width sums, so the aggregate
-    stays a hash aggregate with map-side partial sums.
-    """
-    aggs = [F.sum(F.col("g") * F.col("embedding")[i]).alias(f"c{i}") for i in range(width)]
-    aggs += [F.sum(c).alias(c) for c in extra] + [F.sum("g").alias("_g")]
-    row = table.agg(*aggs).collect()[0]
-    vec = np.array([row[f"c{i}"] or 0.0 for i in range(width)], dtype=np.float64)
-    return vec, {c: (row[c] or 0.0) for c in list(extra) + ["_g"]}
-
-
-def batch_pairs(batch: DataFrame) -> DataFrame:
-    """Reduce a batch to (user_id, product_id, n, sy, syy): rows, label sum, label square sum."""
-    return batch.groupBy("user_id", "product_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("label").alias("sy"), F.sum(F.col("label") * F.col("label")).alias("syy"))
-
-
-def adam_step(model: NcfModel, users: DataFrame, products: DataFrame, batch: DataFrame,
-              state: AdamState, lr: float, n_rows: int | None = None):
+def adam_step(model: NcfModel, users: DataFrame, products: DataFrame, batch: DataFrame, state: AdamState, lr: float):
     """One Adam step on the mean squared error of ``batch`` (user_id, product_id, label).
 
     ``users``/``products`` carry ``(id, embedding, m, v)``.  Returns the new
     model, tables, state and the batch loss measured before the update.  With
-    ``p`` the prediction and ``y`` the label, a row's gradient factor is
-    ``g = 2 (p - y) p (1 - p) / B``; rows of one (user, product) pair share
-    ``p``, so the batch is first reduced to per-pair counts and label sums.
+    ``p`` the prediction and ``y`` the label, a row adds ``2 (p - y) p (1 - p)``
+    to the slope of its user and of its product.  Both parameter tables meet
+    their slopes in one stored table, which serves the sums for the output
+    layer and the update.  An empty batch changes nothing and has no loss.
     """
     width = state.width
-    n_rows = batch.count() if n_rows is None else n_rows
-    if n_rows == 0:
+    current = NcfModel(users.select("id", "embedding"), products.select("id", "embedding"),
+                       model.w_user, model.w_product, model.bias)
+    slopes = (batch.join(user_terms(current), "user_id").join(product_terms(current), "product_id")
+              .withColumn("p", sigmoid_score(current))
+              .selectExpr("explode(array(struct('user' as kind, user_id as id), struct('product' as kind, product_id as id))) as at",
+                          "2 * (p - label) * p * (1 - p) as g", "(p - label) * (p - label) as sq")
+              .groupBy(F.col("at.kind").alias("kind"), F.col("at.id").alias("id"))
+              .agg(F.sum("g").alias("g"), F.sum("sq").alias("sq"), F.count(F.lit(1)).alias("n")))
+    parameters = users.withColumn("kind", F.lit("user")).unionByName(products.withColumn("kind", F.lit("product")))
+    met = parameters.join(slopes, ["kind", "id"], "left").fillna(0, ["g", "sq", "n"]).checkpoint(eager=True)
+
+    # Fixed-width sums, so the aggregate has map-side partial sums and two result rows.
+    components = ", ".join(f"sum(g * embedding[{i}]) as c{i}" for i in range(width))
+    totals = met.sparkSession.sql(f"select kind, sum(n) as n, sum(sq) as sq, sum(g) as g, {components} from {{met}} group by kind", met=met)
+    sums = {r["kind"]: r for r in totals.collect()}
+    rows = sums["user"]["n"] if "user" in sums else 0
+    if not rows:
         return model, users, products, state, None
     t = state.step + 1
-    cur = NcfModel(users.select("id", "embedding"), products.select("id", "embedding"),
-                   model.w_user, model.w_product, model.bias)
-    scored = (batch_pairs(batch).join(user_terms(cur), "user_id").join(product_terms(cur), "product_id")
-              .withColumn("p", sigmoid_score(cur)))
-    grads = scored.select(
-        "user_id", "product_id",
-        (F.lit(2.0) * F.col("p") * (F.lit(1.0) - F.col("p")) * (F.col("n") * F.col("p") - F.col("sy"))
-         / F.lit(float(n_rows))).alias("g"),
-        (F.col("n") * F.col("p") * F.col("p") - F.lit(2.0) * F.col("p") * F.col("sy") + F.col("syy")).alias("sq"),
-    ).checkpoint(eager=True)
-    g_user = grads.groupBy("user_id").agg(F.sum("g").alias("g"), F.sum("sq").alias("sq"))
-    g_prod = grads.groupBy("product_id").agg(F.sum("g").alias("g"))
-    ju = _with_gradients(users, g_user, "user_id")
-    jp = _with_gradients(products, g_prod, "product_id")
-    grad_w_user, tot = _weighted_sums(ju, width, extra=("sq",))
-    grad_w_product, _ = _weighted_sums(jp, width)
-    loss = float(tot["sq"]) / n_rows
-    grad_bias = float(tot["_g"])
-
-    def update(joined: DataFrame, w: list) -> DataFrame:
-        # A narrow projection of the stored join: lineage stays one step long.
-        grad = F.transform(_lit_vector(w), lambda x: x * F.col("g"))
-        p, m, v = _adam_vector(F.col("embedding"), grad, F.col("m"), F.col("v"), lr, t)
-        return joined.select("id", p.alias("embedding"), m.alias("m"), v.alias("v"))
-
-    new_users = update(ju, model.w_user)
-    new_products = update(jp, model.w_product)
-    head = np.concatenate([np.asarray(model.w_user), np.asarray(model.w_product), [model.bias]])
-    grad_head = np.concatenate([grad_w_user, grad_w_product, [grad_bias]])
-    head, hm, hv = _adam_numpy(head, grad_head, state.m, state.v, lr, t)
+
+    # Narrow projections of the stored table: lineage stays one step long.
+    new_users, new_products = (_adam_update(met.where(F.col("kind") == kind), w, rows, lr, t)
+                               for kind, w in (("user", model.w_user), ("product", model.w_product)))
+    head = np.concatenate([model.w_user, model.w_product, [model.bias]])
+    slope = np.array([sums[kind][f"c{i}"] for kind in ("user", "product") for i in range(width)] + [sums["user"]["g"]]) / rows
+    head, hm, hv = _adam_numpy(head, slope, state.m, state.v, lr, t)
     new_model = NcfModel(new_users.select("id", "embedding"), new_products.select("id", "embedding"),
                          list(head[:width]), list(head[width:2 * width]), float(head[-1]))
-    return new_model, new_users, new_products, AdamState(width, t, hm, hv), loss
+    return new_model, new_users, new_products, AdamState(width, t, hm, hv, rows), sums["user"]["sq"] / rows
 
 
 def batch_number(epoch: int, batches: int, seed: int = 42):
@@ -261,12 +227,13 @@ def train(model: NcfModel, labels: DataFrame, epochs: int, lr: float, batches: i
     history = []
     for epoch in range(1, epochs + 1):
         number = batch_number(epoch, batches, seed)
-        sizes = dict(labels.groupBy(number).count().collect())
-        total = 0.0
-        for i, size in sorted(sizes.items()):
-            model, users, products, state, loss = adam_step(model, users, products, labels.where(number == i), state, lr, size)
-            total += loss * size
-        history.append((epoch, total / sum(sizes.values()) if sizes else None))
+        total, rows = 0.0, 0
+        for i in range(batches):
+            model, users, products, state, loss = adam_step(model, users, products, labels.where(number == i), state, lr)
+            if loss is not None:
+                total += loss * state.rows
+                rows += state.rows
+        history.append((epoch, total / rows if rows else None))
     return model, history
 
 

@@ -25,9 +25,12 @@ from hybridrec.sources.feed import read_review_feed
 
 
 class Inputs:
-    def __init__(self, spark: SparkSession, data_dir: str):
+    """``texts`` keeps the review texts in the training rows, for jobs that read them."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, texts: bool = False):
         self.spark = spark
         self.data_dir = data_dir
+        self.texts = texts
         ensure_checkpoint_dir(spark)
 
     def path(self, name: str) -> str:
@@ -40,7 +43,7 @@ class Inputs:
     @cached_property
     def prepared(self) -> PreparedData:
         """Clean rows and split."""
-        return prepare(self.feed)
+        return prepare(self.feed, texts=self.texts)
 
     @property
     def train(self) -> DataFrame:

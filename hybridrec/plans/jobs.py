@@ -27,6 +27,7 @@ from hybridrec.sources.sinks import write_table
 
 CONTENT_TOP_N = 5
 CF_TOP_N = 5
+DETAILS = ("product_name", "category")
 
 
 # ---------------------------------------------------------------- cleaning and preparation
@@ -47,7 +48,7 @@ def parse_rating_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _clean_stored(inp: Inputs) -> DataFrame:
-    return store(cleaning.clean_reviews(inp.feed), "clean")
+    return store(cleaning.clean_reviews(inp.feed).drop("review_content", "product_name", "category"), "clean")
 
 
 def split_random(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +86,7 @@ def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each catalogue product's joined review texts followed by its category."""
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, texts=True)
     return cat.product_text(inp.train, inp.catalog)
 
 
@@ -192,9 +193,8 @@ def candidate_content_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def _request_candidates(inp: Inputs) -> DataFrame:
     req = inp.requests.filter(F.col("user_id").isNotNull())
     users = req.select("user_id").distinct()
-    cands = hy.generate_candidates(users, inp.train, inp.pool)
-    m = cands.groupBy("user_id").agg(F.count(F.lit(1)).alias("m"))
-    return req.select("request_id", "user_id", "anchor_product_id", "top_n").join(cands, "user_id").join(m, "user_id")
+    cands = hy.counted_candidates(users, inp.train, inp.pool)
+    return store(req.select("request_id", "user_id", "anchor_product_id", "top_n").join(cands, "user_id"), "request-candidates")
 
 
 # ---------------------------------------------------------------- candidates and re-ranking
@@ -274,14 +274,14 @@ def top_unseen_rated(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return write_table(ranked, out_dir or default_output(spark, "top_unseen_rated"))
 
 
-def _hybrid_for_users(inp: Inputs, users: DataFrame) -> DataFrame:
+def _hybrid_for_users(inp: Inputs, users: DataFrame, details: tuple = ()) -> DataFrame:
     req = users.select(F.col("user_id").alias("_key"), "user_id",
                        F.lit(None).cast("string").alias("anchor_product_id"),
                        F.lit(hy.DEFAULT_TOP_N).alias("top_n"))
     ranked = hy.score_and_rerank(req, inp.train, inp.catalog, inp.pool, inp.vectors, inp.ncf_model,
                                  key="_key", usable=inp.product_vectors)
     return ranked.select("user_id", "rank", "anchor_id", "product_id", "score", "cb_score",
-                         "rating_score", "ncf_score")
+                         "rating_score", "ncf_score", *details)
 
 
 def recommend_hybrid_given(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -340,11 +340,11 @@ def recommend_sampled_users(spark: SparkSession, data_dir: str, out_dir: str | N
     from hybridrec.sources.sinks import write_report
     inp = Inputs(spark, data_dir)
     users = _sample_users(inp).select("user_id")
-    result = _hybrid_for_users(inp, users).checkpoint(eager=True)
+    result = _hybrid_for_users(inp, users, DETAILS).checkpoint(eager=True)
     anchors = result.select("user_id", "anchor_id").distinct()
     anchors = users.join(anchors, "user_id", "left")
     write_report(result, anchors, out_dir or default_output(spark, "recommendations_report"))
-    return result
+    return result.drop(*DETAILS)
 
 
 def write_recommendations_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -352,7 +352,7 @@ def write_recommendations_report(spark: SparkSession, data_dir: str, out_dir: st
     from hybridrec.sources.sinks import write_report
     inp = Inputs(spark, data_dir)
     users = _sample_users(inp).select("user_id")
-    result = _hybrid_for_users(inp, users).checkpoint(eager=True)
+    result = _hybrid_for_users(inp, users, DETAILS).checkpoint(eager=True)
     anchors = users.join(result.select("user_id", "anchor_id").distinct(), "user_id", "left")
     return write_report(result, anchors, out_dir or default_output(spark, "recommendations_report"))
 
@@ -406,11 +406,12 @@ def _cf_answer(inp: Inputs, requests: DataFrame, neighbours: DataFrame, key: str
 def recommend_collaborative(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unrated catalogue products the user's neighbours rated highest, per request."""
     inp = Inputs(spark, data_dir)
-    users, neighbours = _cf_inputs(inp)
+    users = inp.cf_users
+    neighbours = store(cf.similar_users(users, asking=inp.requesting_users()), "neighbours")
     req = (inp.requests.filter(F.col("user_id").isNotNull())
            .join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
            .select("request_id", "user_id", F.coalesce("top_n", F.lit(CF_TOP_N)).alias("n")))
-    ranked = _cf_answer(inp, req, neighbours, "request_id", inp.cf_scores)
+    ranked = _cf_answer(inp, req, neighbours, "request_id")
     return ranked.join(inp.catalog.select("product_id", "product_name", "category"), "product_id").select(
         "request_id", "rank", "user_id", "product_id", "cf_score", "product_name", "category")
 
@@ -459,7 +460,7 @@ def recommend_collaborative_svd(spark: SparkSession, data_dir: str) -> DataFrame
     model = _svd(inp)
     factors = store(svd_ops.user_factors(inp.interactions, model), "svd-factors")
     users = store(factors.select(F.col("user_id").alias("id"), F.col("factors").alias("vector")), "svd-users")
-    neighbours = store(cf.similar_users(users, width=model.rank), "svd-neighbours")
+    neighbours = store(cf.similar_users(users, width=model.rank, asking=inp.requesting_users()), "svd-neighbours")
     req = (inp.requests.filter(F.col("user_id").isNotNull())
            .join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
            .select("request_id", "user_id", F.coalesce("top_n", F.lit(CF_TOP_N)).alias("n")))
@@ -550,7 +551,7 @@ def _encode(inp: Inputs) -> DataFrame:
 
 def embed_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text vectors of every catalogue product, from a hashed bag of the words of all its reviews."""
-    return _encode(Inputs(spark, data_dir))
+    return _encode(Inputs(spark, data_dir, texts=True))
 
 
 def vector_width(vectors: DataFrame) -> int:
@@ -573,7 +574,7 @@ def recommend_hybrid(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     from hybridrec.functions.hashing import seeded_md5
     from hybridrec.sources.sinks import write_report
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, texts=vectors is None)
     out = (out_dir or default_output(spark, "recommend_hybrid")).rstrip("/")
     vectors = store(_encode(inp), "embedded") if vectors is None else vectors
     labels = _labels(inp)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hybridrec.operators import catalog as cat
@@ -69,15 +69,16 @@ def split_prepared(clean: DataFrame, rule: str = "auto", fraction: float = 0.2)
     return PreparedData(store(rows, "split"), rule == "stratified", n_users)
 
 
-def prepare(feed: DataFrame, rule: str = "auto", with_rejects: bool = False) -> PreparedData:
-    """Clean, store and split the feed."""
+def prepare(feed: DataFrame, rule: str = "auto", with_rejects: bool = False, texts: bool = True) -> PreparedData:
+    """Clean, store and split the feed; without ``texts``, review texts are neither read nor stored."""
     require_columns(feed)
     if with_rejects:
         clean, rejects = split_clean_and_rejects(feed)
         prepared = split_prepared(store(clean, "clean"), rule)
         prepared.rejects = rejects
         return prepared
-    return split_prepared(store(clean_reviews(feed), "clean"), rule)
+    clean = clean_reviews(feed)
+    return split_prepared(store(clean if texts else clean.drop("review_content"), "clean"), rule)
 
 
 def write_prepared(prepared: PreparedData, out_dir: str) -> dict:
@@ -95,8 +96,3 @@ def write_prepared(prepared: PreparedData, out_dir: str) -> dict:
     if prepared.rejects is not None:
         tables["rejects"] = write_table(prepared.rejects, f"{out}/rejects")
     return tables
-
-
-def load_prepared(spark: SparkSession, feed_path: str, rule: str = "auto") -> PreparedData:
-    from hybridrec.sources.feed import read_review_feed
-    return prepare(read_review_feed(spark, feed_path), rule)

@@ -45,16 +45,17 @@ def report_lines(recs: DataFrame, anchors: DataFrame) -> DataFrame:
     Spark expressions per user; no user's block is assembled on the driver.
     """
     fmt_row = F.format_string(
-        "%-12s %-12s %10.6f %10.6f %10.6f %10.6f", F.col("product_id"),
+        "%-12s %-12s %10.6f %10.6f %10.6f %10.6f %s [%s]", F.col("product_id"),
         F.coalesce(F.col("anchor_id"), F.lit("")), F.col("score"), F.col("cb_score"),
-        F.col("rating_score"), F.col("ncf_score"))
+        F.col("rating_score"), F.col("ncf_score"),
+        *[F.regexp_replace(F.coalesce(c, F.lit("")), r"\s+", " ") for c in ("product_name", "category")])
     body = recs.select("user_id", (F.col("rank") + F.lit(3)).alias("line_no"), fmt_row.alias("line"))
     head = anchors.select(
         "user_id",
         F.explode(F.array(
             F.struct(F.lit(0).alias("n"), F.concat(F.lit("User: "), F.col("user_id")).alias("t")),
             F.struct(F.lit(1).alias("n"), F.concat(F.lit("Anchor product: "), F.coalesce(F.col("anchor_id"), F.lit(""))).alias("t")),
-            F.struct(F.lit(2).alias("n"), F.lit("product_id   anchor_id         score   cb_score rating_score ncf_score").alias("t")),
+            F.struct(F.lit(2).alias("n"), F.lit("product_id   anchor_id         score   cb_score rating_score ncf_score name [category]").alias("t")),
             F.struct(F.lit(1000000).alias("n"), F.lit(RULE).alias("t")),
         )).alias("x"),
     ).select("user_id", F.col("x.n").alias("line_no"), F.col("x.t").alias("line"))
