@@ -29,6 +29,7 @@ from hybridrec.functions.hashing import unit_uniform
 from hybridrec.functions.ranking import round6
 from hybridrec.functions.vectors import dot
 from hybridrec.sources.models import NcfModel
+from hybridrec.sources.sinks import stage
 
 BATCHES = 2  # steps an epoch
 BETA1, BETA2, EPS = 0.9, 0.999, 1e-8
@@ -186,7 +187,7 @@ def adam_step(model: NcfModel, users: DataFrame, products: DataFrame, batch: Dat
               .groupBy(F.col("at.kind").alias("kind"), F.col("at.id").alias("id"))
               .agg(F.sum("g").alias("g"), F.sum("sq").alias("sq"), F.count(F.lit(1)).alias("n")))
     parameters = users.withColumn("kind", F.lit("user")).unionByName(products.withColumn("kind", F.lit("product")))
-    met = parameters.join(slopes, ["kind", "id"], "left").fillna(0, ["g", "sq", "n"]).checkpoint(eager=True)
+    met = stage(parameters.join(slopes, ["kind", "id"], "left").fillna(0, ["g", "sq", "n"]), "training-step")
 
     # Fixed-width sums, so the aggregate has map-side partial sums and two result rows.
     components = ", ".join(f"sum(g * embedding[{i}]) as c{i}" for i in range(width))
