@@ -90,7 +90,7 @@ def alignment_scores(text: Column, item: Column, starts: Column) -> Column:
         out = []
         for text, item, begin in zip(texts, items, starts.to_pylist()):
             words, item = (word_codes(raw, np.array([0, len(raw)]))[0] for raw in (np.frombuffer((s.as_py() or "").encode(), np.uint8) for s in (text, item)))
-            slack, best, done = max(8, len(item) // 4), 0, -1
+            slack, best, done = max(8, len(item) // 4), 0, -np.inf  # an item that lacks its first words starts before the text
             for at in sorted(begin):
                 if at > done:
                     done = at + slack // 2
