@@ -1,23 +1,24 @@
 """Benchmark decontamination: documents that hold a test item, even edited or paraphrased.
 
-Word n-grams of the test items are looked up in all documents.  Of every few neighbouring
-n-grams of an item, the one that is rarest in the corpus is a seed, so a frequent phrase brings
-no candidates while any longer unedited stretch still holds a seed.  Documents that share a seed
-are aligned with the item word by word (Smith-Waterman), and the alignment's score decides.
+All word n-grams of the test items are looked up in all documents; items shorter than an n-gram
+are looked up whole.  Documents that share an n-gram with an item are aligned with it word by
+word (Smith-Waterman), and the alignment's score decides.  A frequent phrase brings many
+candidates, but where too few of an item's words are near, no alignment is computed.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hybridrec.llm.common import BYTE_CODES, SpanHashes, documents, stored, text_slices
 from hybridrec.session import table_path
 
 NGRAM = 4
-SEED_WINDOW = 3
 THRESHOLD = 0.6
 MATCH, MISMATCH, GAP = 2, -1, -1
 FILTER_BITS = 22
@@ -36,8 +37,11 @@ def word_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return SpanHashes(BYTE_CODES[plain]).of(starts, ends), np.searchsorted(starts, offsets)
 
 
-def word_ngrams(text: Column, size: int = NGRAM, wanted: np.ndarray | None = None) -> Column:
-    """Place (in words) and hash of every n-gram of a text, or of those that the bit set ``wanted`` may hold."""
+def word_ngrams(text: Column, size: int = NGRAM, wanted: np.ndarray | None = None, once: bool = False) -> Column:
+    """Place (in words) and hash of every n-gram of a text, or of those that the bit set ``wanted`` may hold.
+
+    With ``once``, a text gives only the first place of each n-gram.
+    """
     @F.arrow_udf("array<struct<place int, gram long>>")
     def ngrams(texts: pa.Array) -> pa.Array:
         counts, places, grams = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
@@ -54,6 +58,11 @@ def word_ngrams(text: Column, size: int = NGRAM, wanted: np.ndarray | None = Non
                 keep &= (wanted[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 > 0
             at = np.flatnonzero(keep)
             document = np.searchsorted(first, at, "right") - 1
+            if once:
+                order = np.lexsort((at, found[at], document))
+                new = np.ones(len(at), bool)
+                new[1:] = (np.diff(found[at][order]) > 0) | (np.diff(document[order]) > 0)
+                at, document = at[order][new], document[order][new]
             counts.append(np.bincount(document, minlength=len(offsets) - 1))
             places.append((at - first[document]).astype(np.int32))
             grams.append(found[at].view(np.int64))
@@ -83,8 +92,12 @@ def smith_waterman(item: np.ndarray, text: np.ndarray) -> int:
     return best
 
 
-def alignment_scores(text: Column, item: Column, starts: Column) -> Column:
-    """Best alignment score of ``item`` near any of ``starts`` in ``text``, as a share of a perfect one."""
+def alignment_scores(text: Column, item: Column, starts: Column, least: float = 0.0) -> Column:
+    """Best alignment score of ``item`` near any of ``starts`` in ``text``, as a share of a perfect one.
+
+    No score exceeds the share of the item's words that are near, so places where that share is
+    below ``least`` count as 0.
+    """
     @F.arrow_udf("double")
     def score(texts: pa.Array, items: pa.Array, starts: pa.Array) -> pa.Array:
         out = []
@@ -94,7 +107,9 @@ def alignment_scores(text: Column, item: Column, starts: Column) -> Column:
             for at in sorted(begin):
                 if at > done:
                     done = at + slack // 2
-                    best = max(best, smith_waterman(item, words[max(0, at - slack):max(0, done + len(item) + slack)]))
+                    near = words[max(0, at - slack):max(0, done + len(item) + slack)]
+                    if np.isin(item, near).mean() >= least:
+                        best = max(best, smith_waterman(item, near))
             out.append(best / (MATCH * max(len(item), 1)))
         return pa.array(out, pa.float64())
 
@@ -105,20 +120,24 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = THRES
     """``(row_key, doc_id, item_id, score)`` for documents of ``docs`` that hold an item of ``benchmark``.
 
     ``score`` is the alignment score against a perfect copy; a word that is changed costs a
-    word and a half.  Items under four words are not searched, null texts hold nothing, and
-    repeated rows give repeated results.  ``row_key`` is a hash of id and text.
+    word and a half.  Items under four words must stand in a document as they are.  Null texts and
+    items without a word match nothing, and repeated rows give repeated results.  ``row_key`` is a hash of id and text.
     """
     items = benchmark.select("item_id", F.col("text").alias("item")).where("item is not null").distinct()
-    grams = stored(items.select("item_id", "item", F.explode(word_ngrams(F.col("item"))).alias("g")).select("item_id", "item", "g.*"), "benchmark-ngrams")
+    grams = items.select("item_id", "item", F.lit(NGRAM).alias("size"), F.explode(word_ngrams(F.col("item"))).alias("g"))
+    for size in range(1, NGRAM):
+        own = items.select("item_id", "item", F.lit(size).alias("size"), word_ngrams(F.col("item"), size).alias("own"))
+        grams = grams.unionByName(own.where("size(own) = 1").withColumn("g", F.col("own")[0]).drop("own"))  # these have just so many words
+    grams = stored(grams.select("item_id", "item", "size", "g.*"), "benchmark-ngrams")
     key = F.xxhash64("doc_id", "text").alias("row_key")
-    hits = stored(docs.select(key, F.explode(word_ngrams(F.col("text"), wanted=_bit_set(grams))).alias("g")).select("row_key", "g.*"), "ngram-hits")
-    seen = hits.groupBy("gram").count()
-    near = Window.partitionBy("item_id", "item").orderBy("place").rangeBetween(0, SEED_WINDOW - 1)
-    seeds = (grams.join(seen, "gram").select("item_id", "item", F.min(F.struct("count", "gram", "place")).over(near).alias("seed"))
-             .select("item_id", "item", F.col("seed.gram").alias("gram"), F.col("seed.place").alias("item_place")).distinct())
-    found = hits.join(seeds, "gram").groupBy("row_key", "item_id", "item").agg(F.collect_set(F.col("place") - F.col("item_place")).alias("starts"))
+    wanted = _bit_set(grams)
+    hits = [docs.select(key, F.explode(word_ngrams(F.col("text"), size, wanted, size < NGRAM)).alias("g")).select("row_key", "g.*")
+            for size in sorted({NGRAM} | {r["size"] for r in grams.select("size").distinct().collect()})]
+    seeds = grams.select("item_id", "item", "gram", F.col("place").alias("item_place"))
+    found = (reduce(DataFrame.unionByName, hits).join(seeds, "gram").groupBy("row_key", "item_id", "item")
+             .agg(F.collect_set(F.col("place") - F.col("item_place")).alias("starts")))
     texts = docs.select(key, "doc_id", "text").join(found, "row_key")
-    scored = texts.select("row_key", "doc_id", "item_id", alignment_scores(F.col("text"), F.col("item"), F.col("starts")).alias("score"))
+    scored = texts.select("row_key", "doc_id", "item_id", alignment_scores(F.col("text"), F.col("item"), F.col("starts"), threshold).alias("score"))
     return scored.where(F.col("score") >= threshold)
 
 
