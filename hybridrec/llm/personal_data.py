@@ -2,8 +2,9 @@
 
 Patterns find what is certain.  The field then labels every number and address-like token of a
 document together: neighbours are linked in a chain, and tokens that repeat the same number or
-mailbox are linked across any distance.  Messages passed along both kinds of links carry the
-label of a full phone number to its later short form.  Pattern matches are fixed in the field,
+mailbox are linked across any distance, each to the last one and to a certain one.  Messages
+passed along both kinds of links until they settle carry the label of a full phone number to
+all its short forms.  Pattern matches are fixed in the field,
 so it only adds spans.
 """
 
@@ -22,7 +23,8 @@ from hybridrec.llm.common import documents, hash_sample
 KINDS = ("email", "ip", "card", "phone")
 LABELS = ("none", *KINDS)
 TRAINING_DOCUMENTS = 4000
-ROUNDS = 8
+SETTLED = 1e-3  # largest change of a message, in log odds
+PATIENCE = 200
 NEARBY = 40
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -99,15 +101,23 @@ def field_nodes(text: str, certain: list[tuple[str, int, int]]) -> list[tuple[in
 
 
 def _links(nodes: list[tuple]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
-    """Pairs of neighbours, and pairs of each token with the last one that repeats it."""
+    """Pairs of neighbours, and pairs of each token with the last one that it repeats and with a certain one.
+
+    The certain one is the last before the token, or else the first after it.
+    """
     chain = [(i, i + 1) for i in range(len(nodes) - 1) if nodes[i + 1][0] - nodes[i][1] <= NEARBY]
     last: dict[str, int] = {}
-    skip = []
+    certain = {node[3]: i for i, node in reversed(list(enumerate(nodes))) if node[4]}
+    skip = set()
     for i, node in enumerate(nodes):
         if node[3] in last:
-            skip.append((last[node[3]], i))
+            skip.add((last[node[3]], i))
         last[node[3]] = i
-    return chain, skip
+        if node[4]:
+            certain[node[3]] = i
+        elif node[3] in certain:
+            skip.add((min(i, certain[node[3]]), max(i, certain[node[3]])))
+    return chain, sorted(skip)
 
 
 class SkipChainField:
@@ -139,20 +149,30 @@ class SkipChainField:
         return np.log((seen + self.prior) / (seen.sum() + 1))
 
     def posteriors(self, nodes: list[tuple], chain: list[tuple[int, int]], skip: list[tuple[int, int]]) -> np.ndarray:
-        """Label probabilities of all nodes by loopy sum-product message passing."""
-        own = np.array([self.unary(n[2]) if not n[4] else np.where(np.arange(len(LABELS)) == n[4], 0.0, -50.0) for n in nodes])
+        """Label probabilities of all nodes by loopy sum-product message passing.
+
+        Messages are passed until none changes any more.  Should they swing, steps get smaller
+        after every ``PATIENCE`` rounds without a new least change, so that they settle too.
+        """
+        own = np.array([self.unary(n[2]) if not n[4] else np.where(np.arange(len(LABELS)) == n[4], 0.0, -np.inf) for n in nodes])
         pairs = np.array(chain + skip, np.int64).reshape(-1, 2)
         source, target = np.concatenate([pairs, pairs[:, ::-1]]).T
         back = np.roll(np.arange(len(source)), len(pairs))
         potential = np.array([self.chain] * len(chain) + [self.skip] * len(skip)).reshape(-1, len(LABELS), len(LABELS))
         potential = np.concatenate([potential, potential])
         messages = np.zeros((len(source), len(LABELS)))
-        belief = own
-        for _ in range(ROUNDS if len(source) else 0):
+        belief, step, change, least, waited = own, 0.5, np.inf, np.inf, 0
+        while len(source) and change > SETTLED:
             into = (belief[source] - messages[back])[:, :, None] + potential
             top = into.max(axis=1)
             new = top + np.log(np.exp(into - top[:, None]).sum(axis=1))
-            messages = 0.5 * messages + 0.5 * (new - new.max(axis=1, keepdims=True))
+            move = new - new.max(axis=1, keepdims=True) - messages
+            messages += step * move
+            change, waited = step * np.abs(move).max(), waited + 1
+            if change < least:
+                least, waited = change, 0
+            elif waited >= PATIENCE:
+                step, waited = step / 2, 0
             belief = own.copy()
             np.add.at(belief, target, messages)
         weight = np.exp(belief - belief.max(axis=1, keepdims=True))
@@ -191,24 +211,19 @@ def personal_spans(text: Column, field: SkipChainField, threshold: float = 0.8)
     """
     @F.arrow_udf("certain string, all string")
     def find(texts: pa.Array) -> pa.Array:
-        certain, owners, nodes, chain, skip = [], [], [], [], []
-        texts = [text.as_py() or "" for text in texts]
-        for row, text in enumerate(texts):
+        certain, spans = [], []
+        for text in texts:
+            text = text.as_py() or ""
             certain.append(pattern_spans(text))
-            own = field_nodes(text, certain[-1])
-            if any(not n[4] for n in own):
-                near, far = _links(own)
-                chain += [(a + len(nodes), b + len(nodes)) for a, b in near]
-                skip += [(a + len(nodes), b + len(nodes)) for a, b in far]
-                nodes += own
-                owners += [row] * len(own)
-        spans = [list(s) for s in certain]
-        if nodes:
-            likely = field.posteriors(nodes, chain, skip)
-            for i in np.flatnonzero((likely[:, 1:].max(axis=1) >= threshold)):
+            spans.append(list(certain[-1]))
+            nodes = field_nodes(text, certain[-1])
+            if all(n[4] for n in nodes):
+                continue
+            likely = field.posteriors(nodes, *_links(nodes))  # by document, so that others don't change when it settles
+            for i in np.flatnonzero(likely[:, 1:].max(axis=1) >= threshold):
                 kind, (a, b) = KINDS[int(likely[i, 1:].argmax())], nodes[i][:2]
-                if not nodes[i][4] and _possible(kind, texts[owners[i]][a:b]):
-                    spans[owners[i]].append((kind, a, b))
+                if not nodes[i][4] and _possible(kind, text[a:b]):
+                    spans[-1].append((kind, a, b))
         return pa.StructArray.from_arrays([pa.array(map(_written, x), pa.string()) for x in (certain, spans)], ["certain", "all"])
 
     return find(text)

@@ -62,6 +62,16 @@ def test_field_carries_a_label_to_later_short_forms(spark):
     assert got[901]["all"] == "" and got[902]["all"] == ""
 
 
+def test_a_label_reaches_every_later_short_form():
+    # made-up phone numbers; as many tokens of this shape are phone numbers as are not
+    field = personal_data.SkipChainField({("4", "3 3 4"): 50, ("0", "3 3 4"): 50, ("4", "1 (3) 3-4"): 50})
+    for repeats in (12, 300):
+        text = "dial +1 (743) 555-9999, " + ("word " * 20 + "or 743 555 9999 later, ") * repeats
+        nodes = personal_data.field_nodes(text, personal_data.pattern_spans(text))
+        likely = field.posteriors(nodes, *personal_data._links(nodes))
+        assert len(nodes) == repeats + 1 and (likely[:, 4] >= 0.8).all()
+
+
 def test_toxic_words_are_learnt_from_labels(spark):
     pick = random.Random(4)
     calm, rude = [f"calm{i}ly" for i in range(300)], ["grumbold", "snarkwit", "blorfus"]  # made-up insults
