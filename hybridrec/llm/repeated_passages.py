@@ -29,7 +29,6 @@ ANCHOR = 20
 BYTES_PER_RANGE = 32_000_000
 BYTES_PER_BUCKET = 16_000_000
 _PLACE = np.uint64((1 << 28) - 1)
-_HIGH = np.uint64(0xFFFFFFFF00000000)
 LAST = (1 << 63) - 1
 
 
@@ -66,7 +65,7 @@ class IndexFamily:
 
 
 def _passages(data: np.ndarray, offsets: np.ndarray):
-    """First and end start of the strings each anchor answers for, their hashes by start, and the anchors' keys and hashes."""
+    """First and end start of the strings each anchor answers for, their hashes by start, and the hashes of the passages and their anchors."""
     n = len(data) - LENGTH + 1
     hashes = SpanHashes(BYTE_CODES[data])
     if n <= 0:
@@ -88,25 +87,24 @@ def _passages(data: np.ndarray, offsets: np.ndarray):
     changed[1:-1] = anchor[1:] != anchor[:-1]
     starts = np.flatnonzero(inside[1:-1] & (changed[:-1] | ~inside[:-2]))
     ends = np.flatnonzero(inside[1:-1] & (changed[1:] | ~inside[2:])) + 1
-    at = grams[anchor[starts]]
-    return starts, ends, hashes, (at & _HIGH) | (hashes.of(starts, ends + LENGTH - 1) >> np.uint64(32)), at
+    return starts, ends, hashes, hashes.of(starts, ends + LENGTH - 1), grams[anchor[starts]]
 
 
-def _runs(keys: np.ndarray, ranges: np.ndarray, owner: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
-    """One row for each range of keys: the keys, whose they are, and the documents' ids."""
+def _runs(keys: np.ndarray, anchors: np.ndarray, ranges: np.ndarray, owner: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+    """One row for each range of keys: the keys, their anchors if they have any, whose they are, and the documents' ids."""
     order = np.lexsort((keys, ranges))
-    keys, ranges, owner = keys[order], ranges[order], owner[order].astype(np.uint16 if len(ids) < 65536 else np.uint32)
+    keys, anchors, ranges, owner = keys[order], anchors[order] if len(anchors) else anchors, ranges[order], owner[order].astype(np.uint16 if len(ids) < 65536 else np.uint32)
     present, first = np.unique(ranges, return_index=True)
     cuts = [*first.tolist(), len(keys)]
     pieces = list(zip(cuts[:-1], cuts[1:]))
     return pa.RecordBatch.from_arrays([
         pa.array(present.astype(np.int32)), pa.array([keys[a:b].tobytes() for a, b in pieces], pa.binary()),
-        pa.array([owner[a:b].tobytes() for a, b in pieces], pa.binary()), pa.array([ids.tobytes()] * len(pieces), pa.binary())],
-        ["range", "keys", "owner", "ids"])
+        pa.array([anchors[a:b].tobytes() for a, b in pieces], pa.binary()), pa.array([owner[a:b].tobytes() for a, b in pieces], pa.binary()), pa.array([ids.tobytes()] * len(pieces), pa.binary())],
+        ["range", "keys", "anchors", "owner", "ids"])
 
 
-RUNS = pa.schema([("range", pa.int32()), ("keys", pa.binary()), ("owner", pa.binary()), ("ids", pa.binary())])
-RUN_COLUMNS = "range int, keys binary, owner binary, ids binary"
+RUNS = pa.schema([("range", pa.int32()), ("keys", pa.binary()), ("anchors", pa.binary()), ("owner", pa.binary()), ("ids", pa.binary())])
+RUN_COLUMNS = "range int, keys binary, anchors binary, owner binary, ids binary"
 FOUND_COLUMNS = "bucket int, ids binary, keys binary, settled binary"
 
 
@@ -119,24 +117,28 @@ def _scan(whole: bool, buckets: int):
     """Scan the runs of one range against their family: which keys of each document stand in an earlier one.
 
     With ``whole``, keys are passages, and the first document of a passage whose anchor has other
-    passages too gets the key as not settled.  Findings are packed by bucket of documents.
+    passages too gets the key as not settled.  Anchors that only seem equal cost a closer look.  Findings are packed by bucket of documents.
     """
     def scan(runs: pa.Table) -> pa.Table:
         family, read = IndexFamily(), []
-        for keys, owner, ids in zip(*(runs[c].to_pylist() for c in ("keys", "owner", "ids"))):
+        for keys, anchors, owner, ids in zip(*(runs[c].to_pylist() for c in ("keys", "anchors", "owner", "ids"))):
             keys = np.frombuffer(keys, np.uint64)
             owner = np.frombuffer(owner, np.uint16 if len(owner) == 2 * len(keys) else np.uint32)
             docs = np.frombuffer(ids, np.int64)[owner]
             family.add(keys, docs)
-            read.append((keys, docs))
+            read.append((keys, np.frombuffer(anchors, np.uint32), docs))
         keys, first = family.merged()
         several = np.zeros(len(keys), bool)
         if whole:
-            anchors = np.flatnonzero(np.diff(keys >> np.uint64(32), prepend=np.uint64(1 << 40)))
-            low, high = np.minimum.reduceat(first, anchors), np.maximum.reduceat(first, anchors)
-            several = np.repeat(low < high, np.diff(np.append(anchors, len(keys))))
+            anchor = np.zeros(len(keys), np.uint32)
+            for own, anchors, _ in read:
+                anchor[np.searchsorted(keys, own)] = anchors
+            order = np.argsort(anchor)
+            groups = np.flatnonzero(np.append(True, np.diff(anchor[order]) > 0))
+            low, high = np.minimum.reduceat(first[order], groups), np.maximum.reduceat(first[order], groups)
+            several[order] = np.repeat(low < high, np.diff(np.append(groups, len(keys))))
         found = []
-        for own, docs in read:
+        for own, _, docs in read:
             at = np.searchsorted(keys, own)
             settled = docs > first[at]
             kept = settled | several[at]
@@ -217,7 +219,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                 starts, _, _, keys, anchors = _passages(data, offsets)
                 if len(keys):
                     owner = np.searchsorted(offsets, starts, "right") - 1
-                    yield _runs(keys, (anchors & np.uint64(0xFFFFFFFF)) % ranges, owner, ids[row:end])
+                    yield _runs(keys, (anchors >> np.uint64(32)).astype(np.uint32), (anchors & np.uint64(0xFFFFFFFF)) % ranges, owner, ids[row:end])
 
     found = docs.select("order", "text").mapInArrow(index, RUN_COLUMNS).groupBy("range").applyInArrow(_scan(True, buckets), FOUND_COLUMNS)
 
@@ -233,7 +235,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
             strings = _spread(starts[unsure], ends[unsure])
             if len(strings):
                 names = hashes.of(strings, strings + LENGTH)
-                out.append(pa.Table.from_batches([_runs(names, names % ranges, np.searchsorted(offsets, strings, "right") - 1, ids[row:end])]))
+                out.append(pa.Table.from_batches([_runs(names, np.zeros(0, np.uint32), names % ranges, np.searchsorted(offsets, strings, "right") - 1, ids[row:end])]))
         return pa.concat_tables(out)
 
     def cut(texts: pa.Table, found: pa.Table) -> pa.Table:

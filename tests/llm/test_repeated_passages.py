@@ -3,7 +3,7 @@ from hashlib import sha256
 
 import numpy as np
 
-from hybridrec.llm.repeated_passages import IndexFamily, repeated_passages
+from hybridrec.llm.repeated_passages import LENGTH, IndexFamily, _passages, repeated_passages
 
 
 def slow_removal(rows):
@@ -59,3 +59,10 @@ def test_levels_grow_geometrically_and_keep_the_first_document():
         assert all(a > 2 * b for a, b in zip(sizes, sizes[1:]))
     keys, docs = family.merged()
     assert dict(zip(keys.tolist(), docs.tolist())) == first
+
+
+def test_different_passages_around_one_anchor_have_different_keys():
+    texts = [b"Permission is hereby granted, free of charge, to any person %08x" % (i * 2654435761 % (1 << 32)) for i in range(300_000)]
+    data = b"".join(texts)
+    starts, ends, _, keys, _ = _passages(np.frombuffer(data, np.uint8), np.arange(len(texts) + 1) * len(texts[0]))
+    assert len(np.unique(keys)) == len({data[a:b + LENGTH - 1] for a, b in zip(starts.tolist(), ends.tolist())})
