@@ -72,9 +72,12 @@ def word_starts(codes: np.ndarray, edges: np.ndarray) -> np.ndarray:
 
 
 class WordTableTokenizer:
-    """Encodes and decodes blocks of texts with the byte-level BPE of a ``tokenizers`` JSON file."""
+    """Encodes and decodes blocks of texts with the byte-level BPE of a ``tokenizers`` JSON file.
 
-    def __init__(self, path: str):
+    Without ``special``, the names of special tokens are ordinary text.
+    """
+
+    def __init__(self, path: str, special: bool = True):
         with open(path, encoding="utf-8") as file:
             text = file.read()
         split = json.loads(text).get("pre_tokenizer") or {}
@@ -83,7 +86,7 @@ class WordTableTokenizer:
         tokenizer = Tokenizer.from_str(text)
         self.known: dict[bytes, list[int]] = {}
         added = tokenizer.get_added_tokens_decoder()
-        self.added = regex.compile(b"|".join(regex.escape(t.content.encode()) for t in added.values())) if added else None
+        self.added = regex.compile(b"|".join(regex.escape(t.content.encode()) for t in added.values())) if added and special else None
         # byte-level vocabularies write each byte as one printable character: itself, or the next free one from 256
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in printable]
