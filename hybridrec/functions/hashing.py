@@ -20,9 +20,11 @@ def seeded_md5(*parts, seed: int = SEED) -> Column:
     return F.md5(F.concat_ws("|", F.lit(str(seed)), *cols))
 
 
-def unit_uniform(*parts, seed: int = SEED) -> Column:
-    """A uniform double in (0, 1) derived from 53 bits of a 64-bit hash."""
-    cols = [F.col(p) if isinstance(p, str) else p for p in parts]
-    h = F.xxhash64(F.lit(f"uniform|{seed}"), *cols)
-    bits = F.pmod(h, F.lit(1 << 53))
-    return (bits.cast("double") + F.lit(0.5)) / F.lit(float(1 << 53))
+def hash_number(*parts, word: int = 0, seed: int = SEED) -> Column:
+    """The first (``word`` 0) or second (1) 8 hexadecimal digits of the seeded MD5, as a number."""
+    return F.conv(F.substring(seeded_md5(*parts, seed=seed), 1 + 8 * word, 8), 16, 10).cast("bigint")
+
+
+def unit_uniform(*parts, word: int = 0, seed: int = SEED) -> Column:
+    """A uniform double in (0, 1) from 32 bits of the seeded MD5."""
+    return (hash_number(*parts, word=word, seed=seed) + F.lit(0.5)) / F.lit(float(1 << 32))

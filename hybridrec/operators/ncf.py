@@ -9,30 +9,21 @@ Because the layer is linear, every user's term and every product's term is a
 scalar computed once per id; scoring a pair is two equi-joins and an
 addition.  The output layer (``2 * width + 1`` numbers) is the only part that
 is held on the driver.
-
-Training keeps the embedding tables as DataFrames ``(id, embedding, m, v)``
-with Adam's moment estimates beside each vector.  One step joins the batch
-with the scalar terms, aggregates the gradient per id, and updates every vector with ``zip_with``; the new tables are
-checkpointed, so lineage never grows with the number of steps.
+Training is in ``operators.training``.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
-from dataclasses import dataclass, field
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hybridrec.functions.hashing import unit_uniform
+from hybridrec.functions.hashing import SEED, unit_uniform
 from hybridrec.functions.ranking import round6
 from hybridrec.functions.vectors import dot
 from hybridrec.sources.models import NcfModel
-from hybridrec.sources.sinks import stage
-
-BATCHES = 2  # steps an epoch
-BETA1, BETA2, EPS = 0.9, 0.999, 1e-8
 
 
 def _sql_vector(values) -> str:
@@ -81,29 +72,29 @@ def product_order(model: NcfModel) -> DataFrame:
 
 # ---------------------------------------------------------------- initialisation
 
-def normal_vector(id_col: str, side: str, width: int, seed: int = 42) -> F.Column:
-    """``width`` standard normal values from seeded hashes (Box-Muller)."""
+def normal_vector(id_col: str, side: str, width: int, seed: int = SEED) -> F.Column:
+    """``width`` standard normal values from seeded hashes of side, id and place (Box-Muller)."""
     def draw(j):
-        u1 = unit_uniform(F.lit(side), F.col(id_col), j, F.lit("a"), seed=seed)
-        u2 = unit_uniform(F.lit(side), F.col(id_col), j, F.lit("b"), seed=seed)
-        return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * math.pi) * u2)
+        a, b = (unit_uniform(F.lit(side), F.col(id_col), j.cast("string"), word=word, seed=seed) for word in (0, 1))
+        return F.sqrt(F.lit(-2.0) * F.log(a)) * F.cos(F.lit(2 * math.pi) * b)
     return F.transform(F.sequence(F.lit(0), F.lit(width - 1)), draw)
 
 
-def init_model(train: DataFrame, width: int = 64, seed: int = 42) -> NcfModel:
-    """Starting parameters for the training vocabulary.
+def head_value(name: str, width: int, seed: int = SEED) -> float:
+    """Starting value of one number of the output layer: uniform in ``+-1/sqrt(2 * width)``."""
+    x = int(hashlib.md5(f"{seed}|{name}".encode()).hexdigest()[:8], 16)
+    return (2 * (x + 0.5) / (1 << 32) - 1) / math.sqrt(2 * width)
+
 
-    Embeddings are standard normal; the output layer is uniform in
-    ``+-1/sqrt(2 * width)``, drawn from a seeded generator.
+def init_model(train: DataFrame, width: int = 64, seed: int = SEED) -> NcfModel:
+    """Starting parameters for the users and products of ``train``: normal embeddings, a uniform output layer.
+
+    Every value is a seeded hash of what it stands for, so it does not depend on the other ids.
     """
-    users = train.select(F.col("user_id").alias("id")).distinct()
-    products = train.select(F.col("product_id").alias("id")).distinct()
-    u = users.select("id", normal_vector("id", "user", width, seed).alias("embedding"))
-    p = products.select("id", normal_vector("id", "product", width, seed).alias("embedding"))
-    bound = 1.0 / math.sqrt(2 * width)
-    rng = np.random.default_rng(seed)
-    head = rng.uniform(-bound, bound, 2 * width + 1)
-    return NcfModel(u, p, list(head[:width]), list(head[width:2 * width]), float(head[-1]))
+    sides = [train.select(F.col(f"{side}_id").alias("id")).distinct().select("id", normal_vector("id", side, width, seed).alias("embedding"))
+             for side in ("user", "product")]
+    heads = [[head_value(f"{name}|{j}", width, seed) for j in range(width)] for name in ("w_user", "w_product")]
+    return NcfModel(*sides, *heads, head_value("bias", width, seed))
 
 
 def parameter_rows(model: NcfModel) -> DataFrame:
@@ -120,124 +111,6 @@ def parameter_rows(model: NcfModel) -> DataFrame:
             .unionByName(head))
 
 
-# ---------------------------------------------------------------- training
-
-@dataclass
-class AdamState:
-    """Adam moments of the output layer (driver side) and the step counter."""
-
-    width: int
-    step: int = 0
-    m: np.ndarray = field(default=None)
-    v: np.ndarray = field(default=None)
-    rows: int = 0  # of the latest batch
-
-    def __post_init__(self):
-        n = 2 * self.width + 1
-        self.m = np.zeros(n) if self.m is None else self.m
-        self.v = np.zeros(n) if self.v is None else self.v
-
-
-def _with_moments(table: DataFrame, width: int) -> DataFrame:
-    zeros = F.array_repeat(F.lit(0.0), width)
-    cols = table.columns
-    out = table
-    if "m" not in cols:
-        out = out.withColumn("m", zeros)
-    if "v" not in cols:
-        out = out.withColumn("v", zeros)
-    return out.select("id", "embedding", "m", "v")
-
-
-def _adam_update(table: DataFrame, w: list, rows: int, lr: float, t: int) -> DataFrame:
-    """Adam's update of every ``(id, embedding, m, v)`` whose gradient is ``w * g / rows``."""
-    slope = f"(x * g / {rows})"
-    w = _sql_vector(w)
-    moments = table.selectExpr(
-        "id", "embedding", f"zip_with(m, {w}, (a, x) -> {BETA1}D * a + {1 - BETA1}D * {slope}) as m",
-        f"zip_with(v, {w}, (a, x) -> {BETA2}D * a + {1 - BETA2}D * {slope} * {slope}) as v")
-    change = f"zip_with(m, v, (a, b) -> {lr}D * (a / {1 - BETA1 ** t}D) / (sqrt(b / {1 - BETA2 ** t}D) + {EPS}D))"
-    return moments.selectExpr("id", f"zip_with(embedding, {change}, (p, c) -> p - c) as embedding", "m", "v")
-
-
-def _adam_numpy(p, g, m, v, lr, t):
-    m = BETA1 * m + (1 - BETA1) * g
-    v = BETA2 * v + (1 - BETA2) * g * g
-    p = p - lr * (m / (1 - BETA1 ** t)) / (np.sqrt(v / (1 - BETA2 ** t)) + EPS)
-    return p, m, v
-
-
-def adam_step(model: NcfModel, users: DataFrame, products: DataFrame, batch: DataFrame, state: AdamState, lr: float):
-    """One Adam step on the mean squared error of ``batch`` (user_id, product_id, label).
-
-    ``users``/``products`` carry ``(id, embedding, m, v)``.  Returns the new
-    model, tables, state and the batch loss measured before the update.  With
-    ``p`` the prediction and ``y`` the label, a row adds ``2 (p - y) p (1 - p)``
-    to the slope of its user and of its product.  Both parameter tables meet
-    their slopes in one stored table, which serves the sums for the output
-    layer and the update.  An empty batch changes nothing and has no loss.
-    """
-    width = state.width
-    current = NcfModel(users.select("id", "embedding"), products.select("id", "embedding"),
-                       model.w_user, model.w_product, model.bias)
-    slopes = (batch.join(user_terms(current), "user_id").join(product_terms(current), "product_id")
-              .withColumn("p", sigmoid_score(current))
-              .selectExpr("explode(array(struct('user' as kind, user_id as id), struct('product' as kind, product_id as id))) as at",
-                          "2 * (p - label) * p * (1 - p) as g", "(p - label) * (p - label) as sq")
-              .groupBy(F.col("at.kind").alias("kind"), F.col("at.id").alias("id"))
-              .agg(F.sum("g").alias("g"), F.sum("sq").alias("sq"), F.count(F.lit(1)).alias("n")))
-    parameters = users.withColumn("kind", F.lit("user")).unionByName(products.withColumn("kind", F.lit("product")))
-    met = stage(parameters.join(slopes, ["kind", "id"], "left").fillna(0, ["g", "sq", "n"]), "training-step")
-
-    # Fixed-width sums, so the aggregate has map-side partial sums and two result rows.
-    components = ", ".join(f"sum(g * embedding[{i}]) as c{i}" for i in range(width))
-    totals = met.sparkSession.sql(f"select kind, sum(n) as n, sum(sq) as sq, sum(g) as g, {components} from {{met}} group by kind", met=met)
-    sums = {r["kind"]: r for r in totals.collect()}
-    rows = sums["user"]["n"] if "user" in sums else 0
-    if not rows:
-        return model, users, products, state, None
-    t = state.step + 1
-
-    # Narrow projections of the stored table: lineage stays one step long.
-    new_users, new_products = (_adam_update(met.where(F.col("kind") == kind), w, rows, lr, t)
-                               for kind, w in (("user", model.w_user), ("product", model.w_product)))
-    head = np.concatenate([model.w_user, model.w_product, [model.bias]])
-    slope = np.array([sums[kind][f"c{i}"] for kind in ("user", "product") for i in range(width)] + [sums["user"]["g"]]) / rows
-    head, hm, hv = _adam_numpy(head, slope, state.m, state.v, lr, t)
-    new_model = NcfModel(new_users.select("id", "embedding"), new_products.select("id", "embedding"),
-                         list(head[:width]), list(head[width:2 * width]), float(head[-1]))
-    return new_model, new_users, new_products, AdamState(width, t, hm, hv, rows), sums["user"]["sq"] / rows
-
-
-def batch_number(epoch: int, batches: int, seed: int = 42):
-    """The batch of each ``review_id`` in an epoch, by a seeded hash."""
-    return F.pmod(F.xxhash64(F.lit(seed), F.lit(epoch), F.col("review_id")), F.lit(batches))
-
-
-def train(model: NcfModel, labels: DataFrame, epochs: int, lr: float, batches: int = BATCHES, seed: int = 42):
-    """Adam over ``epochs`` of ``batches`` steps each; returns (model, [(epoch, mean loss)]).
-
-    Batches are reshuffled each epoch.  Their number does not depend on the data, so larger data
-    make larger steps, not more of them.  The epoch loss is the row-weighted mean of batch losses
-    taken before each update.  ``labels``: review_id, user_id, product_id, label.
-    """
-    width = len(model.w_user)
-    users = _with_moments(model.users, width).checkpoint(eager=True)
-    products = _with_moments(model.products, width).checkpoint(eager=True)
-    state = AdamState(width)
-    history = []
-    for epoch in range(1, epochs + 1):
-        number = batch_number(epoch, batches, seed)
-        total, rows = 0.0, 0
-        for i in range(batches):
-            model, users, products, state, loss = adam_step(model, users, products, labels.where(number == i), state, lr)
-            if loss is not None:
-                total += loss * state.rows
-                rows += state.rows
-        history.append((epoch, total / rows if rows else None))
-    return model, history
-
-
 def score_all_products(requests: DataFrame, model: NcfModel, block_rows: int = 4096) -> DataFrame:
     """Every product of the model scored for each request of a known user.
 

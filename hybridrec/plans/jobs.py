@@ -19,11 +19,12 @@ from hybridrec.operators import ncf as ncf_ops
 from hybridrec.operators import similarity as sim
 from hybridrec.operators import splitting
 from hybridrec.operators import svd as svd_ops
+from hybridrec.operators import training
 from hybridrec.plans.inputs import Inputs
 from hybridrec.plans.prepare import store, write_prepared
 from hybridrec.session import default_output
 from hybridrec.sources.feed import read_review_files
-from hybridrec.sources.sinks import write_table
+from hybridrec.sources.sinks import read_table, write_table
 
 CONTENT_TOP_N = 5
 CF_TOP_N = 5
@@ -124,18 +125,24 @@ def prepare_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return prepared.rows.select("review_id", "user_id", "product_id", "rating", "is_test")
 
 
-def ingest_review_files(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                        fmt: str = "parquet") -> DataFrame:
+def _ingest(raw: DataFrame, out_dir: str) -> DataFrame:
+    clean, rejects = cleaning.split_clean_and_rejects(raw)
+    write_table(rejects, f"{out_dir.rstrip('/')}/rejects")
+    return write_table(clean, f"{out_dir.rstrip('/')}/clean_reviews")
+
+
+def ingest_review_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read raw review files under the declared schema, clean, quarantine, overwrite.
 
     Returns the clean review table as written.
     """
     from hybridrec.session import table_path
-    out = (out_dir or default_output(spark, "ingest")).rstrip("/")
-    raw = read_review_files(spark, table_path(data_dir, "review_feed"), fmt=fmt)
-    clean, rejects = cleaning.split_clean_and_rejects(raw)
-    write_table(rejects, f"{out}/rejects")
-    return write_table(clean, f"{out}/clean_reviews")
+    return _ingest(read_review_files(spark, table_path(data_dir, "review_feed")), out_dir or default_output(spark, "ingest"))
+
+
+def ingest_reviews_csv(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """As ``ingest_review_files``, for the headed CSV files at ``path``."""
+    return _ingest(read_review_files(spark, path, fmt="csv"), out_dir or default_output(spark, "ingest-csv"))
 
 
 # ---------------------------------------------------------------- content
@@ -500,21 +507,21 @@ def _labels(inp: Inputs) -> DataFrame:
 
 
 def ncf_train(spark: SparkSession, data_dir: str, epochs: int = 15, lr: float = 0.01,
-              batches: int = ncf_ops.BATCHES) -> DataFrame:
+              batches: int = training.BATCHES) -> DataFrame:
     """Train the neural model with mini-batch Adam and return its parameter rows."""
     inp = Inputs(spark, data_dir)
     model = ncf_ops.init_model(inp.train, width=64)
-    model, _ = ncf_ops.train(model, _labels(inp), epochs, lr, batches)
+    model, _ = training.train(model, _labels(inp), epochs, lr, batches)
     out = default_output(spark, "ncf_model")
     return write_table(ncf_ops.parameter_rows(model), out)
 
 
 def ncf_loss_history(spark: SparkSession, data_dir: str, epochs: int = 15, lr: float = 0.01,
-                     batches: int = ncf_ops.BATCHES) -> DataFrame:
+                     batches: int = training.BATCHES) -> DataFrame:
     """Mean training loss per epoch from a random start."""
     inp = Inputs(spark, data_dir)
     model = ncf_ops.init_model(inp.train, width=64)
-    _, history = ncf_ops.train(model, _labels(inp), epochs, lr, batches)
+    _, history = training.train(model, _labels(inp), epochs, lr, batches)
     return spark.createDataFrame(history, "epoch int, loss double")
 
 
@@ -522,14 +529,23 @@ def ncf_train_full_batch(spark: SparkSession, data_dir: str, steps: int = 2, lr:
     """Two full-batch Adam steps from the given parameters."""
     inp = Inputs(spark, data_dir)
     model = inp.ncf_model
-    labels = (_labels(inp)
-              .join(model.users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
-              .join(model.products.select(F.col("id").alias("product_id")), "product_id", "left_semi"))
-    labels = store(labels, "labels-known")
-    model, _ = ncf_ops.train(model, labels, steps, lr, batches=1)
+    model, _ = training.train(model, _labels(inp), steps, lr, batches=1)
     return ncf_ops.parameter_rows(model)
 
 
+def train_ncf_and_predict(spark: SparkSession, data_dir: str, out_dir: str | None = None, epochs: int = 15,
+                          lr: float = 0.01, width: int = 64, batches: int = 4) -> DataFrame:
+    """Train the neural model, store it, load it back, and score the held-out reviews of known users and products."""
+    from hybridrec.sources.models import model_from_parameters
+    inp = Inputs(spark, data_dir)
+    out = out_dir or default_output(spark, "ncf_model")
+    model, _ = training.train(ncf_ops.init_model(inp.train, width=width), _labels(inp), epochs, lr, batches)
+    write_table(ncf_ops.parameter_rows(model), out)
+    held_out = inp.test.select("review_id", "user_id", "product_id")
+    scored = ncf_ops.score_pairs(held_out, model_from_parameters(read_table(spark, out)))
+    return scored.select("review_id", "user_id", "product_id", "ncf_score")
+
+
 # ---------------------------------------------------------------- merges
 
 def upsert_reviews(spark: SparkSession, data_dir: str, table_root: str | None = None,
@@ -563,7 +579,7 @@ def vector_width(vectors: DataFrame) -> int:
 
 
 def recommend_hybrid(spark: SparkSession, data_dir: str, out_dir: str | None = None, epochs: int = 15,
-                     lr: float = 0.01, width: int = 64, batches: int = ncf_ops.BATCHES,
+                     lr: float = 0.01, width: int = 64, batches: int = training.BATCHES,
                      vectors: DataFrame | None = None) -> DataFrame:
     """The whole job: prepare, encode product texts, train the neural model,
     sample users, then anchor, candidates, blend, and write the report.
@@ -580,7 +596,7 @@ def recommend_hybrid(spark: SparkSession, data_dir: str, out_dir: str | None = N
     labels = _labels(inp)
     model = None
     if labels.limit(1).count() > 0:
-        model, history = ncf_ops.train(ncf_ops.init_model(inp.train, width=width), labels, epochs, lr, batches)
+        model, history = training.train(ncf_ops.init_model(inp.train, width=width), labels, epochs, lr, batches)
         spark.createDataFrame(history, "epoch int, loss double").write.mode("overwrite").parquet(f"{out}/loss")
         write_table(ncf_ops.parameter_rows(model), f"{out}/ncf_model")
         users = model.users.select(F.col("id").alias("user_id"))

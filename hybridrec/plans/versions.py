@@ -48,3 +48,9 @@ def next_version_path(spark: SparkSession, table: str) -> str:
 def mark_complete(spark: SparkSession, path: str) -> None:
     fs, _, jvm = _fs(spark, path)
     fs.create(jvm.org.apache.hadoop.fs.Path(f"{path}/{MARKER}"), True).close()
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling run made for its own intermediate tables."""
+    fs, p, _ = _fs(spark, path)
+    fs.delete(p, True)

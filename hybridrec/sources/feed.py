@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hybridrec.sources.csv_files import read_csv
+
 REQUIRED_COLUMNS = ["user_id", "product_id", "rating", "review_content", "product_name", "category"]
 
 _TEXT_COLUMNS = [
@@ -50,8 +52,7 @@ def read_review_files(spark: SparkSession, path: str, fmt: str = "parquet",
                       schema: T.StructType | None = None) -> DataFrame:
     """Read raw review files under a declared schema and validate the columns.
 
-    For CSV every column is read as text (header row, ``"`` quoting with doubled
-    quotes, records spanning lines) and the delivery metadata is cast with
+    For CSV every column is read as text (see ``csv_files``) and the delivery metadata is cast with
     ``try_cast`` so one bad value cannot fail the read.  The result always has
     the declared columns present in the files, plus any extra columns.
     """
@@ -64,11 +65,9 @@ def read_review_files(spark: SparkSession, path: str, fmt: str = "parquet",
         if extra:
             df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in present.fields], *extra)
     elif fmt == "csv":
-        df = (
-            spark.read.option("header", True).option("multiLine", True)
-            .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE")
-            .option("inferSchema", False).csv(path)
-        )
+        df = read_csv(spark, path)
+        # an empty id is an id; in other columns, empty and missing text mean the same
+        df = df.select(*[F.coalesce(c, F.lit("")).alias(c) if c in ("review_id", "product_id") else c for c in df.columns])
         casts = {"review_ts": "timestamp", "ingested_at": "timestamp", "batch_id": "bigint"}
         df = df.select(*[F.col(c).try_cast(casts[c]).alias(c) if c in casts else F.col(c) for c in df.columns])
     else:

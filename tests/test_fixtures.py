@@ -11,6 +11,7 @@ from hybridrec.operators import cleaning
 from hybridrec.operators import collaborative as cf
 from hybridrec.operators import hybrid as hy
 from hybridrec.operators import ncf as ncf_ops
+from hybridrec.operators import training
 from hybridrec.operators import svd as svd_ops
 from hybridrec.sources.feed import MissingColumnsError, read_review_files
 from hybridrec.sources.models import NcfModel
@@ -183,12 +184,10 @@ def test_one_adam_step(spark):
     items = spark.createDataFrame([("i", [-1.0])], "id string, embedding array<double>")
     model = NcfModel(users, items, [0.5], [0.5], 0.0)
     batch = spark.createDataFrame([("r", "u", "i", 1.0)], "review_id string, user_id string, product_id string, label double")
-    u = ncf_ops._with_moments(users, 1)
-    p = ncf_ops._with_moments(items, 1)
-    new, nu, npr, state, loss = ncf_ops.adam_step(model, u, p, batch, ncf_ops.AdamState(1), 0.1)
+    new, ((_, loss),) = training.train(model, batch, epochs=1, lr=0.1, batches=1)
     assert loss == pytest.approx(0.25)
-    assert nu.collect()[0]["embedding"][0] == pytest.approx(1.1)
-    assert npr.collect()[0]["embedding"][0] == pytest.approx(-0.9)
+    assert new.users.collect()[0]["embedding"][0] == pytest.approx(1.1)
+    assert new.products.collect()[0]["embedding"][0] == pytest.approx(-0.9)
     assert new.w_user[0] == pytest.approx(0.6) and new.w_product[0] == pytest.approx(0.4)
     assert new.bias == pytest.approx(0.1)
     score = ncf_ops.score_pairs(spark.createDataFrame([("u", "i")], "user_id string, product_id string"), new)
@@ -207,7 +206,7 @@ def test_adam_matches_numpy_model(spark):
     labels = spark.createDataFrame([(r, f"u{u}", f"i{i}", y) for r, u, i, y in pairs],
                                    "review_id string, user_id string, product_id string, label double")
     model = NcfModel(users, items, wu.tolist(), wi.tolist(), b)
-    trained, _ = ncf_ops.train(model, labels, epochs=2, lr=0.05, batches=1)
+    trained, _ = training.train(model, labels, epochs=2, lr=0.05, batches=1)
 
     params = [U.copy(), V.copy(), wu.copy(), wi.copy(), np.array([b])]
     m = [np.zeros_like(x) for x in params]

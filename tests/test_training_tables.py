@@ -1,9 +1,14 @@
 """Training on the test tables, checked against a direct NumPy computation."""
 
+import hashlib
+
 import numpy as np
+from pyspark.sql import functions as F
 
-from hybridrec.operators import ncf
-from hybridrec.plans import jobs, reference_sql
+from hybridrec.operators import ncf, training
+from hybridrec import session
+from hybridrec.plans import jobs, reference_sql, versions
+from hybridrec.plans.inputs import Inputs
 from hybridrec.sources.models import model_from_parameters
 from hybridrec.sources.sinks import read_table, write_table
 from tests.oracle import duck
@@ -57,11 +62,11 @@ def test_several_batches_then_store_load_and_score(spark, tmp_path):
     params = {(r["kind"], r["id"]): r["value"] for r in ncf.parameter_rows(start).collect()}
     steps = []
     for epoch in (1, 2):
-        tagged = labels.withColumn("batch", ncf.batch_number(epoch, 3)).collect()
+        tagged = labels.withColumn("batch", training.batch_number(F.lit(epoch), 3)).collect()
         steps += [[(r.user_id, r.product_id, r.label) for r in tagged if r.batch == b] for b in range(3)]
     assert all(steps)
     want = adam(params, steps, 0.01)
-    trained, history = ncf.train(start, labels, 2, 0.01, batches=3)
+    trained, history = training.train(start, labels, 2, 0.01, batches=3)
     assert [epoch for epoch, _ in history] == [1, 2]
     write_table(ncf.parameter_rows(trained), str(tmp_path / "model"))
     stored = read_table(spark, str(tmp_path / "model"))
@@ -89,3 +94,48 @@ def test_loss_falls(spark, small_dir):
     h = jobs.ncf_loss_history(spark, small_dir).orderBy("epoch").toPandas()
     assert list(h.epoch) == list(range(1, 16))
     assert h.loss.between(0, 1).all() and h.loss.iloc[-1] < h.loss.iloc[0]
+
+
+def starting_value(name, width):
+    """What the starting parameters are, worked out from the hashes directly."""
+    digits = hashlib.md5(f"42|{name}".encode()).hexdigest()
+    a, b = ((int(digits[k:k + 8], 16) + 0.5) / 2**32 for k in (0, 8))
+    if name.startswith(("user|", "product|")):
+        return np.sqrt(-2 * np.log(a)) * np.cos(2 * np.pi * b)
+    return (2 * a - 1) / np.sqrt(2 * width)
+
+
+def test_training_then_scores_of_held_out_reviews(spark, small_dir, tmp_path):
+    con, width = duck(small_dir), 64
+    rows = list(con.execute(reference_sql.SCALE_RATINGS_SQL).df().itertuples())
+    params = {(side, i): [starting_value(f"{side}|{i}|{j}", width) for j in range(width)]
+              for side in ("user", "product") for i in {getattr(r, f"{side}_id") for r in rows}}
+    params |= {("head", w): [starting_value(f"{w}|{j}", width) for j in range(width)] for w in ("w_user", "w_product")}
+    params["head", "bias"] = [starting_value("bias", width)]
+    steps = []
+    for epoch in range(1, 5):
+        batch = {r.review_id: int(hashlib.md5(f"42|{epoch}|{r.review_id}".encode()).hexdigest()[:8], 16) % 4 for r in rows}
+        steps += [[(r.user_id, r.product_id, r.label) for r in rows if batch[r.review_id] == b] for b in range(4)]
+    want = adam(params, [s for s in steps if s], 0.01)
+    got = jobs.train_ncf_and_predict(spark, small_dir, out_dir=str(tmp_path / "model"), epochs=4).collect()
+    test = {r.review_id: r for r in Inputs(spark, small_dir).test.collect()}
+    assert {r.review_id for r in got} == {k for k, r in test.items() if ("user", r.user_id) in want and ("product", r.product_id) in want}
+    for r in got:
+        z = want["head", "w_user"] @ want["user", r.user_id] + want["head", "w_product"] @ want["product", r.product_id] + want["head", "bias"][0]
+        assert abs(r.ncf_score - 1 / (1 + np.exp(-z))) < 1e-7
+    assert read_table(spark, str(tmp_path / "model")).where("kind = 'head'").count() == 3
+
+
+def test_a_step_reads_only_rows_of_its_batch(spark, tmp_path, monkeypatch):
+    """The folder of a step holds the users and products of that batch, and nothing else is read or written."""
+    monkeypatch.setattr(versions, "discard", lambda *_: None)
+    monkeypatch.setattr(session, "work_path", lambda _, *parts: str(tmp_path / "-".join(parts)))
+    rows = [(f"r{i}", f"u{i}", f"p{i % 9}", i % 3 / 2) for i in range(40)]
+    labels = spark.createDataFrame(rows, "review_id string, user_id string, product_id string, label double")
+    training.train(ncf.init_model(labels, width=2), labels, 2, 0.01, batches=3)
+    written = spark.read.parquet(str(tmp_path / "training/rows"))
+    for epoch in (1, 2):
+        for batch in range(3):
+            step = (epoch - 1) * 3 + batch + 1
+            own = labels.where(training.batch_number(F.lit(epoch), 3) == batch).collect()
+            assert sorted(r.id for r in written.where(f"next = {step}").collect()) == sorted({r.user_id for r in own} | {r.product_id for r in own})
