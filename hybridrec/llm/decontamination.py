@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from hybridrec.llm.common import BYTE_CODES, SpanHashes, documents, stored, text_slices
 from hybridrec.session import table_path
 
-NGRAM = 4
+NGRAM = 3  # a copy with every fourth word changed still has three words in a row
 THRESHOLD = 0.6
 MATCH, MISMATCH, GAP = 2, -1, -1
 FILTER_BITS = 22
@@ -120,7 +120,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = THRES
     """``(row_key, doc_id, item_id, score)`` for documents of ``docs`` that hold an item of ``benchmark``.
 
     ``score`` is the alignment score against a perfect copy; a word that is changed costs a
-    word and a half.  Items under four words must stand in a document as they are.  Null texts and
+    word and a half.  Items under three words must stand in a document as they are.  Null texts and
     items without a word match nothing, and repeated rows give repeated results.  ``row_key`` is a hash of id and text.
     """
     items = benchmark.select("item_id", F.col("text").alias("item")).where("item is not null").distinct()
