@@ -180,18 +180,11 @@ def blend(df: DataFrame, weights=WEIGHTS) -> DataFrame:
     return df.withColumn("score", score)
 
 
-def score_and_rerank(requests: DataFrame, train: DataFrame, catalog: DataFrame, pool: list,
-                     vectors: DataFrame | None, model, content_mode: str = "top_k",
-                     default_top_n: int = DEFAULT_TOP_N, key: str = "request_id",
-                     width: int = VECTOR_WIDTH, weights=WEIGHTS, cf_scores: DataFrame | None = None,
-                     usable: DataFrame | None = None) -> DataFrame:
-    """Blend the three signals for each request's candidates and keep the top ``n``.
-
-    ``requests``: ``(key, user_id, anchor_product_id, top_n)``; requests with a
-    null user are ignored.  ``content_mode``: 'top_k' (cut-off content score),
-    'exact' (every candidate's cosine) or 'none' (no content signal, no anchor).
-    ``model`` is an ``NcfModel`` or None (no neural signal).
-    """
+def scored_candidates(requests: DataFrame, train: DataFrame, catalog: DataFrame, pool: list,
+                      vectors: DataFrame | None, model, content_mode: str = "top_k",
+                      default_top_n: int = DEFAULT_TOP_N, key: str = "request_id",
+                      width: int = VECTOR_WIDTH, usable: DataFrame | None = None) -> DataFrame:
+    """All candidates of each request with their three signals; parameters as in ``score_and_rerank``."""
     req = requests.filter(F.col("user_id").isNotNull()).select(
         key, "user_id", "anchor_product_id",
         F.coalesce(F.col("top_n"), F.lit(default_top_n)).alias("n"))
@@ -205,13 +198,27 @@ def score_and_rerank(requests: DataFrame, train: DataFrame, catalog: DataFrame,
     rows = stage(rows, "rerank-candidates")
     if content_mode == "none":
         rows = rows.withColumn("anchor_id", F.lit(None).cast("string")).withColumn("cb_score", F.lit(0.0))
+    elif vectors is None:
+        rows = rows.withColumn("cb_score", F.lit(0.0))
     else:
-        if vectors is None:
-            rows = rows.withColumn("cb_score", F.lit(0.0))
-        else:
-            rows = content_scores(rows, catalog, vectors, cutoff=(content_mode == "top_k"), key=key, width=width,
-                                  usable=usable)
-    rows = neural_scores(rows, model, pool)
+        rows = content_scores(rows, catalog, vectors, cutoff=(content_mode == "top_k"), key=key, width=width,
+                              usable=usable)
+    return neural_scores(rows, model, pool)
+
+
+def score_and_rerank(requests: DataFrame, train: DataFrame, catalog: DataFrame, pool: list,
+                     vectors: DataFrame | None, model, content_mode: str = "top_k",
+                     default_top_n: int = DEFAULT_TOP_N, key: str = "request_id",
+                     width: int = VECTOR_WIDTH, weights=WEIGHTS, cf_scores: DataFrame | None = None,
+                     usable: DataFrame | None = None) -> DataFrame:
+    """Blend the three signals for each request's candidates and keep the top ``n``.
+
+    ``requests``: ``(key, user_id, anchor_product_id, top_n)``; requests with a
+    null user are ignored.  ``content_mode``: 'top_k' (cut-off content score),
+    'exact' (every candidate's cosine) or 'none' (no content signal, no anchor).
+    ``model`` is an ``NcfModel`` or None (no neural signal).
+    """
+    rows = scored_candidates(requests, train, catalog, pool, vectors, model, content_mode, default_top_n, key, width, usable)
     if cf_scores is not None and weights.get("collaborative", 0.0):
         rows = rows.join(cf_scores.select("user_id", "product_id", "cf_score"), ["user_id", "product_id"], "left")
     rows = blend(rows, weights)

@@ -281,11 +281,13 @@ def top_unseen_rated(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return write_table(ranked, out_dir or default_output(spark, "top_unseen_rated"))
 
 
+def _user_requests(users: DataFrame) -> DataFrame:
+    return users.select(F.col("user_id").alias("_key"), "user_id", F.lit(None).cast("string").alias("anchor_product_id"),
+                        F.lit(hy.DEFAULT_TOP_N).alias("top_n"))
+
+
 def _hybrid_for_users(inp: Inputs, users: DataFrame, details: tuple = ()) -> DataFrame:
-    req = users.select(F.col("user_id").alias("_key"), "user_id",
-                       F.lit(None).cast("string").alias("anchor_product_id"),
-                       F.lit(hy.DEFAULT_TOP_N).alias("top_n"))
-    ranked = hy.score_and_rerank(req, inp.train, inp.catalog, inp.pool, inp.vectors, inp.ncf_model,
+    ranked = hy.score_and_rerank(_user_requests(users), inp.train, inp.catalog, inp.pool, inp.vectors, inp.ncf_model,
                                  key="_key", usable=inp.product_vectors)
     return ranked.select("user_id", "rank", "anchor_id", "product_id", "score", "cb_score",
                          "rating_score", "ncf_score", *details)
@@ -616,8 +618,89 @@ def recommend_hybrid(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return result
 
 
+def _text_vectors(train: DataFrame, catalog: DataFrame, text_col: str) -> DataFrame:
+    """``(id, vector)`` of token counts for every catalogue product, from its ``text`` or one of its own columns."""
+    from hybridrec.operators import encoder
+    if text_col == "text":  # all reviews and the category
+        texts = train.select("product_id", F.col("review_content").alias("text")).unionByName(catalog.select("product_id", F.col("category").alias("text")))
+    else:
+        texts = catalog.select("product_id", F.col(text_col).alias("text"))
+    return encoder.token_count_vectors(texts.withColumnRenamed("product_id", "id"))
+
+
+def similar_products_by_text(spark: SparkSession, data_dir: str, text_cols: tuple = ("text", "product_name"), k: int = CONTENT_TOP_N) -> DataFrame:
+    """Each catalogue product's five nearest others by the words of each of ``text_cols``."""
+    from functools import reduce
+    from hybridrec.operators.encoder import COUNT_WIDTH
+    inp = Inputs(spark, data_dir, texts="text" in text_cols)
+    found = []
+    for text_col in text_cols:
+        vectors = store(_text_vectors(inp.train, inp.catalog, text_col), "text-vectors")
+        found.append(sim.top_k_cosine(vectors, vectors, k, width=COUNT_WIDTH).select(
+            F.lit(text_col).alias("text_col"), "anchor_id", "rank", F.col("item_id").alias("product_id"), F.col("score").alias("cb_score")))
+    return reduce(DataFrame.unionByName, found)
+
+
+def recommend_hybrid_exact(spark: SparkSession, data_dir: str, out_dir: str | None = None, epochs: int = 15,
+                           lr: float = 0.01, batches: int = 4) -> DataFrame:
+    """The whole job with reproducible models: ten unseen products for every training user.
+
+    Writes the prepared tables, the trained model, and a report with one block for each user.
+    """
+    from hybridrec.operators.encoder import COUNT_WIDTH
+    from hybridrec.plans.prepare import prepare
+    from hybridrec.sources.sinks import write_report
+    out = (out_dir or default_output(spark, "recommend_hybrid_exact")).rstrip("/")
+    prepared = prepare(Inputs(spark, data_dir).feed, with_rejects=True)
+    train = write_prepared(prepared, f"{out}/prepared")["train"]
+    catalog = store(prepared.catalog, "catalog")
+    vectors = store(_text_vectors(train, catalog, "text"), "text-vectors")
+    model, _ = training.train(ncf_ops.init_model(train), store(cat.scale_ratings(train), "labels"), epochs, lr, batches)
+    write_table(ncf_ops.parameter_rows(model), f"{out}/ncf_model")
+    users = store(train.select("user_id").distinct(), "users")
+    pool = hy.popular_pool(catalog, hy.POOL_SIZE)
+    ranked = hy.score_and_rerank(_user_requests(users), train, catalog, pool, vectors, model, key="_key", width=COUNT_WIDTH, usable=vectors)
+    result = write_table(ranked.select("user_id", "rank", "anchor_id", "product_id", *DETAILS, "score", "cb_score", "rating_score", "ncf_score"),
+                         f"{out}/recommendations")
+    write_report(result, hy.anchor_product(users, train, pool), f"{out}/report")
+    return result
+
+
 # ---------------------------------------------------------------- evaluation
 
+def tune_blend_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits of the top ten on test rows for every weighting of the three signals, in steps of ten percent."""
+    from hybridrec.operators.evaluation import compare_weightings
+    inp = Inputs(spark, data_dir)
+    users = inp.train.select("user_id").distinct()
+    asked = users.join(inp.test.select("user_id").distinct(), "user_id", "left_semi")
+    scored = hy.scored_candidates(_user_requests(asked), inp.train, inp.catalog, inp.pool, inp.vectors, inp.ncf_model, key="_key",
+                                  usable=inp.product_vectors)
+    return compare_weightings(store(scored.select("user_id", "product_id", "cb_score", "ncf_score", "rating_score"), "scored"), users, inp.test, hy.DEFAULT_TOP_N)
+
+
+def holdout_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out pairs of user and product that are left after each stage of the hybrid job.
+
+    A pair is tagged once with the last stage it passed.  Only users with a pair that reached the
+    sample need recommendations.
+    """
+    from hybridrec.operators.evaluation import funnel
+    inp = Inputs(spark, data_dir)
+    pair, yes = ["user_id", "product_id"], F.lit(True)
+    pairs = inp.test.select(*pair).distinct().join(inp.train.select("user_id").distinct(), "user_id", "left_semi")
+    seen = inp.train.select(*pair).distinct().withColumn("seen", yes)
+    pairs = pairs.join(inp.catalog.select("product_id").withColumn("known", yes), "product_id", "left").join(seen, pair, "left")
+    popular = F.col("product_id").isin([p for p, _ in inp.pool])
+    passed = F.when(F.isnull("known"), 1).when(F.col("seen"), 2).when(~popular, 3).otherwise(4)
+    pairs = store(pairs.select(*pair, passed.alias("passed")), "held-out-pairs")
+    open_ = pairs.where("passed = 4")
+    sampled = store(open_.join(hy.sample_popular(open_.select("user_id").distinct(), inp.pool), pair, "left_semi"), "sampled-pairs")
+    recommended = _hybrid_for_users(inp, sampled.select("user_id").distinct()).select(*pair).withColumn("recommended", yes)
+    later = sampled.join(recommended, pair, "left").select(*pair, F.when(F.col("recommended"), 6).otherwise(5).alias("later"))
+    return funnel(pairs.join(later, pair, "left").select(*pair, F.coalesce("later", "passed").alias("passed")))
+
+
 def hybrid_holdout_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hit rate and precision at ten of the hybrid top ten of every training user on test rows."""
     from hybridrec.operators.evaluation import holdout_hits
