@@ -19,6 +19,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -206,9 +207,15 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges, buckets = np.uint64(max(1, -(-size // BYTES_PER_RANGE))), max(1, -(-size // BYTES_PER_BUCKET))
 
-    @F.arrow_udf("int")
-    def bucket(ids: pa.Array) -> pa.Array:
-        return pa.array(bucket_of(ids.to_numpy(), buckets))
+    @F.arrow_udf("struct<bucket: int, packed: binary>")
+    def sent(ids: pa.Array, texts: pa.Array) -> pa.Array:
+        """The bucket a text goes to, and the text packed for its way there."""
+        pack = zstandard.ZstdCompressor(level=5).compress
+        return pa.StructArray.from_arrays([pa.array(bucket_of(ids.to_numpy(), buckets)), pa.array([pack(t.as_buffer()) for t in texts.cast(pa.binary())], pa.binary())], ["bucket", "packed"])
+
+    def unpacked(texts: pa.Table) -> pa.Array:
+        unpack = zstandard.ZstdDecompressor().decompress
+        return pa.array([unpack(t.as_buffer()) for t in texts["packed"]], pa.large_binary()).cast(pa.large_string())
 
     docs = docs.select("doc_id", F.coalesce("doc_id", F.lit(LAST)).alias("order"), F.coalesce("text", F.lit("")).alias("text"))
 
@@ -227,7 +234,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         """Runs of the single strings of passages that aren't settled."""
         found, out = _Findings(found), [RUNS.empty_table()]
         ids = texts["order"].to_numpy()
-        for row, end, data, offsets in text_slices(texts["text"]):
+        for row, end, data, offsets in text_slices(unpacked(texts)):
             starts, ends, hashes, keys, _ = _passages(data, offsets)
             cuts = np.searchsorted(starts, offsets)
             unsure = [np.isin(keys[a:b], found.of(int(doc))[1]) for a, b, doc in zip(cuts[:-1], cuts[1:], ids[row:end])]
@@ -242,7 +249,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         """Take out all strings that an earlier document holds."""
         found, rows = _Findings(found), []
         ids, names = texts["order"].to_numpy(), texts["doc_id"].to_pylist()
-        for row, end, data, offsets in text_slices(texts["text"]):
+        for row, end, data, offsets in text_slices(unpacked(texts)):
             starts, ends, hashes, keys, _ = _passages(data, offsets)
             cuts = np.searchsorted(starts, offsets)
             for i in range(end - row):
@@ -256,7 +263,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         return pa.table([pa.array(column, kind) for column, kind in zip(zip(*rows) if rows else [[]] * len(RESULT), RESULT.values())], list(RESULT))
 
     # both steps read the texts from the same exchange
-    texts = docs.withColumn("bucket", bucket("order")).groupBy("bucket")
+    texts = docs.select("doc_id", "order", sent("order", "text").alias("sent")).select("doc_id", "order", "sent.*").groupBy("bucket")
     strings = texts.cogroup(found.groupBy("bucket")).applyInArrow(look_closer, RUN_COLUMNS).groupBy("range").applyInArrow(_scan(False, buckets), FOUND_COLUMNS)
     return texts.cogroup(found.unionByName(strings).groupBy("bucket")).applyInArrow(cut, RESULT_COLUMNS)
 
