@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+SPREAD = 64  # parts that captures under one top-level domain are dealt to
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """``entries(target, listed_at, action, category)`` as ``(target, category, valid_from, valid_to)``.
@@ -45,6 +46,11 @@ def url_targets(url: Column) -> Column:
     return F.when(host != "", F.array_distinct(found)).otherwise(F.array().cast("array<string>"))
 
 
+def _is_top_level(target: Column) -> Column:
+    """Whether a target is a last part of hosts, such as ``com``, which covers a large share of all captures."""
+    return ~F.contains(target, F.lit(".")) & ~F.contains(target, F.lit("/"))
+
+
 def filter_urls(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """``captures(url, fetched_at, ...)`` with ``blocked``, ``blocked_by`` and ``category``.
 
@@ -58,7 +64,11 @@ def filter_urls(captures: DataFrame, entries: DataFrame) -> DataFrame:
     by_month = lists.crossJoin(F.broadcast(last)).where("valid_from <= last").select(  # `last` is one row
         "target", "category", "valid_from", "valid_to", F.explode(months).alias("month"))
     covered = asked.select("url", "fetched_at", F.trunc("fetched_at", "month").alias("month"), F.explode(url_targets(F.col("url"))).alias("target"))
-    active = covered.join(by_month, ["target", "month"]).where("fetched_at >= valid_from and (valid_to is null or fetched_at < valid_to)")
+    # captures under one top-level domain are spread, and the few entries for such domains are repeated
+    spread = F.pmod(F.xxhash64("url", "fetched_at"), F.lit(SPREAD)).cast("int")
+    covered = covered.withColumn("part", F.when(_is_top_level(F.col("target")), spread).otherwise(0))
+    by_month = by_month.withColumn("part", F.explode(F.when(_is_top_level(F.col("target")), F.sequence(F.lit(0), F.lit(SPREAD - 1))).otherwise(F.array(F.lit(0)))))
+    active = covered.join(by_month, ["target", "month", "part"]).where("fetched_at >= valid_from and (valid_to is null or fetched_at < valid_to)")
     best = active.groupBy("url", "fetched_at").agg(
         F.min(F.struct((-F.length("target")).alias("rank"), "target", "category")).alias("hit"))
     hits = best.select("url", "fetched_at", F.col("hit.target").alias("blocked_by"), F.col("hit.category").alias("category"))

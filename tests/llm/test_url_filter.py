@@ -1,5 +1,7 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from hybridrec.llm.url_filter import filter_urls
 
 
@@ -26,3 +28,11 @@ def test_captures_meet_the_entries_of_their_time(spark):
     assert sorted(map(tuple, got)) == sorted((i, b, c, b is not None) for i, _, _, b, c in captures)
     assert filter_urls(asked, listed.limit(0)).where("blocked").count() == 0
     assert filter_urls(asked.limit(0), listed).count() == 0
+
+
+def test_an_entry_for_a_top_level_domain_covers_all_its_hosts(spark):
+    captures = spark.createDataFrame([(f"http://site{i}.{'com' if i % 3 else 'org'}/page", "2026-03-05") for i in range(300)], "url string, fetched_at string")
+    entries = spark.createDataFrame([("com", "2026-01-01", "add", "all")], "target string, listed_at string, action string, category string")
+    found = filter_urls(captures.withColumn("fetched_at", F.to_timestamp("fetched_at")), entries.withColumn("listed_at", F.to_timestamp("listed_at")))
+    rows = found.collect()
+    assert len(rows) == 300 and all(r.blocked == (".com/" in r.url) for r in rows)
