@@ -17,7 +17,7 @@ from __future__ import annotations
 import hashlib
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hybridrec.functions.hashing import SEED, unit_uniform
@@ -47,8 +47,8 @@ def product_terms(model: NcfModel) -> DataFrame:
                                  dot("embedding", _lit_vector(model.w_product)).alias("product_term"))
 
 
-def sigmoid_score(model: NcfModel) -> F.Column:
-    z = (F.col("user_term") + F.col("product_term")) + F.lit(model.bias)
+def sigmoid_score(model: NcfModel, product_term: str = "product_term") -> F.Column:
+    z = (F.col("user_term") + F.col(product_term)) + F.lit(model.bias)
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
 
 
@@ -114,20 +114,30 @@ def parameter_rows(model: NcfModel) -> DataFrame:
 def score_all_products(requests: DataFrame, model: NcfModel, block_rows: int = 4096) -> DataFrame:
     """Every product of the model scored for each request of a known user.
 
-    The result has one row per (request, product) by definition.  Products
-    are split into hash blocks and each request row meets every block through
-    an equi-join on the block number, so the pairs are produced block by
-    block across tasks.  Rank: rounded score descending, then product id.
+    The result has one row per (request, product) by definition.  Blocks of products meet blocks of
+    requests through an equi-join on both block numbers, so neither a long catalogue nor many
+    requests share one key.  Rank: rounded score descending, then product id.
+
+    Products are put in order once, by their own term, which is every user's order.  Only where a
+    product's rounded score equals that of the product before or after it are rows ordered again.
     """
-    from pyspark.sql import Window
-    known = (requests.filter(F.col("user_id").isNotNull()).select("request_id", "user_id")
-             .join(user_terms(model), "user_id"))
-    terms = product_terms(model)
-    n = terms.count()
-    n_blocks = max(1, math.ceil(n / block_rows))
-    blocks = terms.withColumn("_blk", F.pmod(F.xxhash64("product_id"), F.lit(n_blocks)))
-    fanned = known.withColumn("_blk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n_blocks - 1).cast("bigint"))))
-    pairs = fanned.join(blocks, "_blk").withColumn("ncf_score", sigmoid_score(model))
-    w = Window.partitionBy("request_id").orderBy(round6("ncf_score").desc(), F.col("product_id").asc())
-    return pairs.select("request_id", "user_id", "product_id", "ncf_score",
-                        F.row_number().over(w).cast("int").alias("rank"))
+    from hybridrec.operators.catalog import global_positions
+    ordered = global_positions(product_terms(model), [F.col("product_term").desc()], "place")
+    beside = [ordered.select((F.col("place") + step).alias("place"), F.col("product_term").alias(name)) for name, step in (("above", 1), ("below", -1))]
+    products = ordered.join(beside[0], "place", "left").join(beside[1], "place", "left")
+    known = requests.filter(F.col("user_id").isNotNull()).select("request_id", "user_id").join(user_terms(model), "user_id")
+    last_block, last_slice = (max(0, (table.count() - 1) // block_rows) for table in (ordered, requests))
+
+    def every(last: int) -> F.Column:
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(last).cast("bigint")))
+
+    products = products.withColumn("block", F.floor(F.col("place") / block_rows)).withColumn("slice", every(last_slice))
+    known = known.withColumn("slice", F.pmod(F.xxhash64("request_id"), F.lit(last_slice + 1))).withColumn("block", every(last_block))
+    keys = [round6(sigmoid_score(model, term)) for term in ("product_term", "above", "below")]
+    pairs = known.join(products, ["block", "slice"]).withColumn("ncf_score", sigmoid_score(model)).withColumn("key", keys[0])
+    tied = F.col("key").eqNullSafe(keys[1]) | F.col("key").eqNullSafe(keys[2])
+    columns = ["request_id", "user_id", "product_id", "ncf_score"]
+    alike = Window.partitionBy("request_id", "key")
+    again = F.min("place").over(alike) + F.row_number().over(alike.orderBy("product_id"))
+    return (pairs.where(~tied).select(*columns, (F.col("place") + 1).cast("int").alias("rank"))
+            .unionByName(pairs.where(tied).select(*columns, again.cast("int").alias("rank"))))
