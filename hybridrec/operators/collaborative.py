@@ -10,7 +10,7 @@ in id order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hybridrec.functions.ranking import round6, top_n_within
@@ -18,6 +18,7 @@ from hybridrec.operators.similarity import top_k_cosine
 
 NEIGHBOURS = 10
 FACTOR_WIDTH = 20
+CODES_PER_BUCKET = 4096
 
 
 def collaborative_users(train: DataFrame, factors: DataFrame) -> DataFrame:
@@ -54,25 +55,30 @@ def rank_unrated(requests: DataFrame, scores: DataFrame, interactions: DataFrame
     ``catalog_index``: ``(product_id, idx)`` dense codes in id order.
 
     Scored products compete directly.  Zero-score products are not produced
-    by crossing users with the catalogue: for each user, the excluded codes
-    (rated above 0, or scored non-zero) form a sorted set E, and the first
-    ``n`` codes of ``[0, n + |E|)`` not in E are exactly the ``n`` smallest
-    eligible zero-score products.  The work per user is bounded by its own
-    ``n + |E|``.
+    by crossing users with the catalogue: a user's ``n`` smallest codes that are
+    neither rated above 0 nor scored (the set E) all lie in ``[0, n + |E|)``.
+    That range is cut into buckets of ``CODES_PER_BUCKET`` codes, and only those
+    up to the ``n``-th free code are looked into.  No list of codes is longer
+    than a bucket, however much a user has rated.
     """
     users = requests.select("user_id", "n").groupBy("user_id").agg(F.max("n").alias("_n"))
     rated = interactions.filter(F.col("rating") > 0).select("user_id", "product_id").distinct()
     nonzero = scores.filter(round6("cf_score") != 0).select("user_id", "product_id")
     excluded = rated.unionByName(nonzero).distinct().join(catalog_index, "product_id")
-    ex = excluded.groupBy("user_id").agg(F.collect_list("idx").alias("_ex"))
+    taken = (excluded.groupBy("user_id", F.floor(F.col("idx") / CODES_PER_BUCKET).alias("_bucket"))
+             .agg(F.collect_list("idx").alias("_taken")))
     n_products = catalog_index.count()
-    fill = (users.join(ex, "user_id", "left")
-            .withColumn("_ex", F.coalesce("_ex", F.array().cast("array<bigint>")))
-            .withColumn("_upto", F.least(F.lit(n_products), F.col("_n") + F.size("_ex")) - 1)
-            .withColumn("_codes", F.slice(F.array_except(
-                F.sequence(F.lit(0).cast("bigint"), F.col("_upto").cast("bigint")), F.col("_ex")),
-                1, F.col("_n")))
-            .select("user_id", F.explode("_codes").alias("idx"))
+    upto = F.least(F.lit(n_products), F.col("_n") + F.coalesce("_all", F.lit(0)))
+    buckets = (users.join(taken.groupBy("user_id").agg(F.sum(F.size("_taken")).alias("_all")), "user_id", "left")
+               .withColumn("_upto", upto).filter(F.col("_upto") > 0)
+               .withColumn("_bucket", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_upto") - 1) / CODES_PER_BUCKET)))))
+    begin = F.col("_bucket") * CODES_PER_BUCKET
+    earlier = Window.partitionBy("user_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    free = F.array_except(F.sequence(begin, F.least(begin + CODES_PER_BUCKET, F.lit(n_products)) - 1), F.coalesce("_taken", F.array().cast("array<bigint>")))
+    fill = (buckets.join(taken, ["user_id", "_bucket"], "left")
+            .withColumn("_left", F.col("_n") - begin + F.coalesce(F.sum(F.coalesce(F.size("_taken"), F.lit(0))).over(earlier), F.lit(0)))
+            .filter(F.col("_left") > 0)
+            .select("user_id", F.explode(F.slice(free, F.lit(1), F.col("_left").cast("int"))).alias("idx"))
             .join(catalog_index, "idx").select("user_id", "product_id"))
     # Scored candidates: unrated products with a non-zero rounded score.
     scored = (scores.join(users.select("user_id"), "user_id", "left_semi")
