@@ -75,10 +75,11 @@ def _matrix(vectors, width: int) -> np.ndarray:
     return out
 
 
-def block_top_k(anchor_ids, anchor_vecs: np.ndarray, item_ids, item_vecs: np.ndarray, k: int,
+def block_top_k(anchor_ids, anchor_vecs: np.ndarray, item_ids, item_vecs: np.ndarray, k,
                 exclude_same_id: bool = True):
     """Local top-k of one block pair: cosine, rounded-score order, ties by item id.
 
+    ``k`` is a number, or an array with one for each anchor.
     Returns three aligned arrays (anchor ids, item ids, unrounded cosines).
     """
     order = np.argsort(np.asarray(item_ids, dtype=object), kind="stable")
@@ -89,9 +90,11 @@ def block_top_k(anchor_ids, anchor_vecs: np.ndarray, item_ids, item_vecs: np.nda
     ni = np.sqrt(np.einsum("ij,ij->i", item_vecs, item_vecs))
     na = np.sqrt(np.einsum("ij,ij->i", anchor_vecs, anchor_vecs))
     out_a, out_i, out_s = [], [], []
-    kk = min(k, len(item_ids))
+    depth = np.broadcast_to(k, len(anchor_ids))
     for start in range(0, len(anchor_ids), _CHUNK):
         a_ids = anchor_ids[start:start + _CHUNK]
+        wanted = depth[start:start + _CHUNK]
+        kk = min(int(wanted.max()), len(item_ids))
         dots = anchor_vecs[start:start + _CHUNK] @ item_vecs.T
         denom = np.outer(na[start:start + _CHUNK], ni)
         with np.errstate(invalid="ignore", divide="ignore"):
@@ -106,7 +109,7 @@ def block_top_k(anchor_ids, anchor_vecs: np.ndarray, item_ids, item_vecs: np.nda
         idx = np.argsort(-key, axis=1, kind="stable")[:, :kk]
         rows = np.repeat(np.arange(len(a_ids)), kk)
         cols = idx.reshape(-1)
-        keep = np.isfinite(key[rows, cols])
+        keep = np.isfinite(key[rows, cols]) & (np.tile(np.arange(kk), len(a_ids)) < wanted[rows])
         out_a.append(a_ids[rows][keep])
         out_i.append(item_ids[cols][keep])
         out_s.append(cos[rows, cols][keep])
@@ -131,7 +134,7 @@ def _arrow_matrix(col, width: int) -> np.ndarray:
     return _matrix(col.to_pylist(), width)
 
 
-def _pair_kernel(k: int, width: int, exclude_same_id: bool):
+def _pair_kernel(width: int, exclude_same_id: bool):
     import pyarrow as pa
 
     def run(left, right):
@@ -141,7 +144,7 @@ def _pair_kernel(k: int, width: int, exclude_same_id: bool):
         a, i, s = block_top_k(np.asarray(left.column("id").to_pylist(), dtype=object),
                               _arrow_matrix(left.column("vector"), width),
                               np.asarray(right.column("id").to_pylist(), dtype=object),
-                              _arrow_matrix(right.column("vector"), width), k, exclude_same_id)
+                              _arrow_matrix(right.column("vector"), width), left.column("k").to_numpy(), exclude_same_id)
         return pa.table({"anchor_id": pa.array(list(a), pa.string()), "item_id": pa.array(list(i), pa.string()),
                          "score": pa.array(np.asarray(s, dtype=np.float64), pa.float64())})
     return run
@@ -157,33 +160,40 @@ def _sizes(anchors: DataFrame, items: DataFrame):
     return got.get(0, 0), got.get(1, 0)
 
 
-def top_k_cosine(anchors: DataFrame, items: DataFrame, k: int, width: int = VECTOR_WIDTH,
+def top_k_cosine(anchors: DataFrame, items: DataFrame, k: int | str, width: int = VECTOR_WIDTH,
                  block_rows: int = DEFAULT_BLOCK_ROWS, exclude_same_id: bool = True) -> DataFrame:
     """Exact top-k items by cosine for every anchor.
 
     ``anchors`` and ``items`` are ``(id, vector)`` frames (a null vector is the
     zero vector).  Returns ``(anchor_id, rank, item_id, score)`` with ranks
     1..k by rounded cosine descending, then item id ascending.  An item with
-    the anchor's own id is excluded when ``exclude_same_id``.
+    the anchor's own id is excluded when ``exclude_same_id``.  ``k`` is a number, or the name
+    of an integer column of ``anchors`` that holds each anchor's own; one below 1 gives no rows.
     """
+    depth = F.col(k) if isinstance(k, str) else F.lit(k)
+    anchors = anchors.select("id", "vector", depth.cast("int").alias("k")).filter("k > 0")
     n_anchor, n_item = _sizes(anchors, items)
-    if n_anchor == 0 or n_item == 0 or k < 1:
+    if n_anchor == 0 or n_item == 0:
         return anchors.sparkSession.createDataFrame([], "anchor_id string, rank int, item_id string, score double")
     nb_a = max(1, math.ceil(n_anchor / block_rows))
     nb_i = max(1, math.ceil(n_item / block_rows))
     # Fresh column aliases keep the two sides distinct when they share lineage.
     # Block keys must have the same type on both sides for the groups to meet.
-    left = (anchors.select(F.col("id").alias("id"), F.col("vector").alias("vector"),
+    left = (anchors.select(F.col("id").alias("id"), F.col("vector").alias("vector"), F.col("k").alias("k"),
                            F.pmod(F.xxhash64("id"), F.lit(nb_a)).cast("int").alias("_ab"))
             .withColumn("_ib", F.explode(F.sequence(F.lit(0), F.lit(nb_i - 1)))))
     right = (items.select(F.col("id").alias("id"), F.col("vector").alias("vector"),
                           F.pmod(F.xxhash64("id"), F.lit(nb_i)).cast("int").alias("_ib"))
              .withColumn("_ab", F.explode(F.sequence(F.lit(0), F.lit(nb_a - 1)))))
     local = (left.groupBy("_ab", "_ib").cogroup(right.groupBy("_ab", "_ib"))
-             .applyInArrow(_pair_kernel(k, width, exclude_same_id), _PAIR_SCHEMA))
+             .applyInArrow(_pair_kernel(width, exclude_same_id), _PAIR_SCHEMA))
     # Each anchor has at most k rows per item block: a bounded group.
     w = Window.partitionBy("anchor_id").orderBy(round6("score").desc(), F.col("item_id").asc())
-    ranked = local.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    ranked = local.withColumn("rank", F.row_number().over(w))
+    if isinstance(k, str):
+        ranked = ranked.join(anchors.select(F.col("id").alias("anchor_id"), "k"), "anchor_id").filter(F.col("rank") <= F.col("k"))
+    else:
+        ranked = ranked.filter(F.col("rank") <= k)
     return ranked.select("anchor_id", F.col("rank").cast("int"), "item_id", "score")
 
 
@@ -235,9 +245,9 @@ def _bucket_candidates(anchors: DataFrame, items: DataFrame, k: int, width: int,
              .withColumn("_is", F.pmod(F.xxhash64(F.lit(table), "id"), F.col("_sl")).cast("int"))
              .withColumn("_as", F.explode(F.sequence(F.lit(0), F.col("_sl") - 1))))
     keys = ["_code", "_as", "_is"]
-    return (left.select(*keys, "id", "vector").groupBy(*keys)
+    return (left.select(*keys, "id", "vector", F.lit(k).alias("k")).groupBy(*keys)
             .cogroup(right.select(*keys, "id", "vector").groupBy(*keys))
-            .applyInArrow(_pair_kernel(k, width, True), _PAIR_SCHEMA))
+            .applyInArrow(_pair_kernel(width, True), _PAIR_SCHEMA))
 
 
 def _merge_ranked(cand: DataFrame, k: int) -> DataFrame:

@@ -177,9 +177,8 @@ def recommend_content(spark: SparkSession, data_dir: str) -> DataFrame:
            .select("request_id", F.col("anchor_product_id").alias("anchor_id"),
                    F.coalesce("top_n", F.lit(CONTENT_TOP_N)).alias("n"))
            .join(inp.catalog.select(F.col("product_id").alias("anchor_id")), "anchor_id", "left_semi"))
-    k = req.agg(F.max("n").alias("k")).collect()[0]["k"] or 0
-    anchors = vecs.join(req.select(F.col("anchor_id").alias("id")).distinct(), "id", "left_semi")
-    top = sim.top_k_cosine(anchors, vecs, int(k))
+    anchors = vecs.join(req.groupBy(F.col("anchor_id").alias("id")).agg(F.max("n").alias("most")), "id")
+    top = sim.top_k_cosine(anchors, vecs, "most")
     rows = req.join(top, "anchor_id").filter(F.col("rank") <= F.col("n"))
     return rows.withColumnRenamed("item_id", "product_id").join(inp.catalog, "product_id").select(
         "request_id", "rank", "anchor_id", "product_id", F.col("score").alias("cb_score"),

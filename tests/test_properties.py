@@ -63,6 +63,15 @@ def test_exact_search_is_partition_independent(spark):
     assert a == b
 
 
+def test_each_anchor_may_have_its_own_depth(spark):
+    vecs = _vectors(spark, 200, 8)
+    full = {(r["anchor_id"], r["rank"]): r["item_id"] for r in top_k_cosine(vecs, vecs, 199, width=8).collect()}
+    depth = {f"v{i:05d}": i % 7 - 1 for i in range(0, 200, 3)} | {"v00001": 500}
+    asking = vecs.join(spark.createDataFrame(list(depth.items()), "id string, most int"), "id")
+    got = {(r["anchor_id"], r["rank"]): r["item_id"] for r in top_k_cosine(asking, vecs, "most", width=8, block_rows=30).collect()}
+    assert got == {(a, rank): item for (a, rank), item in full.items() if rank <= depth.get(a, 0)}
+
+
 def test_approximate_search_recall(spark):
     vecs = _vectors(spark, 3000, 8)
     exact = {(r["anchor_id"], r["item_id"]) for r in top_k_cosine(vecs, vecs, 5, width=8).collect()}
