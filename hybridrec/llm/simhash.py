@@ -2,8 +2,8 @@
 
 Candidates come from covering locality-sensitive hashing: structured bit masks for which any
 two fingerprints within the distance agree under at least one mask, so no pair is missed.
-Only distinct fingerprints take part, and a bucket is never expanded into its pairs: members
-that share a bucket meet at the points one bit away from them.
+Only distinct fingerprints take part, and a bucket is never expanded into its pairs: close members
+of a bucket meet at the points one bit away from them, where only bits outside the bucket's mask differ.
 """
 
 from __future__ import annotations
@@ -94,27 +94,27 @@ def _signed(x: int) -> int:
 def link_fingerprints(prints: DataFrame, distance: int = 2) -> DataFrame:
     """Edges ``(a, b)`` that connect exactly the distinct ``fingerprint`` values within ``distance`` bits.
 
-    ``distance`` is 1 or 2.  Within 2 bits, two values have a common point at most one bit from
-    each; within 1 bit, they are equal once that bit is cleared.
+    ``distance`` is 1 or 2.  Two values that close differ only outside one of the masks, so they
+    share its bucket.  There, values within 2 bits have a common point at most one bit from each,
+    and values within 1 bit are equal once that bit is cleared.
     """
     if distance not in (1, 2):
         raise ValueError("distance must be 1 or 2")
-    masks = F.array(*[F.struct(F.lit(k).alias("k"), F.lit(_signed(m)).alias("m")) for k, m in enumerate(covering_masks(distance))])
+    masks = F.array(*[F.struct(F.lit(k).alias("k"), F.lit(_signed(m)).alias("mask")) for k, m in enumerate(covering_masks(distance))])
     tables = prints.select("fingerprint", F.explode(masks).alias("t")).select(
-        "fingerprint", F.col("t.k").alias("table"), F.col("fingerprint").bitwiseAND(F.col("t.m")).alias("key"))
+        "fingerprint", F.col("t.k").alias("table"), F.col("t.mask").alias("mask"), F.col("fingerprint").bitwiseAND(F.col("t.mask")).alias("key"))
     shared = (tables.groupBy("table", "key").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"))
               .where("low < high").select("table", "key"))
-    close = tables.join(shared, ["table", "key"], "left_semi").select("fingerprint").distinct()
-    flips = F.array(*[F.lit(_signed(1 << i)) for i in range(BITS)])
+    members = tables.join(shared, ["table", "key"], "left_semi")
+    free = F.filter(F.array(*[F.lit(_signed(1 << i)) for i in range(BITS)]), lambda bit: bit.bitwiseAND(F.col("mask")) == 0)
     if distance == 2:
-        points = F.concat(F.array(F.lit(0).cast("long")), flips)
-        met = close.select("fingerprint", F.explode(points).alias("flip")).select(
-            "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("point"), F.lit(0).cast("long").alias("bit"))
+        met = members.select("fingerprint", "table", F.explode(F.concat(F.array(F.lit(0).cast("long")), free)).alias("flip")).select(
+            "fingerprint", "table", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("point"), F.lit(0).cast("long").alias("bit"))
     else:
-        met = close.select("fingerprint", F.explode(flips).alias("bit")).select(
-            "fingerprint", F.col("fingerprint").bitwiseAND(F.bitwise_not("bit")).alias("point"), "bit")
-    # a point has at most 65 fingerprints around it, so these lists are bounded
-    around = met.groupBy("point", "bit").agg(F.collect_list("fingerprint").alias("all")).where(F.size("all") > 1)
+        met = members.select("fingerprint", "table", F.explode(free).alias("bit")).select(
+            "fingerprint", "table", F.col("fingerprint").bitwiseAND(F.bitwise_not("bit")).alias("point"), "bit")
+    # a point keeps the bits under the mask, so only members of one bucket meet, and at most one more than there are free bits
+    around = met.groupBy("table", "point", "bit").agg(F.collect_list("fingerprint").alias("all")).where(F.size("all") > 1)
     return (around.select(F.explode("all").alias("a"), F.array_min("all").alias("b")).where("a <> b").distinct())
 
 

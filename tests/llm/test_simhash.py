@@ -1,3 +1,4 @@
+import random
 from itertools import combinations
 
 import pytest
@@ -61,6 +62,25 @@ def test_links_join_exactly_the_close_fingerprints(spark):
         simhash.link_fingerprints(prints, 3)
 
 
+@pytest.mark.parametrize("distance", [1, 2])
+def test_every_mask_is_needed_to_find_all_links(spark, distance, monkeypatch):
+    pick = random.Random(distance)
+    values = []
+    for _ in range(150):  # pairs that differ in just so many bits, far from all others
+        value = pick.getrandbits(64)
+        values.append((value, value ^ sum(1 << b for b in pick.sample(range(64), distance))))
+    signed = [tuple(sorted(v - (1 << 64) if v >> 63 else v for v in pair)) for pair in values]
+    prints = spark.createDataFrame([(v,) for pair in signed for v in pair], "fingerprint long")
+
+    def links():
+        return {tuple(sorted(r)) for r in simhash.link_fingerprints(prints, distance).collect()}
+
+    assert links() == set(signed)
+    masks = simhash.covering_masks(distance)
+    monkeypatch.setattr(simhash, "covering_masks", lambda _: masks[1:])
+    assert links() < set(signed)
+
+
 def test_one_document_of_each_group_stays(spark):
     text = "the quick brown fox jumps over the lazy dog"
     rows = [(5, text, 1), (2, text, 2), (2, text, 2), (None, text, 3), (9, "quite another text about rivers", 4), (None, None, 5)]
