@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from hybridrec.operators.similarity import block_top_k, top_k_cosine
+from hybridrec.operators.similarity import approx_top_k_cosine, block_top_k, top_k_cosine
 
 
 def _plan(df):
@@ -30,3 +30,14 @@ def test_block_search_agrees_with_sorting_all_scores():
         order = np.lexsort((ids.astype(str), -np.floor(cos * 1e6 + 0.5)))
         got = block_top_k(ids[[anchor]], vectors[[anchor]], ids, vectors, k)
         assert list(got[1]) == [ids[j] for j in order if j != anchor][:k]
+
+
+def test_approximate_search_finds_most_neighbours_without_clusters(spark):
+    rng = np.random.default_rng(6)
+    rows = [(f"v{i:04d}", [float(x) for x in v]) for i, v in enumerate(rng.standard_normal((2500, 6)))]
+    rows += [(f"z{i}", [0.0] * 6) for i in range(3)]
+    vecs = spark.createDataFrame(rows, "id string, vector array<double>")
+    exact = {(r.anchor_id, r.item_id) for r in top_k_cosine(vecs, vecs, 5, width=6).collect()}
+    found = [(r.anchor_id, r.item_id) for r in approx_top_k_cosine(vecs, vecs, 5, width=6, bucket_rows=50).collect()]
+    assert len(found) == len(set(found)) == 5 * len(rows)
+    assert len(exact & set(found)) >= 0.9 * len(exact)
