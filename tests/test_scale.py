@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from hybridrec.operators import ncf, training
 from hybridrec.operators.similarity import approx_top_k_cosine, block_top_k, top_k_cosine
 
 
@@ -41,3 +42,13 @@ def test_approximate_search_finds_most_neighbours_without_clusters(spark):
     found = [(r.anchor_id, r.item_id) for r in approx_top_k_cosine(vecs, vecs, 5, width=6, bucket_rows=50).collect()]
     assert len(found) == len(set(found)) == 5 * len(rows)
     assert len(exact & set(found)) >= 0.9 * len(exact)
+
+
+def test_embeddings_are_not_shuffled_in_training(spark, tmp_path):
+    labels = spark.createDataFrame([(f"r{i}", f"u{i}", f"p{i % 3}", 0.5) for i in range(9)], "review_id string, user_id string, product_id string, label double")
+    users = ncf.init_model(labels, width=2).users.select("id", F.col("embedding").alias("start"))
+    name = training._bucketed(users, str(tmp_path / "users"))
+    rows = spark.createDataFrame([("user", "u1", [1], [0.5], [])], training.ROW_COLUMNS).repartition(3)
+    plan = _plan(training._caught_up(rows, spark.table(name), np.ones((2, 2)), [9], 1, 0.01, True)).split("Physical Plan")[-1]
+    spark.sql(f"DROP TABLE {name}")
+    assert "ShuffledHashJoin" in plan and "Bucketed: true" in plan
