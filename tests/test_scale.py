@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from hybridrec.operators import ncf, training
+from hybridrec.operators import hybrid, ncf, training
 from hybridrec.operators.similarity import approx_top_k_cosine, block_top_k, top_k_cosine
 
 
@@ -52,3 +52,15 @@ def test_embeddings_are_not_shuffled_in_training(spark, tmp_path):
     plan = _plan(training._caught_up(rows, spark.table(name), np.ones((2, 2)), [9], 1, 0.01, True)).split("Physical Plan")[-1]
     spark.sql(f"DROP TABLE {name}")
     assert "ShuffledHashJoin" in plan and "Bucketed: true" in plan
+
+
+def test_sample_keeps_one_row_a_user_until_it_is_drawn(spark):
+    users = spark.createDataFrame([("a",), ("b",)], "user_id string")
+    pool = [(f"p{i}", 4.0) for i in range(90)]
+    train = spark.createDataFrame([("a", f"p{i}") for i in range(80)] + [("a", "p1"), ("c", "p3")], "user_id string, product_id string")
+    sample = hybrid.sample_popular(users, pool, 20)
+    assert "Window" not in _plan(sample)
+    drawn = {tuple(r) for r in sample.collect()}
+    assert {u: sum(x == u for x, _ in drawn) for u in "ab"} == {"a": 20, "b": 20}
+    left = {tuple(r) for r in hybrid.generate_candidates(users, train, pool, 20).collect()}
+    assert left == drawn - {("a", f"p{i}") for i in range(80)}
