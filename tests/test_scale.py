@@ -64,3 +64,22 @@ def test_sample_keeps_one_row_a_user_until_it_is_drawn(spark):
     assert {u: sum(x == u for x, _ in drawn) for u in "ab"} == {"a": 20, "b": 20}
     left = {tuple(r) for r in hybrid.generate_candidates(users, train, pool, 20).collect()}
     assert left == drawn - {("a", f"p{i}") for i in range(80)}
+
+
+def _few_requests(spark):
+    """Two users' requests over a pool of three products, with vectors and a neural model of width 2."""
+    catalog = spark.createDataFrame([(p, f"name {p}", "c", 4.0) for p in "abcd"], "product_id string, product_name string, category string, avg_rating double")
+    vectors = spark.createDataFrame([(p, [1.0, float(i)]) for i, p in enumerate("abcd")], "id string, vector array<double>")
+    train = spark.createDataFrame([("u", "d", 5.0), ("v", "a", 3.0)], "user_id string, product_id string, rating double")
+    requests = spark.createDataFrame([(1, "u", None, 2), (2, "v", "d", None), (3, "new", None, 1), (4, None, "a", 3)],
+                                     "request_id int, user_id string, anchor_product_id string, top_n int")
+    model = ncf.init_model(train, width=2)
+    return requests, train, catalog, [(p, 4.0) for p in "abc"], vectors, model
+
+
+def test_content_scores_do_not_shuffle_candidates(spark):
+    requests, train, catalog, pool, vectors, _ = _few_requests(spark)
+    rows = spark.createDataFrame([(1, "d", p, 2) for p in "abc"], "request_id int, anchor_id string, product_id string, m int")
+    scored = hybrid.content_scores(rows, catalog, None, width=2, usable=vectors)
+    assert "Exchange hashpartitioning" not in _plan(scored).split("Physical Plan")[-1]
+    assert {r.product_id: r.cb_score > 0 for r in scored.collect()} == {"a": False, "b": True, "c": True}
