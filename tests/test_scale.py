@@ -77,9 +77,25 @@ def _few_requests(spark):
     return requests, train, catalog, [(p, 4.0) for p in "abc"], vectors, model
 
 
+def test_neural_scores_do_not_shuffle_candidates_by_user(spark):
+    requests, train, catalog, pool, vectors, model = _few_requests(spark)
+    scored = hybrid.scored_candidates(requests, train, catalog, pool, vectors, model, content_mode="none")
+    assert "Exchange hashpartitioning(user_id" not in _plan(scored).split("Physical Plan")[-1]
+    alone = hybrid.neural_scores(scored.select("request_id", "user_id", "product_id"), model, pool)
+    got, want = ({(r.request_id, r.product_id): r.ncf_score for r in rows.collect()} for rows in (scored, alone))
+    assert got == want and len(got) == 8 and got[3, "a"] == 0 < got[1, "a"]
+
+
 def test_content_scores_do_not_shuffle_candidates(spark):
     requests, train, catalog, pool, vectors, _ = _few_requests(spark)
     rows = spark.createDataFrame([(1, "d", p, 2) for p in "abc"], "request_id int, anchor_id string, product_id string, m int")
     scored = hybrid.content_scores(rows, catalog, None, width=2, usable=vectors)
     assert "Exchange hashpartitioning" not in _plan(scored).split("Physical Plan")[-1]
     assert {r.product_id: r.cb_score > 0 for r in scored.collect()} == {"a": False, "b": True, "c": True}
+
+
+def test_candidates_are_cut_before_they_are_shuffled_for_ranking(spark):
+    requests, train, catalog, pool, vectors, model = _few_requests(spark)
+    ranked = hybrid.score_and_rerank(requests, train, catalog, pool, None, model)
+    assert "WindowGroupLimit" in _plan(ranked).split("Physical Plan")[-1]
+    assert {(r.request_id, r["rank"]) for r in ranked.collect()} == {(1, 1), (1, 2), (2, 1), (2, 2), (3, 1)}
