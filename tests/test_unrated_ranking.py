@@ -26,3 +26,16 @@ def test_best_unrated_products_match_brute_force(spark, bucket, monkeypatch):
         left.sort(key=lambda p: (-round(scores.get((user, p), 0.0), 6), p))
         want |= {(request, rank, p) for rank, p in enumerate(left[:n], 1)}
     assert {(r.request_id, r["rank"], r.product_id) for r in got} == want and len(got) == len(want)
+
+
+def test_zero_scores_are_filled_in_only_for_users_with_too_few_scores(spark, monkeypatch):
+    stored = {}
+    monkeypatch.setattr(collaborative, "stage", lambda rows, name: stored.setdefault(name, rows.checkpoint()))
+    scores = [("many", "p1", 2.0), ("many", "p2", 1.0), ("few", "p1", 2.0), ("few", "p2", 1.0), ("few", "p3", 1e-9)]
+    got = collaborative.rank_unrated(
+        spark.createDataFrame([(1, "many", 2), (2, "few", 2)], "request_id long, user_id string, n int"),
+        spark.createDataFrame(scores, "user_id string, product_id string, cf_score double"),
+        spark.createDataFrame([("few", "p1", 4.0)], "user_id string, product_id string, rating double"),
+        spark.createDataFrame([(f"p{i}", i) for i in range(4)], "product_id string, idx long")).collect()
+    assert {(r.request_id, r["rank"], r.product_id) for r in got} == {(1, 1, "p1"), (1, 2, "p2"), (2, 1, "p2"), (2, 2, "p0")}
+    assert [r.user_id for r in stored["users-to-fill"].collect()] == ["few"]
