@@ -5,14 +5,12 @@ The stored state is the latest raw record of every review (largest
 for every review id it touches, whichever record is later, so merging the
 same batch twice, or batches in any order, gives the same state.
 
-Tables derived from the state are updated by deltas over the reviews whose
-current record changed:
+The stored records are bucketed by review id, so a merge shuffles the incoming records but not the
+stored ones.  (A table that another session wrote is shuffled once.)  Tables derived from the state follow
+from its new version, so a revised review counts once and one whose new record fails the rules drops out:
 
-* the clean table loses the old clean rows of those reviews and gains the
-  clean rows of their new records (a review whose new record fails the rules
-  drops out);
-* per-product statistics and per-(product, day) counts subtract the old
-  contribution and add the new one, so a revised review is counted once.
+* the clean table and the failing part of the quarantine, row by row;
+* per-product statistics and per-(product, day) counts, from the clean table.
 
 Every table is written as a new numbered version; a merge counts as done only
 when its version is complete, and the ids of merged batches are stored with
@@ -21,12 +19,13 @@ it, which is what makes replays and restarts safe.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hybridrec.operators.cleaning import classify_records, _clean_projection
+from hybridrec.operators.cleaning import classify_current, latest_records, superseded_records, _clean_projection
 from hybridrec.plans.versions import latest_version, mark_complete, next_version_path
 from hybridrec.sources.feed import RAW_FEED_SCHEMA
 
@@ -34,14 +33,6 @@ RAW_COLUMNS = [f.name for f in RAW_FEED_SCHEMA.fields]
 LATE_AFTER_SECONDS = 48 * 3600
 
 
-def _rank_versions(records: DataFrame) -> DataFrame:
-    """Rank the records of each review: latest arrival first; on an exact tie the
-    stored record (``_src`` 0) stays ahead of an incoming copy."""
-    w = Window.partitionBy("review_id").orderBy(F.col("ingested_at").desc(), F.col("batch_id").desc(),
-                                                F.col("_src").asc())
-    return records.withColumn("_rn", F.row_number().over(w))
-
-
 def _stats(clean: DataFrame) -> DataFrame:
     return clean.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
 
@@ -62,12 +53,15 @@ def _daily(clean: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
 
 
-def _apply_delta(current: DataFrame | None, minus: DataFrame, plus: DataFrame, keys) -> DataFrame:
-    delta = (plus.unionByName(minus.select(*keys, (-F.col("n")).alias("n"), (-F.col("s")).alias("s"))))
-    if current is not None:
-        delta = delta.unionByName(current.select(*keys, "n", "s"))
-    out = delta.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
-    return out.filter(F.col("n") > 0)
+def _newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The latest record of each review; a ``stored`` one stays ahead of an incoming copy."""
+    nameless = stored.where("review_id is null").unionByName(incoming.where("review_id is null"))
+    old, new = (records.where("review_id is not null").select("review_id", F.struct(*RAW_COLUMNS).alias(side))
+                for records, side in ((stored, "old"), (latest_records(incoming), "new")))
+    arrival = [F.struct(f"{side}.ingested_at", f"{side}.batch_id") for side in ("new", "old")]
+    revised = F.isnull("old") | (F.isnotnull("new") & (arrival[0] > arrival[1]))
+    named = old.join(new, "review_id", "full").select(F.when(revised, F.col("new")).otherwise(F.col("old")).alias("r")).select("r.*")
+    return named.unionByName(latest_records(nameless))
 
 
 @dataclass
@@ -105,63 +99,47 @@ class ReviewStore:
         records, keys = self._unmerged(records, batch_key)
         if keys.isEmpty():
             return False
-        spark = self.spark
-        prev = self.current()
-        incoming = records.select(*RAW_COLUMNS).withColumn("_src", F.lit(1))
-        if prev is None:
-            ranked = _rank_versions(incoming)
-            old_latest = None
-        else:
-            old_latest = spark.read.parquet(f"{prev}/latest")
-            touched = old_latest.join(incoming.select("review_id").distinct(), "review_id", "left_semi")
-            ranked = _rank_versions(touched.withColumn("_src", F.lit(0)).unionByName(incoming))
-        ranked = ranked.checkpoint(eager=True)
-        # Reviews whose current record now comes from this batch.
-        changed = ranked.filter((F.col("_rn") == 1) & (F.col("_src") == 1)).drop("_rn", "_src")
-        if not self.derived:
-            latest = changed if old_latest is None else old_latest.join(
-                changed.select("review_id"), "review_id", "left_anti").unionByName(changed)
-            target = next_version_path(spark, self.root)
-            latest.write.mode("overwrite").parquet(f"{target}/latest")
-            self._write_batches(target, prev, keys)
-            return True
-        losers = ranked.filter(F.col("_rn") > 1).select(
-            "review_id", "ingested_at", F.col("batch_id").cast("bigint"), F.lit("superseded").alias("reason"))
-        changed_ids = changed.select("review_id")
-        classified = classify_records(changed)
-        new_clean_rows = _clean_projection(classified.filter(F.col("reason").isNull()))
-        failing = classified.filter(F.col("reason").isNotNull()).select(
-            "review_id", "ingested_at", F.col("batch_id").cast("bigint"), "reason")
-
-        if old_latest is None:
-            latest, clean = changed, new_clean_rows
-            stats = _stats(new_clean_rows)
-            daily = _daily(new_clean_rows)
-            rejects = losers.unionByName(failing)
-        else:
-            old_clean = spark.read.parquet(f"{prev}/clean")
-            removed = old_clean.join(changed_ids, "review_id", "left_semi")
-            latest = old_latest.join(changed_ids, "review_id", "left_anti").unionByName(changed)
-            clean = old_clean.join(changed_ids, "review_id", "left_anti").unionByName(new_clean_rows)
-            stats = _apply_delta(spark.read.parquet(f"{prev}/product_stats"), _stats(removed),
-                                 _stats(new_clean_rows), ["product_id"])
-            daily = _apply_delta(spark.read.parquet(f"{prev}/daily_counts"), _daily(removed),
-                                 _daily(new_clean_rows), ["product_id", "day"])
-            old_rejects = spark.read.parquet(f"{prev}/rejects")
-            # A replaced current record that had failed the rules is now only superseded.
-            kept = old_rejects.join(changed_ids.withColumn("_c", F.lit(True)), "review_id", "left").filter(
-                F.col("_c").isNull() | (F.col("reason") == "superseded")).drop("_c")
-            rejects = kept.unionByName(losers).unionByName(failing)
-
+        spark, prev = self.spark, self.current()
         target = next_version_path(spark, self.root)
-        latest.write.mode("overwrite").parquet(f"{target}/latest")
-        clean.write.mode("overwrite").parquet(f"{target}/clean")
-        stats.write.mode("overwrite").parquet(f"{target}/product_stats")
-        daily.write.mode("overwrite").parquet(f"{target}/daily_counts")
-        rejects.write.mode("overwrite").parquet(f"{target}/rejects")
+        incoming = records.select(*RAW_COLUMNS)
+        stored = None if prev is None else self._stored(prev)
+        newest = latest_records(incoming) if stored is None else _newest(stored, incoming)
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        (newest.write.mode("overwrite").format("parquet").bucketBy(buckets, "review_id").option("compression", "zstd")
+         .option("path", f"{target}/latest").saveAsTable(self._bucketed(target)))
+        if self.derived:
+            self._derive(target, prev, incoming if stored is None else stored.unionByName(incoming))
         self._write_batches(target, prev, keys)
+        if prev is not None:
+            spark.sql(f"DROP TABLE IF EXISTS {self._bucketed(prev)}")  # its files stay
         return True
 
+    def _bucketed(self, version: str) -> str:
+        """Name of the table that tells the session how a version's records are bucketed."""
+        place = f"{self.root.rstrip('/')}/{version.rsplit('/', 1)[-1]}"
+        return f"hybridrec_{hashlib.md5(place.encode()).hexdigest()}"
+
+    def _stored(self, version: str) -> DataFrame:
+        """The records of a version, by their buckets if this session knows them."""
+        known = self.spark.catalog.tableExists(self._bucketed(version))
+        return self.spark.table(self._bucketed(version)) if known else self.spark.read.parquet(f"{version}/latest")
+
+    def _derive(self, target: str, prev: str | None, merged: DataFrame) -> None:
+        """Write the tables that follow from the new records; ``merged`` are all records they were chosen from."""
+        spark = self.spark
+        classified = classify_current(spark.read.parquet(f"{target}/latest"))
+        accepted = _clean_projection(classified.where("reason is null"))
+        accepted.write.mode("overwrite").option("compression", "zstd").parquet(f"{target}/clean")
+        clean = spark.read.parquet(f"{target}/clean")
+        _stats(clean).write.mode("overwrite").parquet(f"{target}/product_stats")
+        _daily(clean).write.mode("overwrite").parquet(f"{target}/daily_counts")
+        columns = ["review_id", "ingested_at", F.col("batch_id").cast("bigint").alias("batch_id"), "reason"]
+        superseded = superseded_records(merged).withColumn("reason", F.lit("superseded"))
+        rejects = classified.where("reason is not null").select(*columns).unionByName(superseded.select(*columns))
+        if prev is not None:
+            rejects = rejects.unionByName(spark.read.parquet(f"{prev}/rejects").where("reason = 'superseded'"))
+        rejects.write.mode("overwrite").parquet(f"{target}/rejects")
+
     def _write_batches(self, target: str, prev: str | None, keys: DataFrame) -> None:
         """Record the merged batches with the version, then mark it complete."""
         if prev is not None:

@@ -121,3 +121,23 @@ def test_a_new_checkpoint_merges_its_own_batches(spark, scratch):
         _df(spark, rows).withColumn("review_id", F.concat(F.lit(f"{k}-"), "review_id")).write.parquet(f"{scratch}/in{k}")
         store = ingest_review_stream(spark, f"{scratch}/in{k}", f"{scratch}/store", f"{scratch}/checkpoint{k}")
     assert {r.review_id[0] for r in store.table("latest").select("review_id").collect()} == {"0", "1"}
+
+
+def test_a_merge_shuffles_only_incoming_records(spark, scratch):
+    from hybridrec.streaming import merge
+    store = ReviewStore(spark, f"{scratch}/store", derived=False)
+    for batch, name in ((BATCH_1, "b1"), (BATCH_2, "b2")):
+        store.merge(_df(spark, batch), name)
+        plan = merge._newest(store._stored(store.current()), _df(spark, BATCH_2))._jdf.queryExecution().executedPlan().toString()
+        assert "Bucketed: true" in plan
+
+
+def test_merge_into_a_table_of_another_session(spark, scratch):
+    """Such a table is not in the catalog; records without an id count as versions of one review."""
+    store = ReviewStore(spark, f"{scratch}/store")
+    store.merge(_df(spark, BATCH_1 + [_rec(None, "A5", "P3", "4", "first", 1, 1)]), "b1")
+    spark.sql(f"DROP TABLE {store._bucketed(store.current())}")
+    store.merge(_df(spark, BATCH_2 + [_rec(None, "A5", "P3", "2", "second", 2, 2), _rec("r2", "A2", "P1", "1", "older", 2, 2)]), "b2")
+    assert {(r.review_id, r.rating) for r in store.table("latest").collect()} == {("r1", "five"), ("r2", "2"), ("r3", "3"), ("r4", "1"), (None, "2")}
+    assert store.table("latest").count() == 5
+    assert {r.product_id: (r.n, r.s) for r in store.table("product_stats").collect()} == {"P1": (1, 2.0), "P2": (2, 4.0), "P3": (1, 2.0)}
